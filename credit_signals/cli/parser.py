@@ -5,6 +5,9 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from itertools import product
+from os.path import abspath
+from pathlib import PurePath
 from typing import get_args
 
 from credit_signals.cli.commands import COMMANDS
@@ -12,11 +15,19 @@ from credit_signals.errors import CreditSignalsError
 from credit_signals.periods import parse_date
 from credit_signals.session import build_session
 
+# An output folder may be replaced as a whole, so it must not hold any other folder of the same command.
+_OUTPUT_FOLDERS = ("target", "quarantine")
+_INPUT_FOLDERS = ("source", "notices", "coefficients", "baselines", "data_dir")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Exits with 2 for bad arguments, before Spark starts, and with 1 if the job refuses."""
-    options = vars(build_parser().parse_args(argv))
+    parser = build_parser()
+    options = vars(parser.parse_args(argv))
     command = options.pop("command")
+    for output, other in product(_OUTPUT_FOLDERS, _OUTPUT_FOLDERS + _INPUT_FOLDERS):
+        if output != other and _holds(options.get(output), options.get(other)):
+            parser.error(f"--{output} must not be, or contain, --{_dashed(other)}")
     try:
         command(build_session(f"credit-signals {command.__name__}"), **options)
     except CreditSignalsError as error:
@@ -66,5 +77,9 @@ def _parse_instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
 
 
+def _holds(folder: str | None, path: str | None) -> bool:
+    return bool(folder and path) and PurePath(abspath(path)).is_relative_to(abspath(folder))
+
+
 def _dashed(name: str) -> str:
     return name.replace("_", "-")

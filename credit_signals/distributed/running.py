@@ -20,9 +20,10 @@ SEQUENCE = "_sequence"
 def sort_into_bands(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Sort across the cluster and add ``SEQUENCE`` and ``BAND``, which both rise with the order.
 
-    The result is stored, so that every reader, and every retried task, sees the same bands.
+    Groups share the bands, since a sort is fastest when its first key varies most. The result is stored,
+    so that every reader, and every retried task, sees the same bands.
     """
-    numbered = rows.orderBy(*group, *order).withColumn(SEQUENCE, F.monotonically_increasing_id())
+    numbered = rows.orderBy(*order, *group).withColumn(SEQUENCE, F.monotonically_increasing_id())
     return materialize(numbered).withColumn(BAND, F.expr(f"{SEQUENCE} div {BAND_ROWS.of(rows.sparkSession)}"))
 
 
@@ -63,7 +64,7 @@ def accumulate_bands(
         *[F.last(name, ignorenulls=True).over(earlier).alias(name) for name in latest],
     )
     so_far = (
-        Window.partitionBy(*group, BAND)
+        Window.partitionBy(BAND, *group)
         .orderBy(F.asc_nulls_first(SEQUENCE))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

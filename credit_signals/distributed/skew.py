@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from credit_signals.functions.columns import is_true
-from credit_signals.settings import BROADCAST_ROWS, HOT_KEY_ROWS
+from credit_signals.settings import BROADCAST_ROWS, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from credit_signals.sources.workspace import materialize
 
 
@@ -92,7 +92,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution would size the partitions by the bytes before that step, and use too few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(SHUFFLE_PARTITIONS.of(rows.sparkSession), *keys)
 
 
 def _is_among(key: str, values: list) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from credit_signals.functions.columns import ColumnOrName, is_true
+from credit_signals.functions.columns import ColumnOrName, as_column, is_true
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
@@ -11,16 +11,17 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # A date, optionally with a time, a fraction and an offset. Spark's cast alone accepts far more, such as
 # a bare year; it is left to decide whether the date and the time exist.
-_ISO_8601 = r"^(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\z"
+_ISO_8601 = r"^ *(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)? *\z"
 
 
 def parse_event_time(text: ColumnOrName) -> Column:
     """The instant that ISO-8601 text names, in UTC if it has no offset; null for any other text."""
-    text = F.trim(text)
+    text, trimmed = as_column(text), F.trim(text)
     zoned = (
-        F.when(F.octet_length(text) == len("YYYY-MM-DD"), F.concat(text, F.lit("T00:00:00Z")))
-        .when(text.contains("+") | text.endswith("Z") | (F.substring(text, -6, 1) == "-"), text)
-        .otherwise(F.concat(text, F.lit("Z")))
+        F.when(text.contains("+") | text.contains("Z"), text)
+        .when(~text.contains(":"), F.concat(trimmed, F.lit("T00:00:00Z")))
+        .when(F.substring(trimmed, -len("-hh:mm"), 1) == "-", text)
+        .otherwise(F.concat(trimmed, F.lit("Z")))
     )
     return F.when(text.rlike(_ISO_8601), zoned.try_cast("timestamp"))
 

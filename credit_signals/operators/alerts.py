@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credit_signals.distributed.skew import join_lookup
+from credit_signals.functions.money import to_money
 from credit_signals.functions.numeric import is_finite
 from credit_signals.functions.risk_rules import HIGH_VALUE_MULTIPLE
 from credit_signals.schemas import ACCOUNT, PROCESS_DATE
@@ -18,6 +19,6 @@ def account_baselines(gold: DataFrame) -> DataFrame:
 
 
 def high_value_alerts(txns: DataFrame, baselines: DataFrame, multiple: int = HIGH_VALUE_MULTIPLE) -> DataFrame:
-    """The transactions of at least ``multiple`` times their account's baseline, with that baseline."""
+    """The bronze or silver rows of at least ``multiple`` times their account's baseline, with that baseline."""
     with_baseline = join_lookup(txns, baselines, ACCOUNT)
-    return with_baseline.where(F.col("amount").cast("double") >= multiple * F.col("baseline_amount"))
+    return with_baseline.where(to_money("amount").cast("double") >= multiple * F.col("baseline_amount"))

@@ -95,6 +95,8 @@ def spending_mix(silver: DataFrame, as_of: date, days: int = WINDOW_DAYS) -> Dat
     def share(condition: Column) -> Column:
         return money_sum(F.when(condition, F.col("amount"))) / signals.account_spend()
 
+    # Fixed counters keep this a hash aggregation; ``mode`` would make Spark sort the rows.
+    by_hour = F.array(*[F.count_if(F.col("event_hour") == hour) for hour in range(24)])
     return (
         trailing_window(silver, as_of, days)
         .withColumn("channel", payment_channel("transaction_type"))
@@ -103,7 +105,7 @@ def spending_mix(silver: DataFrame, as_of: date, days: int = WINDOW_DAYS) -> Dat
             signals.account_spend().alias("spend_30d"),
             *[share(F.col("channel") == name).alias(f"{name.lower()}_share") for name in (*CHANNELS, OTHER_CHANNEL)],
             share(F.col("is_weekend")).alias("weekend_share"),
-            F.mode("event_hour", deterministic=True).alias("peak_hour"),
+            (F.array_position(by_hour, F.array_max(by_hour)) - 1).cast("int").alias("peak_hour"),
         )
     )
 

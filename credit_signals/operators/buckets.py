@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from credit_signals.distributed.ranks import value_ranks
 from credit_signals.distributed.skew import broadcast_if_small
-from credit_signals.functions.columns import flag
+from credit_signals.functions.columns import flag, nested_literal
 
 
-def quantile_edges(scored: DataFrame, group: Sequence[str], q: int = 10) -> DataFrame:
+def quantile_edges(scored: DataFrame, group: Sequence[str] = (), q: int = 10) -> DataFrame:
     """Each group's distinct ``edges``, from its lowest score to its highest.
 
     Edge k lies at position ``(n - 1) * k / q`` of the n sorted scores, interpolated between neighbours.
@@ -28,7 +28,7 @@ def quantile_edges(scored: DataFrame, group: Sequence[str], q: int = 10) -> Data
     return value_ranks(scored, group, "y_score").groupBy(*group).agg(edges.alias("edges"))
 
 
-def score_buckets(scored: DataFrame, group: Sequence[str], q: int = 10) -> DataFrame:
+def score_buckets(scored: DataFrame, group: Sequence[str] = (), q: int = 10) -> DataFrame:
     """Add each score's ``bucket`` within its group, from 0 upwards, with ``lower_edge`` and ``upper_edge``.
 
     A bucket includes its upper edge, and bucket 0 its lower one too. Equal edges count once, so there may
@@ -37,19 +37,20 @@ def score_buckets(scored: DataFrame, group: Sequence[str], q: int = 10) -> DataF
     edges = F.col("edges")
     edges_below = sum((flag(F.col("y_score") > F.get(edges, k)) for k in range(1, q)), F.lit(0))
     bucket = F.col("bucket")
-    return (
-        scored.join(broadcast_if_small(quantile_edges(scored, group, q)), list(group))
-        .withColumn("bucket", F.when(F.size(edges) > 1, edges_below))
-        .select(
-            *scored.columns,
-            bucket,
-            F.get(edges, bucket).alias("lower_edge"),
-            F.get(edges, bucket + 1).alias("upper_edge"),
-        )
+    summary = quantile_edges(scored, group, q)
+    if group:
+        with_edges = scored.join(broadcast_if_small(summary), list(group))
+    else:
+        with_edges = scored.withColumn("edges", nested_literal(summary.first().edges, "array<double>"))
+    return with_edges.withColumn("bucket", F.when(F.size(edges) > 1, edges_below)).select(
+        *scored.columns,
+        bucket,
+        F.get(edges, bucket).alias("lower_edge"),
+        F.get(edges, bucket + 1).alias("upper_edge"),
     )
 
 
-def bucket_gains_table(scored: DataFrame, group: Sequence[str], q: int = 10) -> DataFrame:
+def bucket_gains_table(scored: DataFrame, group: Sequence[str] = (), q: int = 10) -> DataFrame:
     """Per non-empty bucket: default rate, mean PD, lift, and the share of defaults in it and above."""
     buckets = (
         score_buckets(scored, group, q)

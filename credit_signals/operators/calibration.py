@@ -6,7 +6,7 @@ The input has a ``y_score`` from 0 to 1 and a ``y_true`` of 0 or 1.
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from credit_signals.distributed.running import BAND, sort_into_bands
@@ -21,24 +21,20 @@ SMALLEST_LIKELIHOOD = 1e-15
 LOG_ODDS_RANGE = (0.000001, 0.999999)
 
 _STEP_COLUMNS = ("min_score", "max_score", "row_count", "defaults")
-
-
-def brier_score() -> Column:
-    """Aggregate: the mean squared difference between score and outcome."""
-    error = F.col("y_score") - F.col("y_true")
-    return F.avg(error * error)
+_BANDS_PER_BLOCK = 256
 
 
 def calibration_metrics(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Observed against expected defaults, with the Brier score and the log loss."""
     score = F.col("y_score")
+    error = score - F.col("y_true")
     likelihood = F.when(F.col("y_true") == 1, score).otherwise(1 - score)
     return scored.groupBy(*group).agg(
         F.count("*").alias("row_count"),
         F.sum("y_true").alias("defaults"),
         F.sum(score).alias("expected_defaults"),
         F.try_divide(F.sum("y_true"), F.sum(score)).alias("observed_to_expected"),
-        brier_score().alias("brier"),
+        F.avg(error * error).alias("brier"),
         F.avg(-F.log(F.greatest(likelihood, F.lit(SMALLEST_LIKELIHOOD)))).alias("log_loss"),
     )
 
@@ -60,8 +56,8 @@ def recalibrate_scores(scored: DataFrame, group: Sequence[str]) -> DataFrame:
 def monotone_pd_calibration(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     """The isotonic regression of the outcome on the score: steps whose default rate rises strictly.
 
-    Adjacent violators can be pooled in any order. Bands of bounded size are pooled first, which
-    leaves a few steps of each, and only those meet in one task per group.
+    Adjacent violators can be pooled in any order. Bands of bounded size are pooled first, then blocks of
+    bands, and only the few steps left of each block meet in one task per group.
     """
     steps = sort_into_bands(class_counts(scored, group), group, ["y_score"]).select(
         *group,
@@ -72,6 +68,7 @@ def monotone_pd_calibration(scored: DataFrame, group: Sequence[str]) -> DataFram
         "defaults",
     )
     steps = _pool_adjacent_violators(steps, [*group, BAND])
+    steps = _pool_adjacent_violators(steps.withColumn(BAND, F.floor(F.col(BAND) / _BANDS_PER_BLOCK)), [*group, BAND])
     steps = _pool_adjacent_violators(steps.drop(BAND), group)
     return steps.select(
         *group,

@@ -2,9 +2,11 @@
 
 A fit minimises the summed log loss plus ``1 / (2c)`` times the squared weights; the intercept is free.
 PD models have few inputs, so each Newton step is one Spark aggregation of the gradient and the matrix of
-second derivatives. About eight passes reach the optimum, the same passes fit many models side by side
-(folds, cohorts, scoring runs), and the last one gives the standard errors. Only those sums leave the
-executors.
+second derivatives, and only those sums leave the executors.
+
+MLlib's ``LogisticRegression`` reaches the same optimum. It is not used because it takes two to four times
+the passes, gives no standard errors, and fits one model at a time, where folds, cohorts and scoring runs
+can share their passes here.
 """
 
 from collections.abc import Iterator, Sequence
@@ -27,7 +29,7 @@ MAX_ITER = 1_000
 
 # Sizes of a step, in log-odds: one that ends a fit, and one below which failing to shrink means that
 # only summation error is left.
-_TOLERANCE = 1e-8
+_TOLERANCE = 1e-7
 _NOISE = 1e-4
 
 
@@ -61,9 +63,15 @@ def fit_pd_model(
     label: str = LABEL,
     c: float = 1.0,
     max_iter: int = MAX_ITER,
+    start: PdModel | None = None,
 ) -> PdModel:
-    """Fit one model on rows whose inputs are finite and whose label is 0 or 1."""
+    """Fit one model on rows whose inputs are finite and whose label is 0 or 1.
+
+    A ``start`` that was fitted on similar rows saves passes and does not change the result.
+    """
     search = _NewtonSearch(inputs, c, *rows.agg(_sample_summary(inputs, label)).first()[0])
+    if start is not None and start.coefficients:
+        search.point = search.free * [start.coefficients[term] for term in (INTERCEPT, *inputs)]
     _converge([search], rows.withColumn("own_fit", F.lit(0)), inputs, label, max_iter, leave_out=False)
     return search.model()
 
@@ -112,6 +120,9 @@ class _NewtonSearch:
         self.step = self.hessian = None
         self.loss = self.step_size = np.inf
         self.running = 0 < defaults < rows
+        if self.running:
+            # From the base rate itself, the first step overshoots for groups that default far more often.
+            self.point[0] = 0.75 * np.log(defaults / (rows - defaults))
 
     def advance(self, loss: float, gradient: list[float], hessian: list[list[float]]) -> None:
         """Take a Newton step, given the unpenalised sums at the current point, or halve one that overshot."""

@@ -77,9 +77,8 @@ def cross_validated_pd(labelled: DataFrame, folds: int = 5) -> DataFrame:
     score = F.lit(None).cast("double")
     for (fold,), model in fit_pd_models(dealt, ["fold"], leave_out=True):
         score = F.when(F.col("fold") == fold, model.probability()).otherwise(score)
-    return _judge(dealt, score, "fold").select(
-        "fold", F.col("accounts").alias("test_rows"), F.col("defaults").alias("test_defaults"), "mean_pd", "brier", "auc"
-    )
+    names = {"accounts": "test_rows", "defaults": "test_defaults"}
+    return _judge(dealt, score, "fold").drop("ks").withColumnsRenamed(names)
 
 
 def out_of_time_validation(labelled: DataFrame, train_through: date) -> DataFrame:

@@ -14,7 +14,7 @@ from credit_signals.schemas import ACCOUNT
 def portfolio_spend_rollup(silver: DataFrame) -> DataFrame:
     """Totals by month, channel and kind of day, with subtotals; a column summed over holds ``ALL``."""
     levels = {
-        "event_month": event_month("event_date"),
+        "event_month": F.trunc("event_date", "month"),
         "channel": payment_channel("transaction_type"),
         "day_kind": F.when(F.col("is_weekend"), "weekend").otherwise("weekday"),
     }
@@ -28,7 +28,7 @@ def portfolio_spend_rollup(silver: DataFrame) -> DataFrame:
         money_sum("amount").alias("spend"),
         F.count_distinct(ACCOUNT).alias("account_count"),
     )
-    return totals.fillna("ALL", list(levels))
+    return totals.withColumn("event_month", event_month("event_month")).fillna("ALL", list(levels))
 
 
 def spend_at_risk(silver: DataFrame, scores: DataFrame, model_version: str = "champion") -> DataFrame:

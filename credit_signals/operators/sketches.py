@@ -18,9 +18,9 @@ from credit_signals.operators.profiles import trailing_window
 from credit_signals.periods import WINDOW_DAYS, DateRange
 from credit_signals.schemas import ACCOUNT, PROCESS_DATE
 
-# A sketch of 2^k entries has a relative standard error of 2^(-k/2): 1.6% and 0.6%.
+# A sketch of 2^k entries has a relative standard error of 2^(-k/2): 1.6% and 0.8%.
 ACCOUNT_SKETCH_BITS = 12
-PORTFOLIO_SKETCH_BITS = 15
+PORTFOLIO_SKETCH_BITS = 14
 
 # A quantile's rank is off by at most the number of rows divided by this.
 QUANTILE_ACCURACY = 4_000
@@ -62,12 +62,13 @@ def _merchant_key() -> Column:
 def approx_amount_quantiles(silver: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of the amounts of each month and payment channel."""
     amounts = silver.select(
-        event_month("event_date").alias("event_month"),
+        F.trunc("event_date", "month").alias("event_month"),
         payment_channel("transaction_type").alias("channel"),
         F.col("amount").cast("double"),
     )
     estimates = _quantile_rows(amounts, ["event_month", "channel"], "amount", percents, out_of=100)
-    return estimates.withColumnsRenamed({"step": "pct", "row_count": "txn_count", "estimate": "amount_estimate"})
+    names = {"step": "pct", "row_count": "txn_count", "estimate": "amount_estimate"}
+    return estimates.withColumn("event_month", event_month("event_month")).withColumnsRenamed(names)
 
 
 def approx_score_deciles(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:

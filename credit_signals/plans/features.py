@@ -10,7 +10,8 @@ from credit_signals.functions.risk_rules import STANDARD_STRESS_RULE, StressRule
 from credit_signals.operators.checks import Check, enforce, failed_checks, feature_checks
 from credit_signals.operators.features import account_features, training_set, with_features
 from credit_signals.operators.labels import forward_default_labels
-from credit_signals.schemas import PROCESS_DATE
+from credit_signals.periods import parse_date
+from credit_signals.schemas import FEATURE_COLUMNS, PROCESS_DATE
 from credit_signals.sources.layers import replace_layer
 from credit_signals.sources.small_tables import small_table
 from credit_signals.sources.versioned import VersionedTable
@@ -26,7 +27,7 @@ def gold_of(gold: DataFrame, process_date: date) -> DataFrame:
     return gold.where(F.col(PROCESS_DATE) == process_date) if PROCESS_DATE in gold.columns else gold
 
 
-def publish_if_valid(rows: DataFrame, checks: Sequence[Check], table: VersionedTable, label: str | None = None) -> None:
+def publish_if_valid(rows: DataFrame, checks: Sequence[Check], table: VersionedTable, label: str = "") -> None:
     """Make ``rows`` the live table if every check passes; otherwise raise ``QualityGateError`` and keep it."""
     enforce(rows, checks)
     table.publish(rows, label)
@@ -44,12 +45,13 @@ def publish_each_date(gold: DataFrame, table: VersionedTable) -> DataFrame:
 
     One pass gates all the dates. A date that fails is logged with its first failure and passed over.
     """
-    verdicts = failed_checks(with_features(gold), feature_checks(), [PROCESS_DATE]).collect()
+    features = with_features(gold)
+    verdicts = failed_checks(features, feature_checks(), [PROCESS_DATE]).collect()
     live = _live_state(table)
     log = []
     for process_date, failures in sorted(verdicts):
         if not failures:
-            table.publish(account_features(gold_of(gold, process_date)), process_date.isoformat())
+            table.publish(gold_of(features, process_date).select(*FEATURE_COLUMNS), process_date.isoformat())
             live = _live_state(table)
         first_failure = failures[0] if failures else (None, None)
         log.append((process_date, not failures, *first_failure, *live))
@@ -57,8 +59,7 @@ def publish_each_date(gold: DataFrame, table: VersionedTable) -> DataFrame:
 
 
 def _live_state(table: VersionedTable) -> tuple[date | None, int]:
-    live = table.live_version()
-    return (None, 0) if live is None else (date.fromisoformat(live.label), table.read().count())
+    return (parse_date(table.label()), table.read().count()) if table.exists() else (None, 0)
 
 
 def build_training_set(features: DataFrame, target: str, rule: StressRule = STANDARD_STRESS_RULE) -> DataFrame:

@@ -50,7 +50,7 @@ def refresh_totals(silver: DataFrame, table: VersionedTable, as_of: date, days:
     The table's date is committed together with its rows, so a day is never applied twice.
     """
     stored = table.read()
-    stored_as_of = parse_date(table.live_version().label)
+    stored_as_of = parse_date(table.label())
     changes = roll_totals(stored, silver, stored_as_of, as_of, days)
     if as_of != stored_as_of:
         changes = materialize(changes)

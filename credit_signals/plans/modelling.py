@@ -96,9 +96,9 @@ def pd_model_report(labelled: DataFrame, target: str, strict: bool = True) -> Da
     split = hold_out(labelled)
     if strict:
         require_both_classes(class_sizes(split))
-    explained = fit_pd_model(split)
-    save_model(spark, explained, "all", f"{target}/all")
     judged = train_and_judge(split, TRAIN, f"{target}/{TRAIN}")
+    explained = fit_pd_model(split, start=judged.model)
+    save_model(spark, explained, "all", f"{target}/all")
     rows = [(TRAIN, "auc", judged.auc), (TRAIN, "ks", judged.ks)]
     for fit, model in {"all": explained, TRAIN: judged.model}.items():
         rows += [(fit, "rows", float(model.rows)), *[(fit, term, model.coefficients.get(term)) for term in model.terms]]

@@ -1,14 +1,16 @@
 """Building silver from bronze, in full or by merging in what has newly landed."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from credit_signals.functions.columns import flag
 from credit_signals.functions.money import money_sum
 from credit_signals.operators.cleaning import as_silver, clean_transactions, split_rejects, valid_events
-from credit_signals.schemas import BRONZE_COLUMNS, require_columns
+from credit_signals.schemas import BRONZE_COLUMNS, SILVER_SCHEMA, require_columns
 from credit_signals.sources.event_tables import insert_new_events
 from credit_signals.sources.layers import read_layer, replace_layer
+from credit_signals.sources.small_tables import small_table
 
 
 def build_silver(bronze: DataFrame, target: str) -> DataFrame:
@@ -28,23 +30,32 @@ def build_silver_with_quarantine(bronze: DataFrame, target: str, quarantine: str
     return replace_layer(rejects, quarantine)
 
 
-def merge_into_silver(increment: DataFrame, target: str) -> DataFrame:
-    """Insert the valid events of new bronze rows that silver does not hold yet.
-
-    Returns, per event date of the merged table, its rows before, the rows inserted and skipped, and its spend.
-    """
+def merge_into_silver(increment: DataFrame, target: str) -> dict[date, int]:
+    """Insert the events of new bronze rows that silver lacks. Returns the valid rows offered per event date."""
     require_columns(increment, BRONZE_COLUMNS, "bronze")
-    events = as_silver(valid_events(increment))
-    offered = insert_new_events(events, target, "event_date")
-    inserted = flag(~F.col("known"))
-    outcome = offered.groupBy("event_date").agg(
-        F.sum(inserted).alias("rows_inserted"), F.sum(F.col("copies") - inserted).alias("rows_skipped")
+    return insert_new_events(as_silver(valid_events(increment)), target, "event_date")
+
+
+def merge_and_report(increment: DataFrame, target: str) -> DataFrame:
+    """``merge_into_silver``, with each event date's rows before, rows inserted and skipped, and spend after."""
+    spark = increment.sparkSession
+
+    def by_date() -> GroupedData:
+        return read_layer(spark, target, SILVER_SCHEMA).groupBy("event_date")
+
+    held = dict(by_date().count().collect())
+    offered = merge_into_silver(increment, target)
+    before = small_table(
+        spark,
+        [(day, held.get(day, 0), offered.get(day, 0)) for day in held | offered],
+        "event_date date, rows_before long, rows_offered long",
     )
-    merged = read_layer(increment.sparkSession, target, events.schema)
-    after = merged.groupBy("event_date").agg(F.count("*").alias("rows_after"), money_sum("amount").alias("spend_after"))
-    rows_before = (F.col("rows_after") - F.col("rows_inserted")).alias("rows_before")
-    return (
-        after.join(outcome, "event_date", "left")
-        .fillna(0)
-        .select("event_date", rows_before, "rows_inserted", "rows_skipped", "spend_after")
+    after = by_date().agg(F.count("*").alias("rows_after"), money_sum("amount").alias("spend_after"))
+    inserted = F.col("rows_after") - F.col("rows_before")
+    return after.join(before, "event_date").select(
+        "event_date",
+        "rows_before",
+        inserted.alias("rows_inserted"),
+        (F.col("rows_offered") - inserted).alias("rows_skipped"),
+        "spend_after",
     )

@@ -20,7 +20,9 @@ def approx_merchant_diversity(spark: SparkSession, data_dir: str, as_of: date =
     return sketches.approx_merchant_diversity(events, as_of)
 
 
-def approx_rolling_active_accounts(spark: SparkSession, data_dir: str, dates: DateRange = FULL_WINDOW_DATES) -> DataFrame:
+def approx_rolling_active_accounts(
+    spark: SparkSession, data_dir: str, dates: DateRange = FULL_WINDOW_DATES
+) -> DataFrame:
     """The estimated active accounts and merchants in the gold window of each of ``dates``."""
     events = valid_events_of(Tables(spark, data_dir).bronze(), dates.with_lookback(WINDOW_DAYS))
     return sketches.approx_rolling_active_accounts(events, dates)

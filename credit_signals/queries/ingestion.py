@@ -45,7 +45,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str, built_through:
     bronze, target = Tables(spark, data_dir).bronze(), work_folder(spark, "silver")
     had_landed = F.col("ingested_at") < start_of(built_through + timedelta(1))
     silver.build_silver(bronze.where(had_landed), target)
-    return silver.merge_into_silver(bronze.where(~had_landed), target)
+    return silver.merge_and_report(bronze.where(~had_landed), target)
 
 
 def lake_refresh(spark: SparkSession, data_dir: str, as_of: date = LAST_MESSAGE_DATE) -> DataFrame:

@@ -22,7 +22,10 @@ from credit_signals.schemas import (
     MESSAGE_SCHEMA,
     SILVER_SCHEMA,
 )
+from credit_signals.session import overridden
+from credit_signals.settings import SHUFFLE_PARTITIONS
 from credit_signals.sources.layers import append_layer, read_layer, stream_layer
+from credit_signals.sources.versioned import read_live
 from credit_signals.sources.workspace import work_folder
 from credit_signals.streaming import accounts, feed
 
@@ -61,7 +64,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     _replay_messages(
         Tables(spark, data_dir), lambda messages, checkpoint: feed.stream_feed_health(messages, target, checkpoint)
     )
-    return feed.feed_health_table(spark, target).read()
+    return read_live(spark, target)
 
 
 def stream_account_profiles(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -71,7 +74,7 @@ def stream_account_profiles(spark: SparkSession, data_dir: str, as_of: date = AS
         Tables(spark, data_dir),
         lambda bronze, checkpoint: accounts.stream_account_profiles(bronze, target, checkpoint, as_of),
     )
-    return accounts.profile_table(spark, target).read()
+    return read_live(spark, target)
 
 
 def stream_sliding_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +83,16 @@ def stream_sliding_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     _replay_bronze(
         Tables(spark, data_dir), lambda bronze, checkpoint: accounts.stream_sliding_spend(bronze, target, checkpoint)
     )
-    return accounts.sliding_spend_table(spark, target).read()
+    return read_live(spark, target)
 
 
 def stream_high_value_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for transactions of at least twice their account's last published mean."""
     tables, target = Tables(spark, data_dir), work_folder(spark, "alerts")
     gold = tables.gold()
-    _replay_bronze(tables, lambda bronze, checkpoint: accounts.stream_high_value_alerts(bronze, gold, target, checkpoint))
+    _replay_bronze(
+        tables, lambda bronze, checkpoint: accounts.stream_high_value_alerts(bronze, gold, target, checkpoint)
+    )
     return accounts.read_alerts(spark, target)
 
 
@@ -99,10 +104,17 @@ def _replay_bronze(tables: Tables, job: StreamingJob) -> None:
     _replay(tables.bronze(), BRONZE_SCHEMA, "ingested_at", BRONZE_DELIVERIES, job)
 
 
-def _replay(archive: DataFrame, schema: StructType, arrival: str, deliveries: Sequence[date], job: StreamingJob) -> None:
+def _replay(
+    archive: DataFrame, schema: StructType, arrival: str, deliveries: Sequence[date], job: StreamingJob
+) -> None:
     spark = archive.sparkSession
     inbox, checkpoint = work_folder(spark, "inbox"), work_folder(spark, "checkpoint")
     arrived = [F.lit(False), *[F.col(arrival) < start_of(day) for day in deliveries], F.lit(True)]
+    # Adaptive execution does not merge partitions of state, and each costs a commit per batch however small it is.
+    useful = max(spark.sparkContext.defaultParallelism, archive.rdd.getNumPartitions())
+    partitions = min(useful, SHUFFLE_PARTITIONS.of(spark))
     for earlier, by_now in pairwise(arrived):
         append_layer(archive.where(by_now & ~earlier), inbox)
-        job(stream_layer(spark, inbox, schema), checkpoint).awaitTermination()
+        with overridden(spark, {SHUFFLE_PARTITIONS.key: str(partitions)}):
+            query = job(stream_layer(spark, inbox, schema), checkpoint)
+        query.awaitTermination()

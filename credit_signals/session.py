@@ -3,24 +3,51 @@
 The library itself works on any session: no result depends on its time zone or ANSI mode.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# On one machine, tables are small and listing a folder is cheaper than a Spark job that does it.
+_LOCAL_DEFAULTS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "5000",
+}
+
 
 def build_session(name: str = "credit-signals", conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session that shows times in UTC. Cluster sizing is left to ``spark-submit`` and ``conf``."""
-    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(conf or {})}
-    return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+    """The running session, or a new one that shows times in UTC. Sizing is left to ``spark-submit``."""
+    builder = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(conf or {})})
+    return SparkSession.getActiveSession() or builder.getOrCreate()
 
 
 def local_session(cores: int, memory: str = "4g", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on this machine, for development and tests."""
-    settings = {
-        "spark.master": f"local[{cores}]",
-        "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.showConsoleProgress": "false",
-        **(conf or {}),
-    }
-    return build_session(conf=settings)
+    sizing = {"spark.master": f"local[{cores}]", "spark.driver.memory": memory, "spark.sql.shuffle.partitions": cores}
+    return build_session(conf={**_LOCAL_DEFAULTS, **sizing, **(conf or {})})
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a block. A stream that is started in the block keeps them."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -20,6 +20,8 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
+
 # A key with more rows than this is never gathered in one task.
 HOT_KEY_ROWS = Limit("spark.credit_signals.hotKeyRows", 50_000)
 
@@ -28,3 +30,6 @@ BAND_ROWS = Limit("spark.credit_signals.bandRows", 65_536)
 
 # The most keys, summary rows or models that are sent to every executor at a time.
 BROADCAST_ROWS = Limit("spark.credit_signals.broadcastRows", 10_000)
+
+# The most events of a merge whose transaction ids, 8 bytes each, are sent to every executor.
+BROADCAST_IDS = Limit("spark.credit_signals.broadcastIds", 2_000_000)

@@ -1,38 +1,43 @@
 """Insert-only merges into partitioned tables that hold each event once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credit_signals.schemas import EVENT_IDENTITY
+from credit_signals.settings import BROADCAST_IDS
 from credit_signals.sources.files import Location
-from credit_signals.sources.layers import append_layer, read_layer
-from credit_signals.sources.workspace import materialize
+from credit_signals.sources.layers import append_layer
+from credit_signals.sources.workspace import materialized
 
 
-def insert_new_events(events: DataFrame, path: str, partition_by: str) -> DataFrame:
+def insert_new_events(events: DataFrame, path: str, partition_by: str) -> dict:
     """Append the events that the table lacks, once each and with their earliest ``ingested_at``.
 
     Every other column, ``partition_by`` included, must follow from the event's six fields. Only the
     partitions that ``events`` falls in are read, and no stored file is changed. The table is its own
     record of what has been merged, so a merge that is repeated or was cut short ends in the same table.
 
-    Returns one row per event offered, with its number of ``copies`` and whether it was ``known``.
+    Returns how many rows, repeats included, were offered to each partition.
     """
-    spark = events.sparkSession
     fixed = [name for name in events.columns if name != "ingested_at"]
-    offered = events.groupBy(*fixed).agg(F.min("ingested_at").alias("ingested_at"), F.count("*").alias("copies"))
-    offered = materialize(offered)
-    if Location(spark, path).exists():
-        partitions = [row[0] for row in offered.select(partition_by).distinct().collect()]
-        stored = (
-            read_layer(spark, path, events.schema)
-            .where(F.col(partition_by).isin(partitions))
-            .select(*[F.col(name).alias(f"stored_{name}") for name in EVENT_IDENTITY])
-        )
-        same_event = [F.col(name).eqNullSafe(F.col(f"stored_{name}")) for name in EVENT_IDENTITY]
-        known = F.col("stored_transaction_id").isNotNull()
-        offered = materialize(offered.join(stored, same_event, "left").select(*offered.columns, known.alias("known")))
-    else:
-        offered = offered.withColumn("known", F.lit(False))
-    append_layer(offered.where(~F.col("known")).select(*events.columns), path, partition_by)
+    counted = events.groupBy(*fixed).agg(F.min("ingested_at").alias("ingested_at"), F.count("*").alias("copies"))
+    with materialized(counted) as distinct:
+        offered = dict(distinct.groupBy(partition_by).sum("copies").collect())
+        held = set(Location(events.sparkSession, path).names())
+        touched = [f"{path}/{name}" for value in offered if (name := f"{partition_by}={value}") in held]
+        new = distinct.select(*events.columns)
+        append_layer(_not_in(new, touched, sum(offered.values())) if touched else new, path, partition_by)
     return offered
+
+
+def _not_in(events: DataFrame, folders: Sequence[str], at_most: int) -> DataFrame:
+    """Those of ``events``, of which there are ``at_most`` so many, that none of ``folders`` holds."""
+    spark = events.sparkSession
+    stored = spark.read.schema(events.select(*EVENT_IDENTITY).schema).parquet(*folders)
+    if at_most <= BROADCAST_IDS.of(spark):
+        # A few late events touch many large partitions. This way only their likely matches are shuffled.
+        stored = stored.join(F.broadcast(events.select("transaction_id")), "transaction_id", "left_semi")
+    same_event = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in EVENT_IDENTITY]
+    return events.alias("new").join(stored.alias("stored"), same_event, "left_anti")

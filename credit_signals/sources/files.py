@@ -1,5 +1,7 @@
 """Folder operations through Hadoop, so that a path may be on any file system that Spark can read."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -19,19 +21,25 @@ class Location:
         """Whether anything is at this path."""
         return self._file_system.exists(self._hadoop_path)
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the folder's entries that match a glob pattern; none if it is not a folder."""
+        entries = self._file_system.globStatus((self / pattern)._hadoop_path) or []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def touch(self) -> None:
         """Create an empty marker file, and the folders above it."""
         self._file_system.createNewFile(self._hadoop_path)
 
-    def create_for_this_run(self) -> None:
-        """Create a folder that is removed again when the application ends. It must not exist yet."""
-        if self.exists():
-            raise FileExistsError(self.path)
+
+class ScratchFolder(Location):
+    """A folder with a new random name, made in ``parent``. It is the only kind that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
         self._file_system.mkdirs(self._hadoop_path)
         self._file_system.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        self._file_system.delete(self._hadoop_path, True)
+        self._file_system.cancelDeleteOnExit(self._hadoop_path)

@@ -3,11 +3,11 @@
 Overwriting a folder removes the old files before the new ones exist. Here every write goes to a new
 numbered subfolder instead, which counts once Spark has put its ``_SUCCESS`` marker there. A job that
 stops half way leaves the previous version live, and a job may read the table it is about to replace.
-A table has one writer at a time. Old versions stay until the lake's retention policy expires them.
+A table has one writer at a time. Versions that are no longer in use are left for the operator to expire.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -19,106 +19,91 @@ from credit_signals.errors import NotReadyError
 from credit_signals.sources.files import Location
 from credit_signals.sources.layers import read_layer
 
-_FOLDER_NAME = re.compile(r"v(\d{8})(?:_(.+))?")
-_CHANGES = "changes"
+_FOLDER_NAME = re.compile(r"v(\d{8})_?(.*)")
+_UPSERT = "upsert-by-"
 
 
 class Version(NamedTuple):
     """One subfolder of a versioned table."""
 
     number: int
-    label: str | None
+    label: str
     path: str
 
+    @property
+    def upsert_key(self) -> list[str]:
+        """The key columns if the version holds only changed rows; none if it holds the whole table."""
+        return self.label.removeprefix(_UPSERT).split("-") if self.label.startswith(_UPSERT) else []
+
 
 class VersionedTable:
-    """A table that is replaced as a whole, in one step."""
+    """A table that changes in single steps: replaced as a whole, or upserted by key."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
         self._schema: StructType | None = None
 
-    def live_version(self) -> Version | None:
-        """The newest complete version, if there is one."""
-        return next(self._complete_versions(), None)
-
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return self.live_version() is not None
+        return bool(self.versions_in_use())
+
+    def label(self) -> str:
+        """The label that the live rows were published with."""
+        return self._require_versions()[0].label
 
     def read(self) -> DataFrame:
         """The live rows. Later writes do not change what the returned DataFrame holds."""
-        return read_layer(self.spark, self._require_live().path, self._schema)
+        versions = self._require_versions()
+        newest = read_layer(self.spark, versions[0].path, self._schema)
+        if len(versions) == 1:
+            return newest
+        parts = [
+            read_layer(self.spark, version.path, newest.schema).withColumn("_version", F.lit(version.number))
+            for version in versions
+        ]
+        latest = F.max("_version").over(Window.partitionBy(*versions[0].upsert_key))
+        merged = reduce(DataFrame.union, parts).withColumn("_is_latest", F.col("_version") == latest)
+        return merged.where("_is_latest").select(*newest.columns)
 
-    def publish(self, rows: DataFrame, label: str | None = None) -> None:
+    def publish(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the live table. ``label``, such as a process date, is committed with them."""
         number = max((version.number for version in self._versions()), default=0) + 1
         folder = f"{self.path}/v{number:08d}" + (f"_{label}" if label else "")
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         self._schema = rows.schema
 
-    def _require_live(self) -> Version:
-        if (live := self.live_version()) is None:
-            raise NotReadyError(f"nothing has been published to {self.path}")
-        return live
+    def upsert(self, changed: DataFrame, key: Sequence[str], compact_after: int = 24) -> None:
+        """Insert or replace the rows of ``changed``, one per ``key``. Doing so twice changes nothing.
 
-    def _versions(self) -> list[Version]:
-        matches = map(_FOLDER_NAME.fullmatch, Location(self.spark, self.path).names())
-        return [Version(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches if match]
+        Only those rows are written, and a read takes each key's newest. After ``compact_after`` upserts the
+        table is rewritten whole, which bounds the work of a read.
+        """
+        self.publish(changed, _UPSERT + "-".join(key))
+        if len(self.versions_in_use()) > compact_after:
+            self.publish(self.read())
 
-    def _complete_versions(self) -> Iterator[Version]:
-        """Newest first."""
+    def versions_in_use(self) -> list[Version]:
+        """The newest complete version of the whole table and the upserts since, newest first."""
+        in_use = []
         for version in reversed(self._versions()):
             if Location(self.spark, f"{version.path}/_SUCCESS").exists():
-                yield version
-
-
-class KeyedTable(VersionedTable):
-    """A table with one row per key, for frequent small upserts such as a stream's.
+                in_use.append(version)
+                if not version.upsert_key:
+                    break
+        return in_use
 
-    An upsert writes only the changed rows, and a read takes each key's newest row. After
-    ``compact_after`` upserts the table is rewritten whole, which bounds the work of a read.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 24) -> None:
-        super().__init__(spark, path)
-        self.key = key
-        self.compact_after = compact_after
-
-    def upsert(self, changed: DataFrame) -> None:
-        """Insert or replace the rows of ``changed``, one per key. Doing so twice changes nothing."""
-        self.publish(changed, _CHANGES)
-        if len(self._versions_in_use()) > self.compact_after:
-            self.publish(self.read())
-
-    def read(self) -> DataFrame:
-        """Each key's newest row."""
-        newest = super().read()
-        versions = self._versions_in_use()
-        if len(versions) == 1:
-            return newest
-        parts = [
-            read_layer(self.spark, version.path, newest.schema).withColumn("_version", F.lit(version.number))
-            for version in versions
-        ]
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        ranked = reduce(DataFrame.union, parts).withColumn("_age", F.row_number().over(newest_first))
-        return ranked.where(F.col("_age") == 1).drop("_age", "_version")
-
-    def _versions_in_use(self) -> list[Version]:
-        """The upserts since the last whole version, and that version."""
-        versions = []
-        for version in self._complete_versions():
-            versions.append(version)
-            if version.label != _CHANGES:
-                break
+    def _require_versions(self) -> list[Version]:
+        if not (versions := self.versions_in_use()):
+            raise NotReadyError(f"nothing has been published to {self.path}")
         return versions
 
+    def _versions(self) -> list[Version]:
+        matches = map(_FOLDER_NAME.fullmatch, Location(self.spark, self.path).names("v*"))
+        return [Version(int(match[1]), match[2], f"{self.path}/{match[0]}") for match in matches if match]
+
 
 def read_live(spark: SparkSession, path: str) -> DataFrame:
-    """Read a plain Parquet folder, or the live version of a table that is replaced as a whole."""
-    live = VersionedTable(spark, path).live_version()
-    if live is not None and live.label == _CHANGES:
-        raise ValueError(f"{path} is kept by upserts; read it as a KeyedTable")
-    return read_layer(spark, path if live is None else live.path)
+    """Read any table that the library writes: the live rows of a versioned one, or a plain Parquet folder."""
+    table = VersionedTable(spark, path)
+    return table.read() if table.exists() else read_layer(spark, path)

@@ -3,12 +3,11 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from credit_signals.errors import CreditSignalsError
-from credit_signals.sources.files import Location
+from credit_signals.sources.files import ScratchFolder
 from credit_signals.sources.layers import read_layer
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -27,9 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, name: str) -> str:
     """Make a new, empty folder in the shared folder, which lasts as long as the application."""
-    folder = Location(spark, f"{shared_folder(spark)}/credit-signals-{name}-{uuid4().hex}")
-    folder.create_for_this_run()
-    return folder.path
+    return _scratch_folder(spark, name).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,9 +34,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and lets each later step prune columns.
     """
-    path = f"{work_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
-    return read_layer(rows.sparkSession, path, rows.schema)
+    return _store(rows, _scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for the actions inside the block only, so that a long-running stream leaves nothing behind."""
+    folder = _scratch_folder(rows.sparkSession, "step")
+    try:
+        yield _store(rows, folder)
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -49,3 +54,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _scratch_folder(spark: SparkSession, name: str) -> ScratchFolder:
+    return ScratchFolder(spark, shared_folder(spark), f"credit-signals-{name}")
+
+
+def _store(rows: DataFrame, folder: ScratchFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    return read_layer(rows.sparkSession, path, rows.schema)

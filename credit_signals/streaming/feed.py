@@ -1,6 +1,6 @@
 """Jobs on the stream of topic messages."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,12 +10,13 @@ from credit_signals.operators.feed_audit import feed_health
 from credit_signals.schemas import MESSAGE_POSITION, MESSAGE_SCHEMA
 from credit_signals.sources.event_tables import insert_new_events
 from credit_signals.sources.layers import replace_layer
-from credit_signals.sources.versioned import KeyedTable
-from credit_signals.sources.workspace import cached
+from credit_signals.sources.workspace import materialized
 from credit_signals.streaming.runner import start, start_upserts
 
 
-def ingest_incremental(messages: DataFrame, target: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def ingest_incremental(
+    messages: DataFrame, target: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Land each message in bronze exactly once, with its position in the topic.
 
     Spark keeps a log of committed files in ``target``, so only this job may write there.
@@ -34,20 +35,19 @@ def stream_clean_transactions(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            invalid = batch.where(F.col("reason").isNotNull()).select(*MESSAGE_SCHEMA.names, "reason")
+        with materialized(batch) as judged:
+            invalid = judged.where(F.col("reason").isNotNull()).select(*MESSAGE_SCHEMA.names, "reason")
             replace_layer(invalid, f"{quarantine}/batch={batch_id}")
-            insert_new_events(as_silver(batch.where(F.col("reason").isNull())), silver, "event_date")
-
-    events = enforce_types(raw_transactions(messages, keep=MESSAGE_SCHEMA.names))
-    return start(events.withColumn("reason", event_fault()).writeStream.foreachBatch(write), checkpoint, interval)
+            insert_new_events(as_silver(judged.where(F.col("reason").isNull())), silver, "event_date")
 
+    events = enforce_types(raw_transactions(messages, keep=MESSAGE_SCHEMA.names)).withColumns(
+        {"reason": event_fault(), "value": F.when(event_fault().isNotNull(), F.col("value"))}
+    )
+    return start(events.writeStream.foreachBatch(write), checkpoint, interval)
 
-def feed_health_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table that ``stream_feed_health`` keeps."""
-    return KeyedTable(spark, path, ["hour_start"])
 
-
-def stream_feed_health(messages: DataFrame, target: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def stream_feed_health(
+    messages: DataFrame, target: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep hourly counts of blank, corrupt, unusable, late and timely messages. State is a row per hour."""
-    return start_upserts(feed_health(messages), feed_health_table(messages.sparkSession, target), checkpoint, interval)
+    return start_upserts(feed_health(messages), ["hour_start"], target, checkpoint, interval)

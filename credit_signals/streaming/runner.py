@@ -1,21 +1,11 @@
-"""Starting a streaming query, with the settings that all the jobs share."""
+"""Starting a streaming query from its checkpoint."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from credit_signals.sources.versioned import KeyedTable
-
-# State that grows with the data is kept on the executors' disks, and only its changes are checkpointed.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from credit_signals.sources.versioned import VersionedTable
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -24,23 +14,13 @@ def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = None
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def start_upserts(totals: DataFrame, table: KeyedTable, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-    """Keep a streaming aggregate in ``table``, writing only the rows that each batch changed.
+def start_upserts(
+    totals: DataFrame, key: Sequence[str], target: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep a streaming aggregate in the versioned table ``target``, writing only the rows each batch changed.
 
     The rows hold whole totals rather than differences, so a batch that is run again does no harm.
     """
-    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
+    table = VersionedTable(totals.sparkSession, target)
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, key))
     return start(writer, checkpoint, interval)
-
-
-@contextmanager
-def large_state(spark: SparkSession) -> Iterator[None]:
-    """Give queries started in the block the ``LARGE_STATE`` settings that the session has not chosen itself."""
-    unset = [key for key in LARGE_STATE if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, LARGE_STATE[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -1,0 +1,36 @@
+"""Streaming state that grows with the data."""
+
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from credit_signals.session import overridden
+
+_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
+    """Have queries started in the block keep state in RocksDB, not on the heap, unless the session says otherwise."""
+    return overridden(spark, {key: spark.conf.get(key, default) for key, default in _ON_DISK.items()})
+
+
+def first_occurrences(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Let each ``key`` through once, ever. The other columns must follow from the key.
+
+    Unlike an aggregation, a stream's ``dropDuplicates`` shuffles every copy to the task that owns the key.
+    Repeats are therefore dropped within each Arrow batch first, which thins a flood of copies ten-thousandfold.
+    """
+
+    def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(drop_nearby_repeats, stream.schema).dropDuplicates(list(key))
