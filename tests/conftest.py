@@ -2,27 +2,24 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from credit_signals.session import local_session
-from credit_signals.settings import BAND_ROWS, BROADCAST_ROWS, HOT_KEY_ROWS
+from credit_signals.session import local_session, overridden
+from credit_signals.settings import BAND_ROWS, BROADCAST_IDS, BROADCAST_ROWS, HOT_KEY_ROWS
 from credit_signals.sources.small_tables import small_table
 from tests.support.datasets import write_awkward_tables, write_tables
 
 # Limits so low that a few hundred rows take the paths meant for hot keys and very large groups.
-TIGHT_LIMITS = {HOT_KEY_ROWS.key: "9", BAND_ROWS.key: "16", BROADCAST_ROWS.key: "4"}
+TIGHT_LIMITS = {HOT_KEY_ROWS.key: "9", BAND_ROWS.key: "16", BROADCAST_ROWS.key: "4", BROADCAST_IDS.key: "10"}
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a zone with a half-hour offset and daylight saving, which no result may depend on."""
-    conf = {
-        "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.shuffle.partitions": "4",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
+    conf = {"spark.sql.session.timeZone": "America/St_Johns", "spark.sql.shuffle.partitions": "4"}
     session = local_session(cores=8, conf=conf)
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -32,16 +29,8 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Set Spark settings for one test."""
-    changed = []
-
-    def set_all(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            changed.append(key)
-            spark.conf.set(key, value)
-
-    yield set_all
-    for key in changed:
-        spark.conf.unset(key)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(overridden(spark, settings))
 
 
 @pytest.fixture

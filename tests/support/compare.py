@@ -3,7 +3,6 @@
 import math
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
-from functools import cache
 
 import duckdb
 import pandas as pd
@@ -40,18 +39,12 @@ def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     assert_same_rows(rows_of(arrow), rows_of(expected))
 
 
-@cache
-def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the folder's tables as views."""
-    connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-    return connection
-
-
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of SQL over the folder's tables, in which ``${name}`` stands for a stated query."""
-    return database(data_dir).sql(expand(sql)).to_arrow_table()
+    with duckdb.connect() as connection:
+        for table in SCHEMAS:
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return connection.sql(expand(sql)).to_arrow_table()
 
 
 def frame(data_dir: str, sql: str) -> pd.DataFrame:
