@@ -24,7 +24,13 @@ from credit_signals.plans.gold import (
     upsert_current_profiles,
 )
 from credit_signals.plans.lake import refresh_lake
-from credit_signals.plans.modelling import pd_model_report, publish_scores
+from credit_signals.plans.modelling import (
+    pd_from_transactions,
+    pd_model_report,
+    publish_scores,
+    train_full_signal_challenger,
+    train_nonlinear_challenger,
+)
 from credit_signals.plans.silver import (
     build_silver,
     build_silver_with_quarantine,
@@ -131,6 +137,21 @@ def train(spark: SparkSession, source: str, target: str, proxy_labels: bool = Fa
     pd_model_report(proxy_outcome(flagged) if proxy_labels else flagged, target).show(truncate=False)
 
 
+def train_from_silver(spark: SparkSession, source: str, notices: str, target: str, as_of: date) -> None:
+    """Fit a PD model on clean silver and observed defaults, and score every active account with it."""
+    pd_from_transactions(read_live(spark, source), read_live(spark, notices), as_of, target)
+
+
+def train_full_signal(spark: SparkSession, source: str, notices: str, target: str, process_date: date) -> None:
+    """Fit and judge a challenger on all eight signals of one date's gold."""
+    train_full_signal_challenger(read_live(spark, source), read_live(spark, notices), process_date, target)
+
+
+def train_forest(spark: SparkSession, source: str, target: str) -> None:
+    """Fit a random forest as a challenger to the baseline model, and score the same hold-out with it."""
+    train_nonlinear_challenger(_flagged(spark, source), target)
+
+
 def score(spark: SparkSession, source: str, coefficients: str, target: str) -> None:
     """Score a table of features with every stored model."""
     publish_scores(_flagged(spark, source), read_live(spark, coefficients), target)
@@ -242,6 +263,9 @@ COMMANDS = (
     training_set,
     labels,
     train,
+    train_from_silver,
+    train_full_signal,
+    train_forest,
     score,
     validate_scores,
     daily_run,

@@ -9,6 +9,10 @@ class MissingColumnsError(CreditSignalsError, ValueError):
     """A table lacks columns that a job needs."""
 
 
+class InvalidDateError(CreditSignalsError, ValueError):
+    """A job was given a date, or a range of dates, that does not exist."""
+
+
 class QualityGateError(CreditSignalsError):
     """A table failed checks that it must pass before it is written.
 

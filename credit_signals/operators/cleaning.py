@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from credit_signals.distributed.skew import repeat_rows
-from credit_signals.functions.columns import flag, with_columns_once
+from credit_signals.functions.columns import with_columns_once
 from credit_signals.functions.event_time import event_date, event_hour, parse_event_time, weekend_flag
 from credit_signals.functions.money import cast_amount, to_money
 from credit_signals.periods import DateRange
@@ -18,7 +18,6 @@ from credit_signals.schemas import (
     SILVER_COLUMNS,
     require_columns,
 )
-from credit_signals.sources.workspace import materialize
 
 
 def clean_transactions(bronze: DataFrame, strict: bool = True) -> DataFrame:
@@ -116,21 +115,15 @@ def clean_transactions_of(bronze: DataFrame, dates: DateRange) -> DataFrame:
     return as_silver(dedupe_events(valid_events_of(bronze, dates)))
 
 
-def split_rejects(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Part bronze into clean silver and the rows that silver rejects, each with its ``reason``.
+def rejected_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """The rows of ``bronze`` that the clean ``silver`` built from it leaves out, each with its ``reason``.
 
-    Equal rows are counted rather than carried, so the window sees one row per event and load, however
-    many copies there are.
+    This is ``exceptAll`` spelled out, because Spark's own would write all the copies of a row in one task.
     """
-    require_columns(bronze, BRONZE_COLUMNS, "bronze")
-    loads = enforce_types(bronze.groupBy(*BRONZE_COLUMNS).agg(F.count("*").alias("copies")))
-    first_load = F.col("ingested_at") == F.min("ingested_at").over(Window.partitionBy(*EVENT_IDENTITY))
-    judged = materialize(loads.withColumn("kept", event_fault().isNull() & first_load))
-    rejects = judged.withColumns(
-        {
-            "reason": F.coalesce(event_fault(), F.lit("replay")),
-            "copies": F.col("copies") - flag(F.col("kept")),
-            "amount": F.col(LANDED_AMOUNT),
-        }
-    ).select(*BRONZE_COLUMNS, "reason", "copies")
-    return as_silver(judged.where("kept")), repeat_rows(rejects, "copies")
+    landed = bronze.select(*BRONZE_COLUMNS, F.lit(1).alias("copies"))
+    kept = silver.select(*EVENT_IDENTITY, "ingested_at", F.lit(-1))
+    surplus = landed.union(kept).groupBy(*BRONZE_COLUMNS).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    judged = enforce_types(surplus).withColumns(
+        {"reason": F.coalesce(event_fault(), F.lit("replay")), "amount": F.col(LANDED_AMOUNT)}
+    )
+    return repeat_rows(judged.select(*BRONZE_COLUMNS, "reason", "copies"), "copies")

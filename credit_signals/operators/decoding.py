@@ -73,6 +73,6 @@ def _is_plain(text: Column, quick: Column, numbers: Sequence[StructField]) -> Co
     It does not if something may follow the object, if a field has the wrong type (a later repeat of
     the name may mend that), or if a number is NaN or infinite (it may have been quoted).
     """
-    ends_at_first_brace = F.instr(text, "}") == F.length(text)
+    ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
     finite = [quick[field.name].isNull() | is_finite(quick[field.name]) for field in numbers]
     return is_true(reduce(and_, finite, ends_at_first_brace & quick[CORRUPT_RECORD].isNull()))

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 from itertools import batched
@@ -10,14 +11,17 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from credit_signals.errors import InvalidDateError
+
 WINDOW_DAYS = 30
 
 
 def parse_date(text: str) -> date:
     """Read a real date written exactly as YYYY-MM-DD."""
-    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
-        raise ValueError(f"{text!r} is not a date in YYYY-MM-DD form")
-    return date.fromisoformat(text)
+    if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+        with suppress(ValueError):
+            return date.fromisoformat(text)
+    raise InvalidDateError(f"{text!r} is not a real date in YYYY-MM-DD form")
 
 
 def start_of(day: date) -> datetime:
@@ -34,7 +38,7 @@ class DateRange:
 
     def __post_init__(self) -> None:
         if self.first > self.last:
-            raise ValueError(f"the first date {self.first} lies after the last date {self.last}")
+            raise InvalidDateError(f"the first date {self.first} lies after the last date {self.last}")
 
     @classmethod
     def trailing(cls, as_of: date, days: int = WINDOW_DAYS) -> Self:

@@ -62,12 +62,12 @@ def run_daily_chain(gold: DataFrame, notices: DataFrame, target: str, process_da
 
     Everything is written to a folder in ``target`` named after the date, so dates never affect each other
     and may run at the same time. Each stage reads what the one before it wrote, and a chain that was
-    stopped resumes at the first unfinished stage.
+    stopped resumes at the first unfinished stage. A rerun that fails leaves the later stages' old outputs.
     """
     folder = f"{target}/{process_date}"
     outcome = DailyOutcome(process_date)
     try:
-        with Attempt(gold.sparkSession, f"{folder}/_progress") as attempt:
+        with Attempt(gold.sparkSession, f"{folder}/_progress", process_date.isoformat()) as attempt:
             training = _prepare(gold.where(F.col(PROCESS_DATE) == process_date), folder, attempt, outcome)
             _model(training, notices, folder, attempt, outcome)
     except tuple(_STATUS_OF_FAILURE) as failure:

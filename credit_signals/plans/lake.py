@@ -28,7 +28,7 @@ def refresh_lake(
     bronze, silver, gold, training = (f"{lake}/{name}" for name in ("bronze", "silver", "gold", "training_set"))
     features = VersionedTable(spark, f"{lake}/features")
 
-    with Attempt(spark, f"{lake}/_progress/{as_of}") as attempt:
+    with Attempt(spark, f"{lake}/_progress", f"{as_of}_{days}d") as attempt:
         attempt.once("bronze", lambda: land_messages(messages, bronze, run_time))
         attempt.once("silver", lambda: build_silver(read_layer(spark, bronze, BRONZE_SCHEMA), silver))
         attempt.once("gold", lambda: build_gold(read_layer(spark, silver, SILVER_SCHEMA), gold, as_of, days))

@@ -1,6 +1,6 @@
 """Training, judging and applying PD models.
 
-A model folder holds ``coefficients`` (or ``forest``), and ``holdout`` and ``metrics`` if it was judged.
+A model folder holds ``coefficients`` (or ``forest``), and the scored ``holdout`` and its ``metrics`` if any.
 """
 
 from collections.abc import Sequence
@@ -69,11 +69,16 @@ def save_model(spark: SparkSession, model: PdModel, model_version: str, folder:
     return replace_layer(coefficient_table(spark, model, model_version), f"{folder}/coefficients")
 
 
+def write_holdout(scored: DataFrame, folder: str) -> DataFrame:
+    """Write the test side of a scored split, with the label as ``y_true``, and return it as stored."""
+    holdout = scored.where(F.col("split") == TEST).select(ACCOUNT, "split", F.col(LABEL).alias("y_true"), "y_score")
+    return replace_layer(holdout, f"{folder}/holdout")
+
+
 def judge_holdout(scored: DataFrame, folder: str) -> DataFrame:
     """Write the scored test side and its metrics, and return the metrics: a row if anything was scored."""
-    holdout = scored.where(F.col("split") == TEST).select(ACCOUNT, "split", F.col(LABEL).alias("y_true"), "y_score")
-    stored = replace_layer(holdout, f"{folder}/holdout")
-    return replace_layer(discrimination(stored.dropna(subset=["y_score"]), ["split"]), f"{folder}/metrics")
+    holdout = write_holdout(scored, folder).dropna(subset=["y_score"])
+    return replace_layer(discrimination(holdout, ["split"]), f"{folder}/metrics")
 
 
 def train_and_judge(
@@ -121,7 +126,7 @@ def train_nonlinear_challenger(labelled: DataFrame, target: str) -> DataFrame:
         return test.select(ACCOUNT, LABEL, F.lit(None).cast("double").alias("y_score"))
     forest = fit_forest(train)
     forest.write().overwrite().save(f"{target}/forest")
-    return score_with_forest(forest, test).select(ACCOUNT, LABEL, "y_score")
+    return write_holdout(score_with_forest(forest, test), target).drop("split").withColumnRenamed("y_true", LABEL)
 
 
 def publish_scores(accounts: DataFrame, coefficients: DataFrame, target: str) -> DataFrame:
@@ -131,7 +136,8 @@ def publish_scores(accounts: DataFrame, coefficients: DataFrame, target: str) ->
     """
     scored = score_pd(accounts, coefficients)
     enforce(scored.where(has_inputs()), pd_checks(scored))
-    stored = replace_layer(scored.select(ACCOUNT, "model_version", "y_score"), target, "model_version")
+    scores = scored.select(ACCOUNT, "model_version", "y_score")
+    stored = replace_layer(scores, target, "model_version", rebalance=False)
     # Spark reads a partition value that was empty text back as null.
     return stored.fillna("", ["model_version"])
 

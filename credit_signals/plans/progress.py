@@ -8,23 +8,24 @@ from pyspark.sql import SparkSession
 from credit_signals.errors import CreditSignalsError
 from credit_signals.sources.files import Location
 
-_CLOSED = "_closed"
+_OPENED, _CLOSED = "_opened", "_closed"
 
 
 class Attempt:
-    """The unfinished attempt at a run if there is one, and otherwise a new attempt.
+    """The last attempt recorded in ``folder`` if it is unfinished and for the same ``run``, else a new one.
 
     An attempt ends when its ``with`` block completes, or refuses to go on because of the data. Calling
     the job again then reruns it from the start, on data that may have been mended. After any other stop,
-    such as a lost cluster, calling it again resumes.
+    such as a lost cluster, calling it again resumes, unless another run has written to its folders since.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, run: str) -> None:
         attempts = Location(spark, folder)
-        number = max((int(name) for name in attempts.names() if name.isdecimal()), default=1)
-        if (attempts / str(number) / _CLOSED).exists():
-            number += 1
-        self._markers = attempts / str(number)
+        number = max((int(name.partition("_")[0]) for name in attempts.names("[0-9]*_*")), default=0)
+        self._markers = attempts / f"{number}_{run}"
+        if not self._markers.exists() or (self._markers / _CLOSED).exists():
+            self._markers = attempts / f"{number + 1}_{run}"
+            (self._markers / _OPENED).touch()
 
     def once(self, stage: str, work: Callable[[], object]) -> None:
         """Do ``work`` unless this attempt has finished it before. It must be safe to repeat if cut short."""

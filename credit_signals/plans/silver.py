@@ -1,12 +1,10 @@
 """Building silver from bronze, in full or by merging in what has newly landed."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from credit_signals.functions.money import money_sum
-from credit_signals.operators.cleaning import as_silver, clean_transactions, split_rejects, valid_events
+from credit_signals.operators.cleaning import as_silver, clean_transactions, rejected_rows, valid_events
 from credit_signals.schemas import BRONZE_COLUMNS, SILVER_SCHEMA, require_columns
 from credit_signals.sources.event_tables import insert_new_events
 from credit_signals.sources.layers import read_layer, replace_layer
@@ -25,12 +23,10 @@ def build_unfiltered_silver(bronze: DataFrame, target: str) -> DataFrame:
 
 def build_silver_with_quarantine(bronze: DataFrame, target: str, quarantine: str) -> DataFrame:
     """``build_silver``, also replacing ``quarantine`` with every row left out. Returns those rows."""
-    silver, rejects = split_rejects(bronze)
-    replace_layer(silver, target, "event_date")
-    return replace_layer(rejects, quarantine)
+    return replace_layer(rejected_rows(bronze, build_silver(bronze, target)), quarantine)
 
 
-def merge_into_silver(increment: DataFrame, target: str) -> dict[date, int]:
+def merge_into_silver(increment: DataFrame, target: str) -> dict[str, int]:
     """Insert the events of new bronze rows that silver lacks. Returns the valid rows offered per event date."""
     require_columns(increment, BRONZE_COLUMNS, "bronze")
     return insert_new_events(as_silver(valid_events(increment)), target, "event_date")
@@ -41,19 +37,19 @@ def merge_and_report(increment: DataFrame, target: str) -> DataFrame:
     spark = increment.sparkSession
 
     def by_date() -> GroupedData:
-        return read_layer(spark, target, SILVER_SCHEMA).groupBy("event_date")
+        return read_layer(spark, target, SILVER_SCHEMA).groupBy(F.col("event_date").cast("string").alias("day"))
 
     held = dict(by_date().count().collect())
     offered = merge_into_silver(increment, target)
     before = small_table(
         spark,
         [(day, held.get(day, 0), offered.get(day, 0)) for day in held | offered],
-        "event_date date, rows_before long, rows_offered long",
+        "day string, rows_before long, rows_offered long",
     )
     after = by_date().agg(F.count("*").alias("rows_after"), money_sum("amount").alias("spend_after"))
     inserted = F.col("rows_after") - F.col("rows_before")
-    return after.join(before, "event_date").select(
-        "event_date",
+    return after.join(before, "day").select(
+        F.col("day").cast("date").alias("event_date"),
         "rows_before",
         inserted.alias("rows_inserted"),
         (F.col("rows_offered") - inserted).alias("rows_skipped"),

@@ -12,19 +12,19 @@ from credit_signals.sources.layers import append_layer
 from credit_signals.sources.workspace import materialized
 
 
-def insert_new_events(events: DataFrame, path: str, partition_by: str) -> dict:
+def insert_new_events(events: DataFrame, path: str, partition_by: str) -> dict[str, int]:
     """Append the events that the table lacks, once each and with their earliest ``ingested_at``.
 
     Every other column, ``partition_by`` included, must follow from the event's six fields. Only the
     partitions that ``events`` falls in are read, and no stored file is changed. The table is its own
     record of what has been merged, so a merge that is repeated or was cut short ends in the same table.
 
-    Returns how many rows, repeats included, were offered to each partition.
+    Returns how many rows, repeats included, were offered to each partition, by its value as text.
     """
     fixed = [name for name in events.columns if name != "ingested_at"]
     counted = events.groupBy(*fixed).agg(F.min("ingested_at").alias("ingested_at"), F.count("*").alias("copies"))
     with materialized(counted) as distinct:
-        offered = dict(distinct.groupBy(partition_by).sum("copies").collect())
+        offered = dict(distinct.groupBy(F.col(partition_by).cast("string")).sum("copies").collect())
         held = set(Location(events.sparkSession, path).names())
         touched = [f"{path}/{name}" for value in offered if (name := f"{partition_by}={value}") in held]
         new = distinct.select(*events.columns)

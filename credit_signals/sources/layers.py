@@ -31,30 +31,28 @@ def append_layer(rows: DataFrame, path: str, partition_by: str | None = None) ->
     _writer(rows, partition_by).mode("append").parquet(path)
 
 
-def replace_layer(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Make ``rows`` the whole content of a folder, and return them as stored."""
-    _writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return read_layer(rows.sparkSession, path, rows.schema)
-
+def replace_layer(rows: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = True) -> DataFrame:
+    """Make ``rows`` the whole content of a folder, and return them as stored.
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
-    """Replace the partitions for which ``rows`` has data, and leave all others as they are."""
-    _writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    Turn ``rebalance`` off to save its shuffle when every task has plenty of rows for each partition anyway.
+    """
+    _writer(rows, partition_by, rebalance).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return read_layer(rows.sparkSession, path, rows.schema)
 
 
 def replace_dates(rows: DataFrame, path: str, partition_by: str, dates: Iterable[date]) -> None:
-    """Replace the partitions of ``dates``; one for which ``rows`` has no data ends up empty."""
+    """Replace the partitions of ``dates`` and no others; one for which ``rows`` has no data ends up empty."""
     table = Location(rows.sparkSession, path)
     stored = {f"{partition_by}={day}" for day in dates}.intersection(table.names())
     files_before = {name: (table / name).names() for name in stored}
-    replace_partitions(rows, path, partition_by)
+    _writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     for name, files in files_before.items():
         if (table / name).names() == files:
             replace_layer(rows.drop(partition_by).limit(0), f"{path}/{name}")
 
 
-def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
+def _writer(rows: DataFrame, partition_by: str | None, rebalance: bool = True) -> DataFrameWriter:
     if partition_by is None:
         return rows.write
     # Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
-    return rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+    return (rows.hint("rebalance", partition_by) if rebalance else rows).write.partitionBy(partition_by)

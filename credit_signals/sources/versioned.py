@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -106,4 +107,9 @@ class VersionedTable:
 def read_live(spark: SparkSession, path: str) -> DataFrame:
     """Read any table that the library writes: the live rows of a versioned one, or a plain Parquet folder."""
     table = VersionedTable(spark, path)
-    return table.read() if table.exists() else read_layer(spark, path)
+    try:
+        return table.read() if table.exists() else read_layer(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise NotReadyError(f"there is no table at {path}") from error
+        raise

@@ -7,6 +7,7 @@ import pytest
 from credit_signals.errors import QualityGateError
 from credit_signals.plans.daily_run import run_daily_chain
 from credit_signals.plans.lake import refresh_lake
+from credit_signals.plans.progress import Attempt
 from credit_signals.sources.layers import read_layer
 from tests.support.builders import event, gold, messages, snapshot
 from tests.support.compare import assert_same_rows
@@ -77,3 +78,16 @@ def test_a_lake_refresh_resumes_repeats_and_keeps_its_features_when_the_gate_fai
     with pytest.raises(QualityGateError):
         refresh_lake(feed, lake, date(2030, 1, 1))
     assert_same_rows(read_layer(spark, f"{lake}/training_set"), expected)
+
+
+def test_a_stopped_attempt_is_not_resumed_after_another_run(spark, tmp_path):
+    built = []
+
+    def build_gold_then_stop(run):
+        with pytest.raises(ConnectionError), Attempt(spark, str(tmp_path), run) as attempt:
+            attempt.once("gold", lambda: built.append(run))
+            raise ConnectionError("cluster lost")
+
+    for run in ("monday", "monday", "tuesday", "monday"):
+        build_gold_then_stop(run)
+    assert built == ["monday", "tuesday", "monday"]

@@ -41,6 +41,8 @@ def test_the_layers_one_by_one(cli, stored, topic):
         "gold-totals --source @silver --target @totals --as-of 2024-04-25",
         "gold-backfill --source @silver --target @dated --first 2024-03-29 --last 2024-03-30",
         "gold-ready --source @dated --first 2024-03-29 --last 2024-03-30",
+        "train-from-silver --source @silver --notices %default_events.parquet --target @direct --as-of 2024-03-31",
+        "train-full-signal --source @dated --notices %default_events.parquet --target @full --process-date 2024-03-30",
         "gold-current --source @dated --target @current",
         "stress-history --source @dated --target @history --process-date 2024-03-29",
     ):
@@ -77,6 +79,8 @@ def test_labels_training_and_scoring(cli, stored):
         " --reported-before 2025-03-01",
         "train --source %labelled_features.parquet --target @model --proxy-labels",
         "validate-scores --source @model/train/holdout",
+        "train-forest --source %labelled_features.parquet --target @forest",
+        "validate-scores --source @forest/holdout",
         "score --source %labelled_features.parquet --coefficients @model/all/coefficients --target @scores",
     ):
         assert cli(line) == 0, line
@@ -90,6 +94,8 @@ def test_labels_training_and_scoring(cli, stored):
         ("features --source %gold_snapshots.parquet --target @out --process-date 2023-12-26", "null_rate(spend_30d)"),
         ("silver --source %pd_scores.parquet --target @out", "transaction_id"),
         ("validate-scores --source %pd_scores.parquet --pd-column pd", "present(pd)"),
+        ("gold-ready --source @nowhere --first 2023-12-25", "no table"),
+        ("gold-ready --source %gold_snapshots.parquet --first 2023-12-25 --last 2023-12-01", "lies after"),
         ("query --name nothing --data-dir %", "unknown query"),
         (
             "daily-run --source %gold_snapshots.parquet --notices %default_events.parquet --target @out"

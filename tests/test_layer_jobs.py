@@ -65,6 +65,13 @@ def test_a_merge_equals_a_rebuild_and_touches_only_dates_with_new_events(spark,
     assert data_files(tmp_path / "event_date=2024-03-05") == tuesday_files
 
 
+def test_a_clock_beyond_the_calendar_does_not_stop_a_merge(spark, tmp_path):
+    wrong_clocks = bronze(spark, event(1, 1, 5.0, "9999-12-31T23:00:00-08:00"), event(2, 1, 5.0, "0001-01-01"))
+    for _ in range(2):
+        merge_into_silver(wrong_clocks, str(tmp_path))
+    assert read_layer(spark, str(tmp_path), SILVER_SCHEMA).where("event_date IS NOT NULL").count() == 2
+
+
 def test_a_backfill_replaces_its_own_dates_even_with_nothing(spark, tmp_path):
     target = str(tmp_path)
     with mock.patch("credit_signals.plans.gold.BACKFILL_DATES", 2):
