@@ -205,10 +205,18 @@ def stream_profiles(
     accounts.stream_account_profiles(landed, target, checkpoint, as_of, interval=interval).awaitTermination()
 
 
-def stream_spend(spark: SparkSession, source: str, target: str, checkpoint: str, interval: str | None = None) -> None:
+def stream_spend(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    replay_horizon: str | None = None,
+    interval: str | None = None,
+) -> None:
     """Keep each account's spend in sliding 30-day windows as bronze grows."""
     landed = stream_layer(spark, source, BRONZE_SCHEMA)
-    accounts.stream_sliding_spend(landed, target, checkpoint, interval=interval).awaitTermination()
+    job = accounts.stream_sliding_spend(landed, target, checkpoint, replay_horizon=replay_horizon, interval=interval)
+    job.awaitTermination()
 
 
 def stream_alerts(

@@ -19,6 +19,8 @@ from credit_signals.schemas import ACCOUNT, INTERCEPT, MODEL_INPUTS, require_col
 from credit_signals.settings import BROADCAST_ROWS
 from credit_signals.sources.small_tables import small_table
 
+_HUGE = 1e200
+
 
 def coefficient_table(spark: SparkSession, model: PdModel, model_version: str) -> DataFrame:
     """A fitted model in stored form, with each term's standard error and odds ratio."""
@@ -55,7 +57,10 @@ def with_each_model(accounts: DataFrame, coefficients: DataFrame, inputs: Sequen
 def log_odds(inputs: Sequence[str] = MODEL_INPUTS) -> Column:
     """The log-odds of default for a row of ``with_each_model``."""
     weights = F.col("weights")
-    return sum((weights[name] * F.col(name) for name in inputs), weights[INTERCEPT])
+    plain = sum((weights[name] * F.col(name) for name in inputs), weights[INTERCEPT])
+    # Terms that overflow in opposite directions add up to NaN; scaled down, they show which one prevails.
+    shrunk = sum((weights[name] / _HUGE) * (F.col(name) / _HUGE) for name in inputs)
+    return F.nanvl(plain, shrunk * _HUGE * _HUGE)
 
 
 def score_pd(accounts: DataFrame, coefficients: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:

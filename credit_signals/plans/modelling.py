@@ -4,7 +4,6 @@ A model folder holds ``coefficients`` (or ``forest``), and the scored ``holdout`
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 from itertools import product
 
@@ -18,7 +17,7 @@ from credit_signals.operators.discrimination import discrimination
 from credit_signals.operators.features import LOG_SIGNALS, features_from_silver, stress_flag, with_log_signals
 from credit_signals.operators.forest import fit_forest, score_with_forest
 from credit_signals.operators.labels import label_performing_accounts
-from credit_signals.operators.logistic import PdModel, fit_pd_model
+from credit_signals.operators.logistic import PdModel, fit_pd_model, fit_pd_models
 from credit_signals.operators.sampling import (
     TEST,
     TRAIN,
@@ -34,19 +33,12 @@ from credit_signals.sources.layers import replace_layer
 from credit_signals.sources.small_tables import small_table
 from credit_signals.sources.workspace import materialize
 
+ALL = "all"
+
 # No active account is reported as free of risk.
 PD_FLOOR = 0.000001
 
 
-@dataclass(frozen=True)
-class Evaluation:
-    """A model fitted on the train side of a split, and its metrics on the test side, if it has any."""
-
-    model: PdModel
-    auc: float | None
-    ks: float | None
-
-
 def hold_out(labelled: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """Split the usable rows 70/30 by class and store them, since a fit reads them several times."""
     return materialize(stratified_split(modelling_rows(labelled, inputs).select(ACCOUNT, *inputs, LABEL)))
@@ -81,16 +73,6 @@ def judge_holdout(scored: DataFrame, folder: str) -> DataFrame:
     return replace_layer(discrimination(holdout, ["split"]), f"{folder}/metrics")
 
 
-def train_and_judge(
-    split: DataFrame, model_version: str, folder: str, inputs: Sequence[str] = MODEL_INPUTS
-) -> Evaluation:
-    """Fit on the train side of ``hold_out`` rows, judge on the test side, and write the model folder."""
-    model = fit_pd_model(split.where(F.col("split") == TRAIN), inputs)
-    save_model(split.sparkSession, model, model_version, folder)
-    metrics = judge_holdout(split.withColumn("y_score", model.probability()), folder)
-    return Evaluation(model, *(metrics.select("auc", "ks").first() or (None, None)))
-
-
 def pd_model_report(labelled: DataFrame, target: str, strict: bool = True) -> DataFrame:
     """Train the baseline model twice: on ``all`` rows to explain it, and on the ``train`` side to judge it.
 
@@ -101,12 +83,18 @@ def pd_model_report(labelled: DataFrame, target: str, strict: bool = True) -> Da
     split = hold_out(labelled)
     if strict:
         require_both_classes(class_sizes(split))
-    judged = train_and_judge(split, TRAIN, f"{target}/{TRAIN}")
-    explained = fit_pd_model(split, start=judged.model)
-    save_model(spark, explained, "all", f"{target}/all")
-    rows = [(TRAIN, "auc", judged.auc), (TRAIN, "ks", judged.ks)]
-    for fit, model in {"all": explained, TRAIN: judged.model}.items():
-        rows += [(fit, "rows", float(model.rows)), *[(fit, term, model.coefficients.get(term)) for term in model.terms]]
+    models = dict.fromkeys((ALL, TRAIN), PdModel(MODEL_INPUTS, rows=0, defaults=0))
+    fit = F.col("fit")
+    in_fits = split.withColumn("fit", F.explode(F.lit(list(models)))).where((fit == ALL) | (fit == F.col("split")))
+    models |= {name: model for (name,), model in fit_pd_models(in_fits, ["fit"])}
+
+    rows = []
+    for name, model in models.items():
+        save_model(spark, model, name, f"{target}/{name}")
+        rows.append((name, "rows", float(model.rows)))
+        rows += [(name, term, model.coefficients.get(term)) for term in model.terms]
+    metrics = judge_holdout(split.withColumn("y_score", models[TRAIN].probability()), f"{target}/{TRAIN}").first()
+    rows += [(TRAIN, name, metrics[name] if metrics else None) for name in ("auc", "ks")]
     return small_table(spark, rows, "fit string, term string, value double")
 
 
@@ -114,8 +102,11 @@ def train_full_signal_challenger(gold: DataFrame, notices: DataFrame, process_da
     """Train on the logarithms of all eight gold signals of one date, and return the scores of both sides."""
     accounts = unambiguous_accounts(with_log_signals(gold_of(gold, process_date)).select(ACCOUNT, *LOG_SIGNALS))
     split = hold_out(materialize(label_performing_accounts(accounts, notices, process_date)), LOG_SIGNALS)
-    model = train_and_judge(split, "full_signal", target, LOG_SIGNALS).model
-    return split.select(ACCOUNT, "split", LABEL, model.probability().alias("y_score"))
+    model = fit_pd_model(split.where(F.col("split") == TRAIN), LOG_SIGNALS)
+    save_model(gold.sparkSession, model, "full_signal", target)
+    scored = split.select(ACCOUNT, "split", LABEL, model.probability().alias("y_score"))
+    judge_holdout(scored, target)
+    return scored
 
 
 def train_nonlinear_challenger(labelled: DataFrame, target: str) -> DataFrame:

@@ -19,6 +19,7 @@ _DEFAULTS = {
 # On one machine, tables are small and listing a folder is cheaper than a Spark job that does it.
 _LOCAL_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "5000",

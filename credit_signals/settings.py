@@ -33,3 +33,7 @@ BROADCAST_ROWS = Limit("spark.credit_signals.broadcastRows", 10_000)
 
 # The most events of a merge whose transaction ids, 8 bytes each, are sent to every executor.
 BROADCAST_IDS = Limit("spark.credit_signals.broadcastIds", 2_000_000)
+
+# The most files, or Kafka messages, in one batch of a stream, so that a backlog is committed in steps.
+BATCH_FILES = Limit("spark.credit_signals.batchFiles", 2_000)
+BATCH_MESSAGES = Limit("spark.credit_signals.batchMessages", 500_000_000)

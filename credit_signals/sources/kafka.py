@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from credit_signals.settings import BATCH_MESSAGES, SHUFFLE_PARTITIONS
+
 
 def kafka_scan(
     spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
@@ -18,7 +20,8 @@ def kafka_stream(
     spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Follow the topic from its earliest offset, or from where the stream's checkpoint left off."""
-    settings = {**_subscription(spark, servers, topic), **(options or {})}
+    batch_size = {"maxOffsetsPerTrigger": str(BATCH_MESSAGES.of(spark))}
+    settings = {**_subscription(spark, servers, topic), **batch_size, **(options or {})}
     return topic_messages(spark.readStream.format("kafka").options(**settings).load())
 
 
@@ -38,5 +41,5 @@ def _subscription(spark: SparkSession, servers: str, topic: str) -> dict[str, st
         "subscribe": topic,
         "startingOffsets": "earliest",
         # Without this, each partition of the topic is read by one task, however large it is.
-        "minPartitions": spark.conf.get("spark.sql.shuffle.partitions"),
+        "minPartitions": str(SHUFFLE_PARTITIONS.of(spark)),
     }

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from credit_signals.settings import BATCH_FILES
 from credit_signals.sources.files import Location
 
 
@@ -16,14 +17,9 @@ def read_layer(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def stream_layer(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Follow a Parquet folder as a stream of the files that are added to it."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", BATCH_FILES.of(spark)).parquet(path)
 
 
 def append_layer(rows: DataFrame, path: str, partition_by: str | None = None) -> None:

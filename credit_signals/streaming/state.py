@@ -21,16 +21,24 @@ def state_on_disk(spark: SparkSession) -> AbstractContextManager:
     return overridden(spark, {key: spark.conf.get(key, default) for key, default in _ON_DISK.items()})
 
 
-def first_occurrences(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Let each ``key`` through once, ever. The other columns must follow from the key.
+def first_occurrences(stream: DataFrame, key: Sequence[str], forget_after: str | None = None) -> DataFrame:
+    """Let each ``key`` through once. The other columns, but for ``ingested_at``, must follow from the key.
+
+    Keys are remembered for ever, or for ``forget_after`` (such as "90 days") by ``ingested_at``. The latter
+    bounds the state, and is exact as long as no repeat, and no row at all, is delayed by more than that.
 
     Unlike an aggregation, a stream's ``dropDuplicates`` shuffles every copy to the task that owns the key.
-    Repeats are therefore dropped within each Arrow batch first, which thins a flood of copies ten-thousandfold.
+    Copies are therefore merged within each Arrow batch first, which leaves one per ten thousand rows.
     """
+    fixed = [name for name in stream.columns if name != "ingested_at"]
 
-    def drop_nearby_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def merge_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return stream.mapInArrow(drop_nearby_repeats, stream.schema).dropDuplicates(list(key))
+            merged = pa.table(batch).group_by(fixed, use_threads=False).aggregate([("ingested_at", "max")])
+            yield from merged.select([*fixed, "ingested_at_max"]).rename_columns(batch.schema.names).to_batches()
+
+    ordered = stream.select(*fixed, "ingested_at")
+    thinned = ordered.mapInArrow(merge_nearby_copies, ordered.schema)
+    if forget_after is None:
+        return thinned.drop("ingested_at").dropDuplicates(list(key))
+    return thinned.withWatermark("ingested_at", forget_after).dropDuplicatesWithinWatermark(list(key)).select(*fixed)

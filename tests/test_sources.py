@@ -63,7 +63,7 @@ def test_kafka_records_become_messages(table, read, kind):
         "key binary, value binary, partition int, offset long, timestamp timestamp",
         [(None, "café".encode(), 2, 40, utc("2024-04-03")), (None, b"\xff", 2, 41, utc("2024-04-03"))],
     )
-    session = mock.Mock()
+    session = mock.Mock(conf=records.sparkSession.conf)
     connector = getattr(session, kind).format
     connector.return_value.options.return_value.load.return_value = records
 

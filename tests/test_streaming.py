@@ -1,12 +1,14 @@
 """The streaming jobs lose and repeat nothing, across restarts and when a batch is run twice."""
 
 from datetime import date, datetime
+from functools import partial
 from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from credit_signals.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA
+from credit_signals.settings import BATCH_FILES
 from credit_signals.sources.layers import append_layer, read_layer, stream_layer
 from credit_signals.sources.versioned import VersionedTable, read_live
 from credit_signals.streaming import accounts, feed
@@ -53,10 +55,18 @@ def test_each_message_lands_once(spark, tmp_path):
     assert_same_rows(landed.select("topic_offset", "transaction_id"), [(0, 1), (1, None), (5, 1)])
 
 
+def test_a_backlog_is_landed_in_several_batches(spark, tmp_path, configure):
+    configure({BATCH_FILES.key: "1"})
+    stream = Stream(spark, tmp_path, MESSAGE_SCHEMA, feed.ingest_incremental)
+    append_layer(messages(spark, SMALL), stream.inbox)
+    stream.run(messages(spark, LARGE, first_offset=1))
+    assert read_layer(spark, stream.target).select("ingested_at").distinct().count() == 2
+
+
 def test_a_job_with_an_interval_keeps_running(spark, tmp_path):
     inbox, target = str(tmp_path / "inbox"), str(tmp_path / "target")
     append_layer(messages(spark, SMALL), inbox)
-    source = stream_layer(spark, inbox, MESSAGE_SCHEMA, files_per_batch=1)
+    source = stream_layer(spark, inbox, MESSAGE_SCHEMA)
     query = feed.ingest_incremental(source, target, str(tmp_path / "checkpoint"), interval="100 milliseconds")
     try:
         query.processAllAvailable()
@@ -100,8 +110,9 @@ def test_profiles(spark, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
-def test_sliding_windows(spark, tmp_path):
-    stream = Stream(spark, tmp_path, BRONZE_SCHEMA, accounts.stream_sliding_spend)
+@pytest.mark.parametrize("horizon", [None, "90 days"])
+def test_sliding_windows(spark, tmp_path, horizon):
+    stream = Stream(spark, tmp_path, BRONZE_SCHEMA, partial(accounts.stream_sliding_spend, replay_horizon=horizon))
     stream.run(bronze(spark, LARGE))
     stream.run_and_crash_after(VersionedTable, "upsert", bronze(spark, LARGE_AGAIN, LATE))
     windows = read_live(spark, stream.target).select("window_start", "spend")
