@@ -13,7 +13,7 @@ from typing import get_args
 from credit_signals.cli.commands import COMMANDS
 from credit_signals.errors import CreditSignalsError
 from credit_signals.periods import parse_date
-from credit_signals.session import build_session
+from credit_signals.session import build_session, local_session
 
 # An output folder may be replaced as a whole, so it must not hold any other folder of the same command.
 _OUTPUT_FOLDERS = ("target", "quarantine")
@@ -24,12 +24,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Exits with 2 for bad arguments, before Spark starts, and with 1 if the job refuses."""
     parser = build_parser()
     options = vars(parser.parse_args(argv))
-    command = options.pop("command")
+    command, cores = options.pop("command"), options.pop("local")
     for output, other in product(_OUTPUT_FOLDERS, _OUTPUT_FOLDERS + _INPUT_FOLDERS):
         if output != other and _holds(options.get(output), options.get(other)):
             parser.error(f"--{output} must not be, or contain, --{_dashed(other)}")
+    spark = local_session(cores) if cores else build_session(f"credit-signals {_dashed(command.__name__)}")
     try:
-        command(build_session(f"credit-signals {command.__name__}"), **options)
+        command(spark, **options)
     except CreditSignalsError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -39,6 +40,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 def build_parser() -> argparse.ArgumentParser:
     """A subcommand per function, with an option for each of its parameters after the session."""
     parser = argparse.ArgumentParser(prog="credit-signals", description="Behavioural credit risk on Apache Spark.")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, tuned for small tables")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         doc = inspect.getdoc(command)

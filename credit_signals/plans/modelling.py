@@ -83,11 +83,7 @@ def pd_model_report(labelled: DataFrame, target: str, strict: bool = True) -> Da
     split = hold_out(labelled)
     if strict:
         require_both_classes(class_sizes(split))
-    models = dict.fromkeys((ALL, TRAIN), PdModel(MODEL_INPUTS, rows=0, defaults=0))
-    fit = F.col("fit")
-    in_fits = split.withColumn("fit", F.explode(F.lit(list(models)))).where((fit == ALL) | (fit == F.col("split")))
-    models |= {name: model for (name,), model in fit_pd_models(in_fits, ["fit"])}
-
+    models = _fit_all_and_train(split)
     rows = []
     for name, model in models.items():
         save_model(spark, model, name, f"{target}/{name}")
@@ -98,6 +94,14 @@ def pd_model_report(labelled: DataFrame, target: str, strict: bool = True) -> Da
     return small_table(spark, rows, "fit string, term string, value double")
 
 
+def _fit_all_and_train(split: DataFrame) -> dict[str, PdModel]:
+    """Fit both models in the same passes. Either may have no rows at all."""
+    fit = F.col("fit")
+    in_fits = split.withColumn("fit", F.explode(F.lit([ALL, TRAIN]))).where((fit == ALL) | (fit == F.col("split")))
+    fitted = dict(fit_pd_models(in_fits, ["fit"]))
+    return {name: fitted.get((name,), PdModel(MODEL_INPUTS, rows=0, defaults=0)) for name in (ALL, TRAIN)}
+
+
 def train_full_signal_challenger(gold: DataFrame, notices: DataFrame, process_date: date, target: str) -> DataFrame:
     """Train on the logarithms of all eight gold signals of one date, and return the scores of both sides."""
     accounts = unambiguous_accounts(with_log_signals(gold_of(gold, process_date)).select(ACCOUNT, *LOG_SIGNALS))

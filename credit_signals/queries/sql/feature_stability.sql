@@ -1,14 +1,13 @@
 WITH marked AS (
     SELECT *, process_date = min(process_date) OVER () AS in_baseline
     FROM ${feature_values} WHERE feature <> 'behavioral_stress_flag'
+), counted AS (
+    SELECT *, (in_baseline AND value IS NOT NULL)::INT AS counts FROM marked
 ), binned AS (
     SELECT feature, process_date, if(value IS NULL, -1, least(9,
-        10 * count(value) FILTER (in_baseline) OVER smaller
-        // greatest(count(value) FILTER (in_baseline) OVER (PARTITION BY feature), 1))) AS bin
-    FROM marked
-    WINDOW smaller AS (
-        PARTITION BY feature ORDER BY value NULLS LAST RANGE UNBOUNDED PRECEDING EXCLUDE GROUP
-    )
+        10 * (sum(counts) OVER (PARTITION BY feature ORDER BY value) - sum(counts) OVER (PARTITION BY feature, value))
+        // greatest(sum(counts) OVER (PARTITION BY feature), 1))) AS bin
+    FROM counted
 ), shares AS (
     SELECT feature, process_date, count(*) AS row_count, slot,
         (count(*) FILTER (bin = slot) + 0.5) / (count(*) + 5.5) AS share

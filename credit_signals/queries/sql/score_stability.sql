@@ -6,12 +6,14 @@ pairs AS (
     FROM scores GROUP BY score_date, model_version
     WINDOW in_order AS (PARTITION BY model_version ORDER BY score_date)
     QUALIFY previous_date IS NOT NULL
+), counts AS (
+    SELECT score_date, model_version, y_score, count(*) AS n FROM scores GROUP BY ALL
 ), gaps AS (
     SELECT pairs.*, abs(
-        count(*) FILTER (scores.score_date = pairs.score_date) OVER so_far / row_count
-        - count(*) FILTER (scores.score_date = previous_date) OVER so_far / previous_rows) AS gap
-    FROM pairs JOIN scores
-        ON scores.model_version = pairs.model_version AND scores.score_date IN (pairs.score_date, previous_date)
+        sum(if(counts.score_date = pairs.score_date, n, 0)) OVER so_far / row_count
+        - sum(if(counts.score_date = previous_date, n, 0)) OVER so_far / previous_rows) AS gap
+    FROM pairs JOIN counts
+        ON counts.model_version = pairs.model_version AND counts.score_date IN (pairs.score_date, previous_date)
     WINDOW so_far AS (PARTITION BY pairs.score_date, pairs.model_version ORDER BY y_score)
 )
 SELECT * EXCLUDE (gap), max(gap) AS distribution_gap FROM gaps GROUP BY ALL

@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from credit_signals.errors import CreditSignalsError
+from credit_signals.sources.files import Location
 from credit_signals.sources.versioned import VersionedTable
 
 
@@ -24,3 +26,11 @@ def start_upserts(
     table = VersionedTable(totals.sparkSession, target)
     writer = totals.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed, key))
     return start(writer, checkpoint, interval)
+
+
+def bind_checkpoint(spark: SparkSession, checkpoint: str, window: str) -> None:
+    """Tie a checkpoint to the ``window`` that its state was built for, and refuse to restart it for another."""
+    folder, marker = Location(spark, checkpoint), f"window_{window}"
+    if others := set(folder.names("window_*")) - {marker}:
+        raise CreditSignalsError(f"{checkpoint} holds state for {others.pop()}; use a new checkpoint and target")
+    (folder / marker).touch()

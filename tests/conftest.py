@@ -2,11 +2,15 @@
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
+from credit_signals.queries import streams
+from credit_signals.queries.catalogue import all_queries
 from credit_signals.session import local_session, overridden
 from credit_signals.settings import BAND_ROWS, BROADCAST_IDS, BROADCAST_ROWS, HOT_KEY_ROWS
 from credit_signals.sources.small_tables import small_table
@@ -69,9 +73,26 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request: pytest.FixtureRequest) -> str:
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def data_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
     """Each of the three data folders in turn; the awkward one under tight limits."""
-    if request.param == "awkward":
-        request.getfixturevalue("tight_limits")
-    return request.getfixturevalue(f"{request.param}_dir")
+    with overridden(spark, TIGHT_LIMITS if request.param == "awkward" else {}):
+        yield request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def results(request: pytest.FixtureRequest, spark: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
+    """The Arrow result of each query that the module's selected tests ``name``.
+
+    On small tables a query keeps one core busy, so several run side by side. Streams change session
+    settings as they start, and take turns.
+    """
+    queries = all_queries()
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+
+    def run(name: str) -> pa.Table:
+        return queries[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as side_by_side, ThreadPoolExecutor(1) as in_turn:
+        pools = {name: in_turn if hasattr(streams, name) else side_by_side for name in selected}
+        yield {name: pool.submit(run, name) for name, pool in pools.items()}

@@ -32,11 +32,10 @@ def assert_same_rows(
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same column names, column types and rows."""
-    arrow = actual.toArrow()
-    assert _columns(arrow) == _columns(expected), f"{_columns(arrow)} != {_columns(expected)}"
-    assert_same_rows(rows_of(arrow), rows_of(expected))
+    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
+    assert_same_rows(rows_of(actual), rows_of(expected))
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

@@ -126,7 +126,7 @@ def test_bad_arguments_are_rejected_before_anything_runs(cli, capsys, line, name
 
 
 def test_a_query_can_be_written_and_previewed(cli, capsys):
-    assert cli("query --name check_default_rate --data-dir % --target @rates") == 0
+    assert cli("--local 2 query --name check_default_rate --data-dir % --target @rates") == 0
     assert cli("preview --source @rates --rows 1 --order-by process_date") == 0
     shown = capsys.readouterr().out
     assert "2021-01-31" in shown and "2021-03-31" not in shown

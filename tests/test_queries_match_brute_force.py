@@ -2,26 +2,25 @@
 
 import pytest
 
-from credit_signals.queries.catalogue import all_queries
 from tests.support import expected_models
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 
-EXPECTED = [
-    expected_models.pd_model_report,
-    expected_models.proxy_model_report,
-    expected_models.coefficient_table,
-    expected_models.coefficient_stability,
-    expected_models.cross_validated_pd,
-    expected_models.out_of_time_validation,
-    expected_models.daily_pd_run,
-    expected_models.pd_from_transactions,
-    expected_models.full_signal_challenger,
-    expected_models.recalibrate_scores,
-    expected_models.monotone_pd_calibration,
+FITTING_QUERIES = [
+    "pd_model_report",
+    "proxy_model_report",
+    "coefficient_table",
+    "coefficient_stability",
+    "cross_validated_pd",
+    "out_of_time_validation",
+    "daily_pd_run",
+    "pd_from_transactions",
+    "full_signal_challenger",
+    "recalibrate_scores",
+    "monotone_pd_calibration",
 ]
 
 
-@pytest.mark.parametrize("expected", EXPECTED)
-def test_query_matches_brute_force(spark, data_dir, expected):
-    query = all_queries()[expected.__name__]
-    assert_same_rows(query(spark, data_dir), expected(data_dir), tolerance=1e-7)
+@pytest.mark.parametrize("name", FITTING_QUERIES)
+def test_query_matches_brute_force(results, data_dir, name):
+    expected = getattr(expected_models, name)(data_dir)
+    assert_same_rows(rows_of(results[name].result()), expected, tolerance=1e-7)

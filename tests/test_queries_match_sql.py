@@ -2,7 +2,6 @@
 
 import pytest
 
-from credit_signals.queries.catalogue import all_queries
 from credit_signals.queries.sql import statements
 from tests.support.compare import assert_same_table, run_sql
 
@@ -10,5 +9,5 @@ STATEMENTS = statements()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_table(all_queries()[name](spark, data_dir), run_sql(data_dir, STATEMENTS[name]))
+def test_query_matches_its_sql(results, data_dir, name):
+    assert_same_table(results[name].result(), run_sql(data_dir, STATEMENTS[name]))

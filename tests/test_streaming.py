@@ -7,6 +7,7 @@ from unittest import mock
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from credit_signals.errors import CreditSignalsError
 from credit_signals.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA
 from credit_signals.settings import BATCH_FILES
 from credit_signals.sources.layers import append_layer, read_layer, stream_layer
@@ -99,9 +100,7 @@ def test_feed_health(spark, tmp_path):
 
 
 def test_profiles(spark, tmp_path):
-    def job(source, target, checkpoint):
-        return accounts.stream_account_profiles(source, target, checkpoint, date(2024, 3, 31))
-
+    job = partial(accounts.stream_account_profiles, as_of=date(2024, 3, 31))
     stream = Stream(spark, tmp_path, BRONZE_SCHEMA, job)
     stream.run(bronze(spark, SMALL, LARGE, event(4, 2, 45_000.0, "2024-03-01", None)))
     stream.run_and_crash_after(VersionedTable, "upsert", bronze(spark, LARGE_AGAIN, LATE))
@@ -109,6 +108,10 @@ def test_profiles(spark, tmp_path):
     assert_same_rows(read_live(spark, stream.target), expected)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
+    stream.job = partial(accounts.stream_account_profiles, as_of=date(2024, 4, 1))
+    with pytest.raises(CreditSignalsError, match="2024-03-31"):
+        stream.run()
+
 
 @pytest.mark.parametrize("horizon", [None, "90 days"])
 def test_sliding_windows(spark, tmp_path, horizon):
