@@ -51,9 +51,7 @@ def with_ranks(
     )
 
 
-def first_rows(
-    rows: DataFrame, order_by: Sequence[ColumnOrName], n: int = 5, group: Sequence[str] = ()
-) -> DataFrame:
+def first_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], n: int = 5, group: Sequence[str] = ()) -> DataFrame:
     """The first ``n`` rows of each group in the given order, numbered from 1 in ``position``.
 
     For a short list, Spark has each task keep only its own first ``n`` before the shuffle. It does not

@@ -20,9 +20,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [row[key] for row in heavy.orderBy(F.desc("count")).limit(BROADCAST_ROWS.of(spark)).collect()]
 
 
-def isolate_hot_keys(
-    rows: DataFrame, key: str, transform: Callable[[DataFrame, bool], DataFrame]
-) -> DataFrame:
+def isolate_hot_keys(rows: DataFrame, key: str, transform: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
     """Apply a per-key ``transform(rows, hot)`` to ordinary and hot keys apart, and union the results.
 
     Ordinary keys are known to be small, so ``transform`` may use windows over them. Hot keys are known

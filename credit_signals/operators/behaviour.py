@@ -49,9 +49,7 @@ def dormancy_stress_flags(
     )
 
 
-def multi_window_profiles(
-    silver: DataFrame, as_of: date, windows: Sequence[int] = COMPARED_WINDOWS
-) -> DataFrame:
+def multi_window_profiles(silver: DataFrame, as_of: date, windows: Sequence[int] = COMPARED_WINDOWS) -> DataFrame:
     """One row per account and window length, empty windows included.
 
     ``spend_pace`` is the window's spend per date relative to the longest window's: above 1, spending

@@ -13,6 +13,7 @@ from credit_signals.periods import DateRange
 from credit_signals.schemas import (
     ACCOUNT,
     BRONZE_COLUMNS,
+    EVENT_FIELDS,
     EVENT_IDENTITY,
     LANDED_AMOUNT,
     SILVER_COLUMNS,
@@ -27,7 +28,7 @@ def clean_transactions(bronze: DataFrame, strict: bool = True) -> DataFrame:
     """
     require_columns(bronze, BRONZE_COLUMNS, "bronze")
     if strict:
-        return as_silver(dedupe_events(valid_events(bronze)))
+        return as_silver(valid_events(dedupe_events(bronze)))
     typed = {"amount": cast_amount("amount"), "event_timestamp": parse_event_time("timestamp")}
     return with_calendar(with_columns_once(bronze, typed)).select(*SILVER_COLUMNS)
 
@@ -70,14 +71,12 @@ def valid_events(bronze: DataFrame) -> DataFrame:
     return drop_invalid_amounts(drop_missing_ids(enforce_types(bronze)))
 
 
-def dedupe_events(valid: DataFrame) -> DataFrame:
+def dedupe_events(bronze: DataFrame) -> DataFrame:
     """Merge rows that are equal in all six event fields as landed, keeping the earliest ``ingested_at``.
 
     Senders draw transaction ids at random, so an equal id alone does not make two rows one event.
     """
-    return valid.groupBy(*EVENT_IDENTITY, "amount", "event_timestamp").agg(
-        F.min("ingested_at").alias("ingested_at")
-    )
+    return bronze.groupBy(*EVENT_FIELDS).agg(F.min("ingested_at").alias("ingested_at"))
 
 
 def with_calendar(events: DataFrame) -> DataFrame:
@@ -112,7 +111,8 @@ def valid_events_of(bronze: DataFrame, dates: DateRange) -> DataFrame:
 
 def clean_transactions_of(bronze: DataFrame, dates: DateRange) -> DataFrame:
     """The rows of ``clean_transactions`` with an event date in ``dates``."""
-    return as_silver(dedupe_events(valid_events_of(bronze, dates)))
+    require_columns(bronze, BRONZE_COLUMNS, "bronze")
+    return as_silver(valid_events_of(dedupe_events(bronze), dates))
 
 
 def rejected_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:

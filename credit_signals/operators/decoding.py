@@ -32,9 +32,7 @@ def stamp_ingestion(events: DataFrame, at: datetime | None = None) -> DataFrame:
     return events.withColumn("ingested_at", F.current_timestamp() if at is None else F.lit(at))
 
 
-def decode_events(
-    messages: DataFrame, schema: StructType = EVENT_SCHEMA, keep: Sequence[str] = ()
-) -> DataFrame:
+def decode_events(messages: DataFrame, schema: StructType = EVENT_SCHEMA, keep: Sequence[str] = ()) -> DataFrame:
     """Decode each message's ``value`` against a flat ``schema`` of numbers and text.
 
     Fields are matched by exact name at the top level, and the last value of a repeated name counts.

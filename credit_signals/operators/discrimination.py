@@ -93,9 +93,7 @@ def ks_statistic(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def champion_challenger(
-    scored: DataFrame, champion: str = "champion", challenger: str = "challenger"
-) -> DataFrame:
+def champion_challenger(scored: DataFrame, champion: str = "champion", challenger: str = "challenger") -> DataFrame:
     """Compare two models per score date on the accounts that both scored.
 
     Each account gets its mean rank under either model. Spearman's correlation is Pearson's between

@@ -62,9 +62,7 @@ def riskiest_accounts(scores: DataFrame, n: int = 20) -> DataFrame:
     """Each run's ``n`` riskiest accounts, with their score in the model's latest earlier run that has one."""
     ranked = first_rows(account_scores(scores), [F.desc("y_score"), ACCOUNT], n, RUN)
     top = broadcast_if_small(ranked.withColumnRenamed("position", "risk_position"))
-    every = valid_scores(scores).select(
-        "model_version", ACCOUNT, F.struct("score_date", "y_score").alias("scoring")
-    )
+    every = valid_scores(scores).select("model_version", ACCOUNT, F.struct("score_date", "y_score").alias("scoring"))
     earlier = F.when(F.col("scoring.score_date") < F.col("score_date"), F.col("scoring"))
     return (
         every.join(top, ["model_version", ACCOUNT])

@@ -77,9 +77,7 @@ def approx_score_deciles(scored: DataFrame, group: Sequence[str] = ()) -> DataFr
     return estimates.withColumnsRenamed({"step": "decile", "estimate": "edge_estimate"})
 
 
-def _quantile_rows(
-    rows: DataFrame, group: Sequence[str], value: str, steps: Sequence[int], out_of: int
-) -> DataFrame:
+def _quantile_rows(rows: DataFrame, group: Sequence[str], value: str, steps: Sequence[int], out_of: int) -> DataFrame:
     estimates = F.percentile_approx(value, [step / out_of for step in steps], QUANTILE_ACCURACY)
     summary = rows.groupBy(*group).agg(F.count("*").alias("row_count"), estimates.alias("estimates"))
     pairs = F.explode(F.map_from_arrays(F.lit(list(steps)), "estimates")).alias("step", "estimate")

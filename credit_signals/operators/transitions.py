@@ -17,9 +17,7 @@ def into_pairs(observations: DataFrame, on: str, previous: str, following: str)
     """
 
     def pair(first: str, second: str, opens: bool) -> Column:
-        return F.struct(
-            F.col(first).alias("from_date"), F.col(second).alias("to_date"), F.lit(opens).alias("opens")
-        )
+        return F.struct(F.col(first).alias("from_date"), F.col(second).alias("to_date"), F.lit(opens).alias("opens"))
 
     both = F.inline(F.array(pair(on, following, True), pair(previous, on, False)))
     return observations.select("*", both).dropna(subset=["from_date", "to_date"])

@@ -11,7 +11,7 @@ from credit_signals.operators.profiles import account_risk_profile, rolling_prof
 from credit_signals.operators.snapshots import account_totals, newest_profiles, roll_totals
 from credit_signals.operators.stress import stress_periods
 from credit_signals.periods import WINDOW_DAYS, DateRange, parse_date
-from credit_signals.schemas import ACCOUNT, PROCESS_DATE
+from credit_signals.schemas import ACCOUNT, PROCESS_DATE, require_columns
 from credit_signals.sources.layers import read_layer, replace_dates, replace_layer
 from credit_signals.sources.versioned import VersionedTable
 from credit_signals.sources.workspace import materialize
@@ -35,7 +35,9 @@ def backfill_gold(silver: DataFrame, target: str, dates: DateRange, days: int =
 
 def require_gold_ready(gold: DataFrame, dates: DateRange) -> None:
     """Raise ``NotReadyError``, naming the dates, unless dated gold has rows for all of ``dates``."""
-    if missing := check_date_ready(gold, dates).where(~F.col("ready")).collect():
+    require_columns(gold, [PROCESS_DATE], "dated gold")
+    readiness = check_date_ready(gold.where(dates.contains(PROCESS_DATE)), dates)
+    if missing := readiness.where(~F.col("ready")).collect():
         raise NotReadyError("gold has no rows for " + ", ".join(str(row[PROCESS_DATE]) for row in missing))
 
 
@@ -45,7 +47,7 @@ def start_totals(silver: DataFrame, table: VersionedTable, as_of: date, days: in
 
 
 def refresh_totals(silver: DataFrame, table: VersionedTable, as_of: date, days: int = WINDOW_DAYS) -> DataFrame:
-    """Roll the stored account totals to ``as_of``, and return each account's change.
+    """Roll stored account totals over the same ``days`` to ``as_of``, and return each account's change.
 
     The table's date is committed together with its rows, so a day is never applied twice.
     """

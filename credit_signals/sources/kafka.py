@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from credit_signals.settings import BATCH_MESSAGES, SHUFFLE_PARTITIONS
 
 
-def kafka_scan(
-    spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
-) -> DataFrame:
+def kafka_scan(spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Read everything the topic holds now, from its earliest offset. ``options`` go to the connector."""
     settings = {**_subscription(spark, servers, topic), "endingOffsets": "latest", **(options or {})}
     return topic_messages(spark.read.format("kafka").options(**settings).load())
 
 
-def kafka_stream(
-    spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
-) -> DataFrame:
+def kafka_stream(spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Follow the topic from its earliest offset, or from where the stream's checkpoint left off."""
     batch_size = {"maxOffsetsPerTrigger": str(BATCH_MESSAGES.of(spark))}
     settings = {**_subscription(spark, servers, topic), **batch_size, **(options or {})}

@@ -74,6 +74,7 @@ ODD_TIMES = [
 ODD_AMOUNTS = [None, NAN, INF, -INF, 0.0, -25.0, 0.004, 0.005, 1.005, 1.006, 2.675, 1e16, 1e18, 40000.0, 40000.01]
 MERCHANTS = [None, "", "shop", "Shop", "shop ", "café", "café", "～", "\U0001f6d2", "m1", "m2"]
 TYPES = [None, "UPI", " upi ", "Card", "NETBANKING", "ATM", "WALLET", "upı", "\tATM"]
+# Broken messages, made up for the tests.
 ODD_BODIES = [
     None,
     "",

@@ -58,6 +58,7 @@ def test_valid_timestamps(spark):
 
 
 def test_invalid_timestamps_are_null(spark):
+    # Malformed text, made up for the test.
     texts = [None, "", "2024", "2024-03", "2023-02-29", "0000-01-01", "2024-03-10Z", "2024-03-10T", "10/03/2024"]
     texts += ["2024-03-10t02:30:00", "2024-03-10T02:30:60", "2024-03-10T02:30:00.", "2024-03-10T02:30:00 UTC"]
     texts += ["2024-03-10T02:30:00+05", "2024-03-10T02:30:00+05:60", "\t2024-03-10", "2024-03-10\n", "1710037800000"]
