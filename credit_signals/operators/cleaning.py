@@ -10,15 +10,7 @@ from credit_signals.functions.columns import with_columns_once
 from credit_signals.functions.event_time import event_date, event_hour, parse_event_time, weekend_flag
 from credit_signals.functions.money import cast_amount, to_money
 from credit_signals.periods import DateRange
-from credit_signals.schemas import (
-    ACCOUNT,
-    BRONZE_COLUMNS,
-    EVENT_FIELDS,
-    EVENT_IDENTITY,
-    LANDED_AMOUNT,
-    SILVER_COLUMNS,
-    require_columns,
-)
+from credit_signals.schemas import ACCOUNT, BRONZE_COLUMNS, EVENT_FIELDS, LANDED_AMOUNT, SILVER_COLUMNS, require_columns
 
 
 def clean_transactions(bronze: DataFrame, strict: bool = True) -> DataFrame:
@@ -112,7 +104,7 @@ def valid_events_of(bronze: DataFrame, dates: DateRange) -> DataFrame:
 def clean_transactions_of(bronze: DataFrame, dates: DateRange) -> DataFrame:
     """The rows of ``clean_transactions`` with an event date in ``dates``."""
     require_columns(bronze, BRONZE_COLUMNS, "bronze")
-    return as_silver(valid_events_of(dedupe_events(bronze), dates))
+    return clean_transactions(near_dates(bronze, dates)).where(dates.contains("event_date"))
 
 
 def rejected_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
@@ -121,7 +113,7 @@ def rejected_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     This is ``exceptAll`` spelled out, because Spark's own would write all the copies of a row in one task.
     """
     landed = bronze.select(*BRONZE_COLUMNS, F.lit(1).alias("copies"))
-    kept = silver.select(*EVENT_IDENTITY, "ingested_at", F.lit(-1))
+    kept = silver.withColumn("amount", F.col(LANDED_AMOUNT)).select(*BRONZE_COLUMNS, F.lit(-1).alias("copies"))
     surplus = landed.union(kept).groupBy(*BRONZE_COLUMNS).agg(F.sum("copies").alias("copies")).where("copies > 0")
     judged = enforce_types(surplus).withColumns(
         {"reason": F.coalesce(event_fault(), F.lit("replay")), "amount": F.col(LANDED_AMOUNT)}

@@ -31,7 +31,8 @@ def stream_clean_transactions(
     """Merge valid events straight into silver, and set the other messages aside with their ``reason``.
 
     Silver itself tells which events are known, so the stream holds no state that could grow without
-    bound, and it can take over a table that the batch job built.
+    bound, and it can take over a table that the batch job built. ``quarantine`` has a subfolder per batch
+    number, so a new checkpoint needs a new one.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -40,6 +41,7 @@ def stream_clean_transactions(
             replace_layer(invalid, f"{quarantine}/batch={batch_id}")
             insert_new_events(as_silver(judged.where(F.col("reason").isNull())), silver, "event_date")
 
+    # Only rejected messages need their body from here on.
     events = enforce_types(raw_transactions(messages, keep=MESSAGE_SCHEMA.names)).withColumns(
         {"reason": event_fault(), "value": F.when(event_fault().isNotNull(), F.col("value"))}
     )
