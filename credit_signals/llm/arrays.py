@@ -26,19 +26,25 @@ def concatenated_ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
-def pack_pairs(first: np.ndarray, second: np.ndarray) -> bytes:
-    """Compress two equally long arrays of 64-bit integers.
+def sum_by_key(keys: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys in ascending order, then the sums of each of ``values`` by key."""
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    return [keys[order[starts]], *(np.add.reduceat(each[order], starts) for each in values)]
+
+
+def pack_columns(*columns: np.ndarray) -> bytes:
+    """Compress equally long arrays of 64-bit integers.
 
     Each byte position is coded by itself, so the unused high bytes of small numbers cost nothing.
     """
-    planes = np.stack([first, second], axis=1).astype("<i8", copy=False).view(np.uint8).T
+    planes = np.stack(columns, axis=1).astype("<i8", copy=False).view(np.uint8).T
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
     blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join(blocks) + stream.flush()
 
 
-def unpack_pairs(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """The arrays that ``pack_pairs`` was given."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(16, -1)
-    first, second = np.ascontiguousarray(planes.T).view("<i8").T
-    return first, second
+def unpack_columns(packed: bytes, n_columns: int) -> list[np.ndarray]:
+    """The arrays that ``pack_columns`` was given."""
+    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8 * n_columns, -1)
+    return list(np.ascontiguousarray(planes.T).view("<i8").T)

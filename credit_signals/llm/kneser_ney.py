@@ -4,8 +4,8 @@ Counts are sharded by context, so that one shard holds all that is needed to sco
 ``(u, v)`` and the bigrams after ``v``. Scoring sends each document's trigrams to their shards and adds up what comes
 back. Only the vocabulary and the unigram level, which the vocabulary's size bounds, are broadcast.
 
-Trigrams travel in compressed bundles, one per block of text and shard. A row apiece would take several times the
-space of the corpus.
+Trigrams and the answers to them travel in compressed bundles, one per block of text and shard. A row apiece would
+take several times the space of the corpus.
 """
 
 import math
@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from credit_signals.llm.arrays import pack_pairs, run_starts, split_by, unpack_pairs
+from credit_signals.llm.arrays import pack_columns, run_starts, split_by, sum_by_key, unpack_columns
 from credit_signals.llm.shards import probe_shards, stream_shards
 from credit_signals.llm.text import or_empty
 from credit_signals.llm.vocabulary import (
@@ -42,6 +42,7 @@ _COST_UNIT = 2.0**-24
 _TEXT_BYTES_PER_TASK = 64 * 2**20
 _MERGE_ENTRIES = 2**21
 _BUNDLE_SCHEMA = "shard long, bundle binary"
+_ANSWER_COLUMNS = ("id", "cost", "n_trigrams", "n_ends")
 
 
 @dataclass(frozen=True)
@@ -94,8 +95,9 @@ class TrigramModel:
         with overridden(docs.sparkSession, _FREE_SHUFFLES):
             parts = [materialize(self._costs(texts.where(wave == number), replicas)) for number in range(waves)]
         perplexity = F.exp(F.col("cost") * _COST_UNIT / F.col("n_trigrams"))
+        n_words = F.col("n_trigrams") - F.col("n_ends")
         return reduce(DataFrame.union, parts).select(
-            F.col("id").alias(id_col), "n_words", perplexity.alias("perplexity")
+            F.col("id").alias(id_col), n_words.alias("n_words"), perplexity.alias("perplexity")
         )
 
     def _costs(self, texts: DataFrame, replicas: int) -> DataFrame:
@@ -106,11 +108,12 @@ class TrigramModel:
             layout = _Layout(vocabulary, shard_words)
             for block in text_blocks(batches):
                 rows, keys = vocabulary.trigrams(block["text"])
-                yield _bundles(layout.shard_of_trigram(keys), block["id"].to_numpy()[rows], keys, pack_pairs)
+                bundles = _bundles(layout.shard_of_trigram(keys), block["id"].to_numpy()[rows], keys, pack_columns)
+                yield bundles.append_column("block", pa.repeat(block["id"][0], bundles.num_rows))
 
         def open_shard(parts: list[dict]) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
             bigram_level, trigram_level = (
-                _Level(*_merge(part["bundle"] for part in parts if part["order"] == order), discounts[order])
+                _Level(*_merge_counts(part["bundle"] for part in parts if part["order"] == order), discounts[order])
                 for order in (2, 3)
             )
             class_size = Vocabulary(*shared.value).n_unknown_words + 1
@@ -120,12 +123,14 @@ class TrigramModel:
                 lower = bigram_level.interpolate(bigram_of(keys), unigrams.value[words])
                 return trigram_level.interpolate(keys, lower) / np.where(words == UNKNOWN, class_size, 1)
 
-            return lambda asked: pa.concat_batches([_score(each.as_py(), probabilities) for each in asked["bundle"]])
+            return lambda asked: pa.record_batch(
+                {"shard": asked["block"], "bundle": [_answer(each.as_py(), probabilities) for each in asked["bundle"]]}
+            )
 
-        asked = texts.mapInArrow(ask, _BUNDLE_SCHEMA)
-        schema = "id long, cost long, n_trigrams long, n_words long"
-        partial = probe_shards(self.counts, asked, open_shard, schema, F.col("bundle"), replicas)
-        return partial.groupBy("id").agg(*[F.sum(name).alias(name) for name in ("cost", "n_trigrams", "n_words")])
+        asked = texts.mapInArrow(ask, f"{_BUNDLE_SCHEMA}, block long")
+        answers = probe_shards(self.counts, asked, open_shard, _BUNDLE_SCHEMA, F.col("block"), replicas)
+        by_block = stream_shards(answers, _add_answers, ", ".join(f"{name} long" for name in _ANSWER_COLUMNS))
+        return by_block.groupBy("id").agg(*[F.sum(name).alias(name) for name in _ANSWER_COLUMNS[1:]])
 
 
 def estimate_discounts(tallies: list[int]) -> np.ndarray:
@@ -231,7 +236,7 @@ def _unigram_probabilities(bigrams: DataFrame, vocabulary: Vocabulary) -> np.nda
 
 def _sum_counts(bundles: DataFrame) -> DataFrame:
     def add_up(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = _merge(bundle.as_py() for batch in batches for bundle in batch["bundle"])
+        keys, counts = _merge_counts(bundle.as_py() for batch in batches for bundle in batch["bundle"])
         yield pa.record_batch({"shard": [shard], "bundle": [_pack_counts(keys, counts)], "tallies": [_tally(counts)]})
 
     return materialize(stream_shards(bundles, add_up, f"{_BUNDLE_SCHEMA}, tallies array<long>"))
@@ -251,44 +256,47 @@ def _bundles(shards: np.ndarray, first: np.ndarray, second: np.ndarray, pack: Ca
 
 
 def _pack_counts(sorted_keys: np.ndarray, counts: np.ndarray) -> bytes:
-    return pack_pairs(np.diff(sorted_keys, prepend=0), counts)
+    return pack_columns(np.diff(sorted_keys, prepend=0), counts)
 
 
-def _unpack_counts(bundle: bytes) -> tuple[np.ndarray, np.ndarray]:
-    steps, counts = unpack_pairs(bundle)
-    return np.cumsum(steps), counts
+def _unpack_counts(bundle: bytes) -> list[np.ndarray]:
+    steps, counts = unpack_columns(bundle, 2)
+    return [np.cumsum(steps), counts]
 
 
 def _stored_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     return (_unpack_counts(bundle.as_py())[0] for batch in batches for bundle in batch["bundle"])
 
 
-def _merge(bundles: Iterator[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys and summed counts of any number of bundles, in memory that follows the distinct keys."""
+def _merge(tables: Iterator[list[np.ndarray]], n_columns: int) -> list[np.ndarray]:
+    """``sum_by_key`` over any number of tables, in memory that follows their distinct keys."""
+    held, waiting = [[np.empty(0, np.int64)] * n_columns], 0
+    for table in tables:
+        held.append(table)
+        waiting += len(table[0])
+        if waiting > _MERGE_ENTRIES:
+            held, waiting = [sum_by_key(*map(np.concatenate, zip(*held)))], 0
+    return sum_by_key(*map(np.concatenate, zip(*held)))
 
-    def add_up(tables: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = map(np.concatenate, zip(*tables))
-        order = np.argsort(keys, kind="stable")
-        starts = run_starts(keys[order])
-        return keys[order[starts]], np.add.reduceat(counts[order], starts)
 
-    tables, waiting = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0
-    for bundle in bundles:
-        tables.append(_unpack_counts(bundle))
-        waiting += len(tables[-1][0])
-        if waiting > _MERGE_ENTRIES:
-            tables, waiting = [add_up(tables)], 0
-    return add_up(tables)
+def _merge_counts(bundles: Iterator[bytes]) -> list[np.ndarray]:
+    return _merge(map(_unpack_counts, bundles), 2)
 
 
-def _score(bundle: bytes, probabilities: Callable[[np.ndarray], np.ndarray]) -> pa.RecordBatch:
-    """Each document's sums over its trigrams in one bundle."""
-    ids, keys = unpack_pairs(bundle)
+def _answer(bundle: bytes, probabilities: Callable[[np.ndarray], np.ndarray]) -> bytes:
+    """Each document's ``_ANSWER_COLUMNS``, summed over its trigrams in one bundle."""
+    ids, keys = unpack_columns(bundle, 2)
     # Searching in key order keeps the count tables in the processor's cache.
     order = np.argsort(keys)
     costs = np.empty(len(keys), np.int64)
     costs[order] = np.rint(-np.log(probabilities(keys[order])) / _COST_UNIT)
     starts = run_starts(ids)
-    sums = {"cost": costs, "n_trigrams": np.ones_like(costs), "n_words": keys & WORD_MASK != END}
-    totals = {name: np.add.reduceat(values, starts, dtype=np.int64) for name, values in sums.items()}
-    return pa.record_batch({"id": ids[starts], **totals})
+    summed = (costs, np.ones_like(costs), keys & WORD_MASK == END)
+    return pack_columns(ids[starts], *(np.add.reduceat(values, starts, dtype=np.int64) for values in summed))
+
+
+def _add_answers(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up what all shards said about one block of documents."""
+    width = len(_ANSWER_COLUMNS)
+    answers = (unpack_columns(bundle.as_py(), width) for batch in batches for bundle in batch["bundle"])
+    yield pa.record_batch(_merge(answers, width), names=_ANSWER_COLUMNS)

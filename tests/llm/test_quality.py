@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from credit_signals.llm import queries
-from credit_signals.llm.arrays import pack_pairs, unpack_pairs
+from credit_signals.llm.arrays import pack_columns, unpack_columns
 from credit_signals.llm.kneser_ney import TrigramModel, estimate_discounts
 from credit_signals.llm.quality import judge_quality
 from tests.llm.conftest import prose, with_clashing_columns
@@ -59,7 +59,7 @@ def test_discounts_follow_the_counts_of_counts():
 @given(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1)] * 2), min_size=1))
 def test_bundles_round_trip(pairs):
     columns = np.array(pairs, np.int64).T
-    assert np.array_equal(unpack_pairs(pack_pairs(*columns)), columns)
+    assert np.array_equal(unpack_columns(pack_columns(*columns), 2), columns)
 
 
 def test_sharded_perplexities_equal_those_of_a_plain_model(table, odd_texts):
