@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credit_signals.functions.columns import ColumnOrName
+from credit_signals.llm.measures import measure_texts
 from credit_signals.llm.text import or_empty
 
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -37,37 +38,29 @@ class Tokenizer:
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         encoding = tiktoken.Encoding(str(file), pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
         self.first_free_id = encoding.n_vocab
-        self._encoding = spark.sparkContext.broadcast(encoding)
-
-    def count(self, text: ColumnOrName) -> Column:
-        """The number of tokens in a text."""
-        encoding = self._encoding
-
-        @F.arrow_udf("long")
-        def count_tokens(texts: pa.Array) -> pa.Array:
-            return pa.array((len(_encode(encoding.value, each)) for each in texts), pa.int64())
-
-        return count_tokens(or_empty(text).cast("binary"))
+        self.encoding = spark.sparkContext.broadcast(encoding)
 
     def encode(self, text: ColumnOrName) -> Column:
         """The token ids of a text."""
-        encoding = self._encoding
+        encoding = self.encoding
 
         @F.arrow_udf("array<int>")
         def encode_tokens(texts: pa.Array) -> pa.Array:
-            return pa.array((_encode(encoding.value, each) for each in texts), pa.list_(pa.int32()))
+            return pa.array((_encode(encoding.value, each.as_py()) for each in texts), pa.list_(pa.int32()))
 
         return encode_tokens(or_empty(text).cast("binary"))
 
 
 def token_lengths(docs: DataFrame, tokenizer: Tokenizer, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row's id and ``n_tokens``."""
-    return docs.select(id_col, tokenizer.count(text_col).alias("n_tokens"))
+    encoding = tokenizer.encoding
+    lengths = measure_texts(docs, lambda utf8: len(_encode(encoding.value, utf8)), "n_tokens", id_col, text_col)
+    return lengths.withColumnRenamed("id", id_col)
 
 
-def _encode(encoding: tiktoken.Encoding, utf8: pa.BinaryScalar) -> list[int]:
+def _encode(encoding: tiktoken.Encoding, utf8: bytes) -> list[int]:
     tokens = []
-    for part in _cut_at_long_gaps(utf8.as_py().decode(errors="replace")):
+    for part in _cut_at_long_gaps(utf8.decode(errors="replace")):
         tokens += encoding.encode_ordinary(part)
     return tokens
 
