@@ -15,13 +15,13 @@ from itertools import islice, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credit_signals.distributed.skew import spread
-from credit_signals.functions.columns import ColumnOrName
 from credit_signals.llm.components import connected_components
 from credit_signals.llm.joins import look_up, with_ids
+from credit_signals.llm.measures import measure_texts
 from credit_signals.llm.text import or_empty
 from credit_signals.sources.workspace import materialize
 
@@ -49,8 +49,7 @@ def near_duplicates(
     without an id link others; a group of only such rows has a null ``component_id``. Repeated rows share their
     outcome. ``region_rows`` and ``tile_rows`` shape the work, not the result.
     """
-    fingerprint = simhash(text_col, shingle_words)
-    marked = materialize(docs.select(F.col(id_col).alias("id"), fingerprint.alias("fingerprint")))
+    marked = materialize(fingerprints(docs, shingle_words, id_col, text_col))
     distinct = materialize(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
     roots = connected_components(close_fingerprints(distinct, radius, region_rows, tile_rows))
     joined = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
@@ -78,19 +77,15 @@ def drop_near_duplicates(
     return single.union(repeated.groupBy(id_col).agg(first).select("first.*"))
 
 
-def simhash(text: ColumnOrName, shingle_words: int = 3) -> Column:
-    """The bits that are set in more than half of the XXH64 hashes of a whole text's shingles, repeats included.
+def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each row's ``id`` and ``fingerprint``: the bits set in more than half of the XXH64 hashes of its shingles.
 
-    Words lie between ASCII white space and have A to Z lower-cased. A text shorter than a shingle is one shingle.
+    Words lie between ASCII white space and have A to Z lower-cased. Repeated shingles each count, and a text shorter
+    than a shingle is one shingle.
     """
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
-
-    @F.arrow_udf("long")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array((_fingerprint(each.as_py(), shingle_words) for each in texts), pa.int64())
-
-    return fingerprints(or_empty(text).cast("binary"))
+    return measure_texts(docs, lambda utf8: _fingerprint(utf8, shingle_words), "fingerprint", id_col, text_col)
 
 
 def close_fingerprints(distinct: DataFrame, radius: int, region_rows: int, tile_rows: int) -> DataFrame:
