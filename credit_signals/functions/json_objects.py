@@ -1,18 +1,25 @@
 """A strict view of the top-level members of a JSON object.
 
 ``from_json`` ignores whatever follows the first value and, when asked for text, does not tell ``"12"``
-from ``12``. Two small changes to its input bring that back. Every string gets a marker as its first
-character, which shows afterwards what was quoted. The message is wrapped in an array that ends with an
-unmarked object, which comes out second only if the message was exactly one value.
+from ``12`` and rewrites ``1.50`` as ``1.5``. Small changes to its input bring that back. Every string gets a
+marker as its first character, and every number is quoted with another, so that it is kept as written. The
+message is wrapped in an array that ends with an unmarked object, which comes out second only if the message
+was exactly one value.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _MARKER = "s"
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
+_NUMBER_MARKER = "n"
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"NaN|-?Infinity|-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# Matches follow each other without a gap, and pass over strings whole. A number in the place of a name stays bare.
+_UP_TO_NUMBER = rf'\G((?:[^"\d\-NI]++|"{_STRING_REST})*+)({_NUMBER})(?!\s*+:)'
+_MARKED_TOKEN = rf'"{_NUMBER_MARKER}([^"]*+)"|("){_MARKER}({_STRING_REST})'
 _END = "end"
 
 
@@ -24,6 +31,7 @@ def is_blank(text: Column) -> Column:
 def parse_strictly(text: Column) -> Column:
     """Parse the text into the form that ``object_members`` reads. Give the result a column of its own."""
     marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_MARKER}$1')
+    marked = F.regexp_replace(marked, _UP_TO_NUMBER, f'$1"{_NUMBER_MARKER}$2"')
     wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{_END}":0}}]'))
     return F.from_json(wrapped, "array<map<string,string>>", JSON_OPTIONS)
 
@@ -51,8 +59,17 @@ def member_name(marked: Column) -> Column:
 
 
 def member_number(marked: Column) -> Column:
-    """Text that casts to a number only if the value was one. Bare NaN and Infinity come back in quotes."""
-    return F.btrim(marked, F.lit('"'))
+    """A number as it was written, bare NaN and Infinity included; null for any other value."""
+    return F.when(marked.startswith(_NUMBER_MARKER), F.substr(marked, F.lit(len(_NUMBER_MARKER) + 1)))
+
+
+def member_text(marked: Column) -> Column:
+    """A string's content, or any other value as compact JSON with its numbers as they were written."""
+    return (
+        F.when(marked.startswith(_MARKER), member_name(marked))
+        .when(marked.startswith(_NUMBER_MARKER), member_number(marked))
+        .otherwise(_with_plain_surrogates(F.regexp_replace(marked, _MARKED_TOKEN, "$1$2$3")))
+    )
 
 
 def member_type(marked: Column) -> Column:
@@ -65,3 +82,13 @@ def member_type(marked: Column) -> Column:
         .when(marked.isin("true", "false"), "boolean")
         .otherwise("number")
     )
+
+
+def _with_plain_surrogates(json_text: Column) -> Column:
+    """Undo the needless escapes that Spark writes for characters beyond 16 bits.
+
+    All other backslashes and the quotes are escaped once more, and the whole is read as a JSON string.
+    """
+    protected = F.replace(json_text, F.lit("\\\\"), F.lit(r"\u005c\u005c"))
+    protected = F.regexp_replace(protected, r'\\(?!u005c|uD[89A-F])|"', r"\\$0")
+    return F.get_json_object(F.concat(F.lit('["'), protected, F.lit('"]')), "$[0]")

@@ -15,12 +15,16 @@ from credit_signals.functions.json_objects import (
     is_blank,
     last_member,
     member_number,
+    member_text,
     object_members,
     parse_strictly,
 )
 from credit_signals.functions.numeric import is_finite
 from credit_signals.schemas import CORRUPT_RECORD, EVENT_SCHEMA, require_columns
 
+# How ``from_json`` writes a fraction, a zero, an infinity or a nested value that it was asked to read as text.
+_REWRITTEN = r'^(?:[\[{"]|-?0\z|-?\d++\.)'
+
 
 def raw_transactions(messages: DataFrame, at: datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """One bronze row per message: its ``keep`` columns, the decoded event and the time of ingestion."""
@@ -41,6 +45,7 @@ def decode_events(messages: DataFrame, schema: StructType = EVENT_SCHEMA, keep:
     """
     require_columns(messages, ["value", *keep], "the message feed")
     numbers = [field for field in schema if isinstance(field.dataType, NumericType)]
+    texts = [field.name for field in schema if field not in numbers]
     text, quick, members = F.col("_text"), F.col("_quick"), F.col("_members")
     settled = F.col("_settled")
 
@@ -49,28 +54,30 @@ def decode_events(messages: DataFrame, schema: StructType = EVENT_SCHEMA, keep:
     parsed = (
         messages.select(*keep, F.col("value").cast("string").alias("_text"))
         .withColumn("_quick", F.from_json(text, with_corrupt, options))
-        .withColumn("_settled", _is_plain(text, quick, numbers) | is_blank(text))
+        .withColumn("_settled", _is_plain(text, quick, numbers, texts) | is_blank(text))
         .withColumn("_strict", F.when(~settled, parse_strictly(text)))
         .withColumn("_members", object_members(F.col("_strict")))
+        .withColumns({f"_last_{name}": last_member(members, name) for name in schema.names})
     )
 
-    fields = {name: F.when(settled | members.isNotNull(), quick[name]) for name in schema.names}
+    fields = {name: F.when(settled, quick[name]).otherwise(member_text(F.col(f"_last_{name}"))) for name in texts}
     faults = [members.isNull()]
     for field in numbers:
-        written = last_member(members, field.name)
+        written = F.col(f"_last_{field.name}")
         number = member_number(written).try_cast(field.dataType)
         fields[field.name] = F.when(settled, quick[field.name]).otherwise(number)
         faults.append(written.isNotNull() & number.isNull())
     fields[CORRUPT_RECORD] = F.when(~settled & reduce(or_, faults), text)
-    return with_columns_once(parsed, fields).select(*keep, *fields)
+    return with_columns_once(parsed, fields).select(*keep, *with_corrupt.names)
 
 
-def _is_plain(text: Column, quick: Column, numbers: Sequence[StructField]) -> Column:
+def _is_plain(text: Column, quick: Column, numbers: Sequence[StructField], texts: Sequence[str]) -> Column:
     """Whether one pass of ``from_json`` tells the whole truth, as it does for nearly all messages.
 
     It does not if something may follow the object, if a field has the wrong type (a later repeat of
-    the name may mend that), or if a number is NaN or infinite (it may have been quoted).
+    the name may mend that), if a number is NaN or infinite, or if a text may have been another value.
     """
     ends_at_first_brace = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
     finite = [quick[field.name].isNull() | is_finite(quick[field.name]) for field in numbers]
-    return is_true(reduce(and_, finite, ends_at_first_brace & quick[CORRUPT_RECORD].isNull()))
+    as_sent = [quick[name].isNull() | ~quick[name].rlike(_REWRITTEN) for name in texts]
+    return is_true(reduce(and_, finite + as_sent, ends_at_first_brace & quick[CORRUPT_RECORD].isNull()))

@@ -25,6 +25,16 @@ CASES = [
     ('{"merchant_id": 77, "timestamp": {"a": [true]}}', {"merchant_id": "77", "timestamp": '{"a":[true]}'}, SOUND),
     ('{"account_id": "x", "account_id": 2}', {"account_id": 2}, SOUND),
     ('{"account_id": 2, "account_id": null, "_corrupt_record": "x"}', {}, SOUND),
+    *[
+        (f'{{"merchant_id": {bare}}}', {"merchant_id": bare}, SOUND)
+        for bare in ("1.50", "1e2", "-0", "NaN", "-Infinity", "1e999", "12345678901234567890.5", "false")
+    ],
+    (
+        r'{"merchant_id": [1.50, {"n1": "é🙂 \" \\uD83D \n\/"}]}',
+        {"merchant_id": r'[1.50,{"n1":"é🙂 \" \\uD83D \n/"}]'},
+        SOUND,
+    ),
+    *[(text, {}, CORRUPT) for text in ('{"amount": +INF}', '{"x": +Infinity}', '{"x": -INF}', "{1: 2}", '{"x": 01}')],
     (None, {}, SOUND),
     (" \r\n", {}, SOUND),
     ('{"account_id": 2, "account_id": "x"}', {}, CORRUPT),
@@ -46,16 +56,29 @@ def mangled_messages(count):
     """Objects with repeated names and mixed types, half of them with one character dropped or added."""
     dice = random.Random(3)
     values = ["1", "-7", "2.5", "NaN", "null", "true", '"3"', '"s"', '"a\\"}"', '"\\\\"', '[1,"]"]', '{"amount":1}']
+    values += ["1.50", "1E2", "-Infinity", "[0.10, NaN]"]
     texts = []
     for _ in range(count):
-        members = [f'"{dice.choice([*EVENT_FIELDS[:3], "x"])}":{dice.choice(values)}' for _ in range(dice.randrange(5))]
-        text = "{" + ",".join([*members, '"merchant_id":"m"']) + "}"
+        members = [f'"{dice.choice([*EVENT_FIELDS, "x"])}":{dice.choice(values)}' for _ in range(dice.randrange(5))]
+        text = "{" + ",".join(['"merchant_id":"m"', *members]) + "}"
         cut = dice.randrange(len(text) + 1)
         mangled = text[:cut] + dice.choice(["", *'"{}[],:\\ ']) + text[cut + dice.randrange(2) :]
         texts.append(dice.choice([text, mangled]))
     return texts
 
 
+class Number(str):
+    """A JSON number as it was written."""
+
+
+def as_written(value):
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{as_written(name)}:{as_written(each)}" for name, each in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(as_written, value)) + "]"
+    return value if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+
+
 def parse_object(text):
     try:
         parsed = json.loads(text)
@@ -70,7 +93,9 @@ def decode_in_python(text):
         return (None,) * 6 + (text,)
     allowed = {"transaction_id": (int,), "account_id": (int,), "amount": (int, float)}
     wrong = [name for name in allowed if fields.get(name) is not None and type(fields[name]) not in allowed[name]]
-    txn, account, amount, *texts = (None if name in wrong else fields.get(name) for name in EVENT_FIELDS)
+    txn, account, amount = (None if name in wrong else fields.get(name) for name in allowed)
+    written = map(json.loads(text, parse_float=Number, parse_int=Number, parse_constant=Number).get, EVENT_FIELDS[3:])
+    texts = [value if isinstance(value, str | None) else as_written(value) for value in written]
     return txn, account, None if amount is None else float(amount), *texts, text if wrong else None
 
 
