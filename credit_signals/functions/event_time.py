@@ -11,7 +11,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # A date, optionally with a time, a fraction and an offset. Spark's cast alone accepts far more, such as
 # a bare year; it is left to decide whether the date and the time exist.
-_ISO_8601 = r"^ *(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)? *\z"
+_ISO_8601 = r"^ *(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)? *\z"
 
 
 def parse_event_time(text: ColumnOrName) -> Column:
@@ -23,7 +23,7 @@ def parse_event_time(text: ColumnOrName) -> Column:
         .when(F.substring(trimmed, -len("-hh:mm"), 1) == "-", text)
         .otherwise(F.concat(trimmed, F.lit("Z")))
     )
-    return F.when(text.rlike(_ISO_8601), zoned.try_cast("timestamp"))
+    return F.when(text.rlike(_ISO_8601), F.coalesce(zoned.try_cast("timestamp"), _less_its_offset(trimmed)))
 
 
 def event_date(instant: ColumnOrName) -> Column:
@@ -61,5 +61,14 @@ def seconds_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return F.unix_seconds(F.timestamp_micros(micros_between(earlier, later)))
 
 
+def _less_its_offset(text: Column) -> Column:
+    """The instant of text that ends in an offset. Spark's cast refuses those beyond 18 hours."""
+    local = F.left(text, F.length(text) - len("-hh:mm"))
+    sign, hours, minutes = (F.substring(text, start, size) for start, size in ((-6, 1), (-5, 2), (-2, 2)))
+    ahead = F.concat(sign, hours).try_cast("long") * 60 + F.concat(sign, minutes).try_cast("long")
+    as_utc = F.concat(local, F.lit("Z")).try_cast("timestamp")
+    return F.when(sign.isin("+", "-"), F.timestamp_micros(F.unix_micros(as_utc) - ahead * 60 * MICROS_PER_SECOND))
+
+
 def _hours_since_epoch(instant: ColumnOrName) -> Column:
     return F.floor(F.unix_seconds(instant) / 3_600)

@@ -52,6 +52,8 @@ def test_valid_timestamps(spark):
         ("2024-03-10 02:30:00", datetime(2024, 3, 10, 2, 30)),
         (" 2024-03-10T02:30:00Z  ", datetime(2024, 3, 10, 2, 30)),
         ("2024-03-10T02:30:00+05:30", datetime(2024, 3, 9, 21)),
+        ("2024-03-10T02:30:00.5+18:01", datetime(2024, 3, 9, 8, 29, 0, 500000)),
+        (" 2024-03-10 02:30:00-23:59 ", datetime(2024, 3, 11, 2, 29)),
         ("2024-02-29T23:00:00.9999999-01:00 ", datetime(2024, 3, 1, 0, 0, 0, 999999)),
     ]
     assert_maps(spark, parse_event_time("text"), "text string", cases)
@@ -62,6 +64,7 @@ def test_invalid_timestamps_are_null(spark):
     texts = [None, "", "2024", "2024-03", "2023-02-29", "0000-01-01", "2024-03-10Z", "2024-03-10T", "10/03/2024"]
     texts += ["2024-03-10t02:30:00", "2024-03-10T02:30:60", "2024-03-10T02:30:00.", "2024-03-10T02:30:00 UTC"]
     texts += ["2024-03-10T02:30:00+05", "2024-03-10T02:30:00+05:60", "\t2024-03-10", "2024-03-10\n", "1710037800000"]
+    texts += ["2024-03-10T02:30:00+24:00", "2023-02-29T02:30:00+20:00", "2024-03-10T02:30:61.1234567"]
     assert_maps(spark, parse_event_time("text"), "text string", [(text, None) for text in texts])
 
 
