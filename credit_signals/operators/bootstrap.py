@@ -11,6 +11,8 @@ from credit_signals.distributed.skew import spread
 from credit_signals.functions.draws import SEED
 from credit_signals.operators.discrimination import CLASSES, class_curve, largest_gap, won_pairs
 
+_CELLS_PER_ROOT = 30
+
 
 def bootstrap_metric_intervals(
     scored: DataFrame,
@@ -23,8 +25,9 @@ def bootstrap_metric_intervals(
     """Per group with both classes, the exact ``auc`` and ``ks`` with a percentile interval around each.
 
     Each class is resampled with replacement to its own size. That is done on counts, not rows: adjacent
-    scores are merged into cells that hold at most ``1 / resolution`` of either class, which moves a
-    metric by no more than that and leaves at most ``4 * resolution + 1`` cells for a group of any size.
+    scores are merged into cells that hold at most one part in ``r`` of either class, which moves a metric by
+    no more than that and leaves at most ``4 r + 1`` cells. ``r`` is at least ``resolution``, and grows with the
+    square root of the smaller class, so that the error stays a small part of the interval as that shrinks.
     The cells and the draws depend only on the data and ``seed``, so a rerun gives the same rows.
     """
     cells = (
@@ -39,13 +42,13 @@ def bootstrap_metric_intervals(
         ordered = group_cells.sort_values("cell")
         generator = np.random.default_rng(seed)
         sizes = [int(ordered[name].sum()) for name in CLASSES]
-        bad, good = (
-            generator.multinomial(size, ordered[name].to_numpy() / size, replicates) / size
-            for name, size in zip(CLASSES, sizes, strict=True)
-        )
-        bad_so_far, good_so_far = bad.cumsum(axis=1), good.cumsum(axis=1)
-        areas = (good * (bad_so_far - bad / 2)).sum(axis=1).clip(0, 1)
-        gaps = np.abs(bad_so_far - good_so_far).max(axis=1).clip(0, 1)
+        shares = [ordered[name].to_numpy() / size for name, size in zip(CLASSES, sizes, strict=True)]
+
+        def resample() -> tuple[float, float]:
+            bad, good = (generator.multinomial(size, share) / size for size, share in zip(sizes, shares, strict=True))
+            return (good * (bad.cumsum() - bad / 2)).sum(), np.abs((bad - good).cumsum()).max()
+
+        areas, gaps = np.array([resample() for _ in range(replicates)]).clip(0, 1).T
         return pd.DataFrame(
             [
                 (*key, "auc", ordered["won"].sum() / (sizes[0] * sizes[1]), *np.quantile(areas, tails)),
@@ -62,6 +65,7 @@ def _grid_lines_passed(name: str, resolution: int) -> Column:
 
     Scores that cross no line share this number with their neighbours; one that crosses a line is alone.
     """
-    step = F.col(f"total_{name}") / resolution
+    smaller_class = F.least("total_defaults", "total_non_defaults")
+    step = F.col(f"total_{name}") / F.greatest(F.lit(resolution), F.ceil(_CELLS_PER_ROOT * F.sqrt(smaller_class)))
     through = F.col(f"running_{name}")
     return F.floor((through - F.col(name)) / step) + F.floor(through / step)

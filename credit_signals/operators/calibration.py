@@ -3,8 +3,10 @@
 The input has a ``y_score`` from 0 to 1 and a ``y_true`` of 0 or 1.
 """
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,17 +80,40 @@ def monotone_pd_calibration(scored: DataFrame, group: Sequence[str]) -> DataFram
     )
 
 
+def step_edges(rows: np.ndarray, defaults: np.ndarray) -> np.ndarray:
+    """Where the pooled steps of ordered counts begin, and the last one ends. Rates are compared as exact fractions.
+
+    Each pass drops, all at once, every edge across which the rate does not rise. That usually halves them. Once a
+    pass achieves little, the few edges left are finished one by one.
+    """
+    exact = np.int64 if rows.sum() < 2**31 else object
+    rows_before, defaults_before = (np.concatenate([[0], counts.cumsum()]).astype(exact) for counts in (rows, defaults))
+
+    def rises(start: np.ndarray | int, edge: np.ndarray | int, end: np.ndarray | int) -> np.ndarray | bool:
+        earlier = (defaults_before[edge] - defaults_before[start]) * (rows_before[end] - rows_before[edge])
+        return earlier < (defaults_before[end] - defaults_before[edge]) * (rows_before[edge] - rows_before[start])
+
+    edges, n_before = np.arange(len(rows) + 1), math.inf
+    while len(edges) < 0.9 * n_before:
+        n_before = len(edges)
+        edges = edges[np.concatenate([[True], rises(edges[:-2], edges[1:-1], edges[2:]), [True]])]
+    kept = []
+    for edge in edges:
+        while len(kept) > 1 and not rises(kept[-2], kept[-1], edge):
+            kept.pop()
+        kept.append(edge)
+    return np.array(kept)
+
+
 def _pool_adjacent_violators(steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge neighbouring steps until their default rates, compared as exact fractions, rise strictly."""
     columns = list(_STEP_COLUMNS)
 
     def pool(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
-        pooled = []
-        for low, high, rows, defaults in frame.sort_values("min_score")[columns].itertuples(index=False, name=None):
-            while pooled and pooled[-1][3] * rows >= defaults * pooled[-1][2]:
-                low, _, earlier_rows, earlier_defaults = pooled.pop()
-                rows, defaults = rows + earlier_rows, defaults + earlier_defaults
-            pooled.append((low, high, rows, defaults))
-        return pd.DataFrame([(*key, *step) for step in pooled])
+        low, high, rows, defaults = (values.to_numpy() for _, values in frame.sort_values("min_score")[columns].items())
+        edges = step_edges(rows, defaults)
+        starts = edges[:-1]
+        pooled = (low[starts], high[edges[1:] - 1], np.add.reduceat(rows, starts), np.add.reduceat(defaults, starts))
+        return pd.DataFrame(dict(enumerate([*key, *pooled])))
 
     return steps.groupBy(*keys).applyInPandas(pool, steps.select(*keys, *columns).schema)
