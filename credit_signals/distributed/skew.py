@@ -36,7 +36,7 @@ def isolate_hot_keys(rows: DataFrame, key: str, transform: Callable[[DataFrame,
 def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: dict[str, Column], hot: bool) -> DataFrame:
     """Give each row the aggregates of its group, on one side of ``isolate_hot_keys``.
 
-    Rows of hot keys stay where they are and have the totals sent to them.
+    Rows of hot keys stay where they are and have the totals sent to them, as long as those are few.
     """
     if not hot:
         group = Window.partitionBy(*keys)
@@ -44,7 +44,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: dict[str, Co
     summary = rows.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
     renamed = {key: f"_group_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(F.broadcast(summary.withColumnsRenamed(renamed)), same_group).drop(*renamed.values())
+    return rows.join(broadcast_if_small(summary.withColumnsRenamed(renamed)), same_group).drop(*renamed.values())
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
