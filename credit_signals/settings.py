@@ -22,7 +22,7 @@ class Limit:
 
 SHUFFLE_PARTITIONS = Limit("spark.sql.shuffle.partitions", 200)
 
-# A key with more rows than this is never gathered in one task.
+# A key with more rows than this is not gathered in one task, unless its share of all is under 1 / BROADCAST_ROWS.
 HOT_KEY_ROWS = Limit("spark.credit_signals.hotKeyRows", 50_000)
 
 # Rows per band of a distributed running total.
@@ -31,9 +31,12 @@ BAND_ROWS = Limit("spark.credit_signals.bandRows", 65_536)
 # The most keys, summary rows or models that are sent to every executor at a time.
 BROADCAST_ROWS = Limit("spark.credit_signals.broadcastRows", 10_000)
 
-# The most events of a merge whose transaction ids, 8 bytes each, are sent to every executor.
+# The most ids, or words of a Bloom filter, of 8 bytes each that are sent to every executor.
 BROADCAST_IDS = Limit("spark.credit_signals.broadcastIds", 2_000_000)
 
 # The most files, or Kafka messages, in one batch of a stream, so that a backlog is committed in steps.
 BATCH_FILES = Limit("spark.credit_signals.batchFiles", 2_000)
 BATCH_MESSAGES = Limit("spark.credit_signals.batchMessages", 500_000_000)
+
+# How many superseded versions of a table a running job keeps of those that it wrote itself; -1 keeps them all.
+KEPT_VERSIONS = Limit("spark.credit_signals.keptVersions", -1)

@@ -1,5 +1,6 @@
 """Folder operations through Hadoop, so that a path may be on any file system that Spark can read."""
 
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,14 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._hadoop_path.getName()
+
+    def parent(self) -> "Location":
+        """The folder above."""
+        return Location(self.spark, self._file_system.makeQualified(self._hadoop_path).getParent().toString())
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._file_system.exists(self._hadoop_path)
@@ -30,16 +39,37 @@ class Location:
         """Create an empty marker file, and the folders above it."""
         self._file_system.createNewFile(self._hadoop_path)
 
+    def move_to(self, target: "Location") -> None:
+        """Rename to a path at which nothing is yet, creating the folders above it."""
+        self._file_system.mkdirs(target.parent()._hadoop_path)
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"could not move {self.path} to {target.path}")
 
-class ScratchFolder(Location):
-    """A folder with a new random name, made in ``parent``. It is the only kind that the library removes."""
 
-    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+class OwnFolder(Location):
+    """A folder that did not exist until this object made it. It is the only kind that the library removes."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
         self._file_system.mkdirs(self._hadoop_path)
-        self._file_system.deleteOnExit(self._hadoop_path)
 
     def remove(self) -> None:
-        """Remove the folder now rather than when the application ends."""
+        """Remove the folder and all that was put in it."""
         self._file_system.delete(self._hadoop_path, True)
+
+
+class ScratchFolder(OwnFolder):
+    """A folder with a new random name in ``parent``, which lasts for a ``with`` block or else for the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self._file_system.deleteOnExit(self._hadoop_path)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
         self._file_system.cancelDeleteOnExit(self._hadoop_path)

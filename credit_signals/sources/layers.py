@@ -1,7 +1,8 @@
 """Layers of the lake as plain Parquet folders."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -22,17 +23,35 @@ def stream_layer(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", BATCH_FILES.of(spark)).parquet(path)
 
 
-def append_layer(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+def append_layer(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Add ``rows`` to a folder as new files, leaving earlier files untouched."""
     _writer(rows, partition_by).mode("append").parquet(path)
 
 
+def append_once(rows: DataFrame, path: str, delivery: str) -> None:
+    """``append_layer`` for a named delivery, which lands exactly once however often it is cut short and repeated.
+
+    The rows are written to a hidden subfolder, from which the first complete attempt's files are moved into place.
+    Its emptied folder stays behind as the record that the delivery has landed.
+    """
+    layer = Location(rows.sparkSession, path)
+    attempts = layer / f"_deliveries/{delivery}"
+    complete = [name for name in attempts.names() if (attempts / f"{name}/_COMPLETE").exists()]
+    staged = attempts / (complete[0] if complete else uuid4().hex)
+    if not complete:
+        rows.write.parquet(staged.path)
+        (staged / "_COMPLETE").touch()
+    for name in staged.names("part-*"):
+        (staged / name).move_to(layer / name)
+
+
 def replace_layer(rows: DataFrame, path: str, partition_by: str | None = None, rebalance: bool = True) -> DataFrame:
     """Make ``rows`` the whole content of a folder, and return them as stored.
 
     Turn ``rebalance`` off to save its shuffle when every task has plenty of rows for each partition anyway.
     """
-    _writer(rows, partition_by, rebalance).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    writer = _writer(rows, [partition_by] if partition_by else [], rebalance)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
     return read_layer(rows.sparkSession, path, rows.schema)
 
 
@@ -41,14 +60,14 @@ def replace_dates(rows: DataFrame, path: str, partition_by: str, dates: Iterable
     table = Location(rows.sparkSession, path)
     stored = {f"{partition_by}={day}" for day in dates}.intersection(table.names())
     files_before = {name: (table / name).names() for name in stored}
-    _writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    _writer(rows, [partition_by]).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     for name, files in files_before.items():
         if (table / name).names() == files:
             replace_layer(rows.drop(partition_by).limit(0), f"{path}/{name}")
 
 
-def _writer(rows: DataFrame, partition_by: str | None, rebalance: bool = True) -> DataFrameWriter:
-    if partition_by is None:
+def _writer(rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True) -> DataFrameWriter:
+    if not partition_by:
         return rows.write
     # Rebalancing gathers small partitions into few files and spreads a large one over many tasks.
-    return (rows.hint("rebalance", partition_by) if rebalance else rows).write.partitionBy(partition_by)
+    return (rows.hint("rebalance", *partition_by) if rebalance else rows).write.partitionBy(*partition_by)

@@ -13,3 +13,9 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def table_of_objects(spark: SparkSession, objects: Iterable[object], schema: str) -> DataFrame:
+    """A ``small_table`` of the attributes that ``schema`` names."""
+    names = StructType.fromDDL(schema).names
+    return small_table(spark, [[getattr(each, name) for name in names] for each in objects], schema)

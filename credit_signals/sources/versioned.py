@@ -3,7 +3,8 @@
 Overwriting a folder removes the old files before the new ones exist. Here every write goes to a new
 numbered subfolder instead, which counts once Spark has put its ``_SUCCESS`` marker there. A job that
 stops half way leaves the previous version live, and a job may read the table it is about to replace.
-A table has one writer at a time. Versions that are no longer in use are left for the operator to expire.
+A table has one writer at a time. Versions that are no longer in use are left for the operator to expire,
+except that under ``KEPT_VERSIONS`` a long-running job removes older ones that it wrote itself.
 """
 
 import re
@@ -17,11 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from credit_signals.errors import NotReadyError
-from credit_signals.sources.files import Location
+from credit_signals.settings import KEPT_VERSIONS
+from credit_signals.sources.files import Location, OwnFolder
 from credit_signals.sources.layers import read_layer
+from credit_signals.sources.published import PublishedFolder
 
 _FOLDER_NAME = re.compile(r"v(\d{8})_?(.*)")
 _UPSERT = "upsert-by-"
+_SOME_PARTS = "parts-"
+_PART = "part"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Version(NamedTuple):
@@ -36,14 +42,20 @@ class Version(NamedTuple):
         """The key columns if the version holds only changed rows; none if it holds the whole table."""
         return self.label.removeprefix(_UPSERT).split("-") if self.label.startswith(_UPSERT) else []
 
+    @property
+    def is_whole(self) -> bool:
+        """Whether the version holds the whole table."""
+        return not self.label.startswith((_UPSERT, _SOME_PARTS))
+
 
 class VersionedTable:
-    """A table that changes in single steps: replaced as a whole, or upserted by key."""
+    """A table that changes in single steps: replaced as a whole, and in between either by key or by part."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
         self._schema: StructType | None = None
+        self._written: list[OwnFolder] = []
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -51,11 +63,13 @@ class VersionedTable:
 
     def label(self) -> str:
         """The label that the live rows were published with."""
-        return self._require_versions()[0].label
+        return self._require_versions()[0].label.removeprefix(_SOME_PARTS)
 
     def read(self) -> DataFrame:
         """The live rows. Later writes do not change what the returned DataFrame holds."""
         versions = self._require_versions()
+        if folders := self._newest_parts(versions):
+            return self.spark.read.parquet(*folders)
         newest = read_layer(self.spark, versions[0].path, self._schema)
         if len(versions) == 1:
             return newest
@@ -67,12 +81,26 @@ class VersionedTable:
         merged = reduce(DataFrame.union, parts).withColumn("_is_latest", F.col("_version") == latest)
         return merged.where("_is_latest").select(*newest.columns)
 
-    def publish(self, rows: DataFrame, label: str = "") -> None:
-        """Make ``rows`` the live table. ``label``, such as a process date, is committed with them."""
+    def publish(self, rows: DataFrame, label: str = "", part_by: str | None = None) -> None:
+        """Make ``rows`` the live table. ``label``, such as a process date, is committed with them.
+
+        With ``part_by``, the rows of each value of that column, null included, are a part of their own.
+        """
         number = max((version.number for version in self._versions()), default=0) + 1
-        folder = f"{self.path}/v{number:08d}" + (f"_{label}" if label else "")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        folder = OwnFolder(self.spark, f"{self.path}/v{number:08d}" + (f"_{label}" if label else ""))
+        self._written.append(folder)
+        writer = rows.write
+        if part_by is not None:
+            # Without rows there would be no part, and so no file to hold the schema.
+            rows.limit(0).write.mode("append").option(_MARK_SUCCESS, "false").parquet(folder.path)
+            writer = rows.withColumn(_PART, F.col(part_by)).hint("rebalance", _PART).write.partitionBy(_PART)
+        writer.mode("append").option(_MARK_SUCCESS, "true").parquet(folder.path)
         self._schema = rows.schema
+        self._expire_own_versions()
+
+    def replace_parts(self, rows: DataFrame, label: str, part_by: str) -> None:
+        """Replace or add the parts that ``rows`` has data for. The others are neither read nor written."""
+        self.publish(rows, _SOME_PARTS + label, part_by)
 
     def upsert(self, changed: DataFrame, key: Sequence[str], compact_after: int = 24) -> None:
         """Insert or replace the rows of ``changed``, one per ``key``. Doing so twice changes nothing.
@@ -85,15 +113,29 @@ class VersionedTable:
             self.publish(self.read())
 
     def versions_in_use(self) -> list[Version]:
-        """The newest complete version of the whole table and the upserts since, newest first."""
+        """The newest complete version of the whole table and the changes since, newest first."""
         in_use = []
         for version in reversed(self._versions()):
             if Location(self.spark, f"{version.path}/_SUCCESS").exists():
                 in_use.append(version)
-                if not version.upsert_key:
+                if version.is_whole:
                     break
         return in_use
 
+    def _newest_parts(self, versions: list[Version]) -> list[str]:
+        newest = {}
+        for version in versions:
+            for name in Location(self.spark, version.path).names(f"{_PART}=*"):
+                newest.setdefault(name, f"{version.path}/{name}")
+        return list(newest.values())
+
+    def _expire_own_versions(self) -> None:
+        if (kept := KEPT_VERSIONS.of(self.spark)) >= 0:
+            in_use = {version.path for version in self.versions_in_use()}
+            for folder in [folder for folder in reversed(self._written) if folder.path not in in_use][kept:]:
+                folder.remove()
+                self._written.remove(folder)
+
     def _require_versions(self) -> list[Version]:
         if not (versions := self.versions_in_use()):
             raise NotReadyError(f"nothing has been published to {self.path}")
@@ -108,7 +150,7 @@ def read_live(spark: SparkSession, path: str) -> DataFrame:
     """Read any table that the library writes: the live rows of a versioned one, or a plain Parquet folder."""
     table = VersionedTable(spark, path)
     try:
-        return table.read() if table.exists() else read_layer(spark, path)
+        return table.read() if table.exists() else PublishedFolder(spark, path).read()
     except AnalysisException as error:
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise NotReadyError(f"there is no table at {path}") from error

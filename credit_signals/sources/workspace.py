@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,8 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not context.master.startswith("local"):
         raise CreditSignalsError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="credit-signals-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
@@ -40,11 +40,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the actions inside the block only, so that a long-running stream leaves nothing behind."""
-    folder = _scratch_folder(rows.sparkSession, "step")
-    try:
+    with _scratch_folder(rows.sparkSession, "step") as folder:
         yield _store(rows, folder)
-    finally:
-        folder.remove()
 
 
 @contextmanager
@@ -56,6 +53,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@cache
+def _local_folder() -> str:
+    return "file:" + tempfile.mkdtemp(prefix="credit-signals-")
+
+
 def _scratch_folder(spark: SparkSession, name: str) -> ScratchFolder:
     return ScratchFolder(spark, shared_folder(spark), f"credit-signals-{name}")
 

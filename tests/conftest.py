@@ -20,6 +20,12 @@ from tests.support.datasets import write_awkward_tables, write_tables
 TIGHT_LIMITS = {HOT_KEY_ROWS.key: "9", BAND_ROWS.key: "16", BROADCAST_ROWS.key: "4", BROADCAST_IDS.key: "10"}
 
 
+def _given_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     """A session in a zone with a half-hour offset and daylight saving, which no result may depend on."""
@@ -52,13 +58,13 @@ def table(spark: SparkSession) -> Callable:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The bank's tables at a small scale."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
     """The bank's tables at a scale with enough defaults to judge a model's accuracy."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _given_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

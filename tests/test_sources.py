@@ -1,4 +1,4 @@
-"""Versioned tables, work folders and the Kafka source."""
+"""Versioned tables, published folders, work folders and the Kafka source."""
 
 from datetime import datetime
 from pathlib import Path
@@ -9,6 +9,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from credit_signals.errors import CreditSignalsError, NotReadyError
+from credit_signals.settings import KEPT_VERSIONS
+from credit_signals.sources.files import Location
+from credit_signals.sources.published import PublishedFolder, publish_partitions
 from credit_signals.sources.topic import read_topic, stream_topic
 from credit_signals.sources.versioned import VersionedTable, read_live
 from credit_signals.sources.workspace import materialize, materialized, shared_folder
@@ -38,6 +41,39 @@ def test_upserts_keep_each_keys_newest_row_across_compaction(spark, table, tmp_p
     assert len({Path(file).parent for file in keyed.read().inputFiles()}) == 2
 
 
+def test_retention_removes_only_superseded_versions_that_this_job_wrote(spark, tmp_path, configure):
+    configure({KEPT_VERSIONS.key: "1"})
+    VersionedTable(spark, str(tmp_path)).publish(spark.range(1))
+    table = VersionedTable(spark, str(tmp_path))
+    for size in (2, 3, 4):
+        table.publish(spark.range(size))
+    assert sorted(folder.name for folder in tmp_path.iterdir()) == ["v00000001", "v00000003", "v00000004"]
+
+
+def test_an_interrupted_publish_leaves_the_old_rows_in_a_plain_folder(spark, tmp_path):
+    path, move = str(tmp_path / "features"), Location.move_to
+    folder = PublishedFolder(spark, path)
+    folder.publish(spark.range(3), "monday")
+
+    def stop_between_the_renames(source, target):
+        if target.path == path:
+            raise ConnectionError("cluster lost")
+        move(source, target)
+
+    with mock.patch.object(Location, "move_to", stop_between_the_renames), pytest.raises(ConnectionError):
+        folder.publish(spark.range(5), "tuesday")
+    assert read_live(spark, path).count() == 3
+    with pytest.raises(PySparkException):
+        folder.publish(spark.range(100).where(F.assert_true(F.col("id") < 99).isNull()), "wednesday")
+    assert (folder.label(), spark.read.parquet(path).count()) == ("monday", 3)
+
+
+def test_only_the_published_partitions_are_replaced(spark, table, tmp_path):
+    for rows in ([("old", 1, "a/b"), ("old", 1, "c"), ("old", 2, "c")], [("new", 1, "a/b")]):
+        publish_partitions(table("value string, day int, model string", rows), str(tmp_path), ["day", "model"])
+    assert_same_rows(spark.read.parquet(str(tmp_path)), [("new", 1, "a/b"), ("old", 1, "c"), ("old", 2, "c")])
+
+
 def test_work_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in materialize(spark.range(3)).inputFiles())
 
