@@ -1,12 +1,15 @@
 """Insert-only merges into partitioned tables that hold each event once."""
 
+from collections import Counter
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from credit_signals.distributed.bloom import bloom_capacity, likely_matches
+from credit_signals.functions.event_time import hour_start
 from credit_signals.schemas import EVENT_IDENTITY
-from credit_signals.settings import BROADCAST_IDS
 from credit_signals.sources.files import Location
 from credit_signals.sources.layers import append_layer
 from credit_signals.sources.workspace import materialized
@@ -15,29 +18,62 @@ from credit_signals.sources.workspace import materialized
 def insert_new_events(events: DataFrame, path: str, partition_by: str) -> dict[str, int]:
     """Append the events that the table lacks, once each and with their earliest ``ingested_at``.
 
-    Every other column, ``partition_by`` included, must follow from the event's six fields. Only the
-    partitions that ``events`` falls in are read, and no stored file is changed. The table is its own
+    Every other column, ``event_timestamp`` and ``partition_by`` included, must follow from the event's six fields.
+    Only the partitions that ``events`` falls in are read, and no stored file is changed. The table is its own
     record of what has been merged, so a merge that is repeated or was cut short ends in the same table.
 
     Returns how many rows, repeats included, were offered to each partition, by its value as text.
     """
+    with materialized(count_copies(events)) as distinct:
+        return insert_distinct_events(distinct, path, partition_by)
+
+
+def count_copies(events: DataFrame) -> DataFrame:
+    """Each event once, with its earliest ``ingested_at`` and the number of its ``copies``."""
     fixed = [name for name in events.columns if name != "ingested_at"]
     counted = events.groupBy(*fixed).agg(F.min("ingested_at").alias("ingested_at"), F.count("*").alias("copies"))
-    with materialized(counted) as distinct:
-        offered = dict(distinct.groupBy(F.col(partition_by).cast("string")).sum("copies").collect())
-        held = set(Location(events.sparkSession, path).names())
-        touched = [f"{path}/{name}" for value in offered if (name := f"{partition_by}={value}") in held]
-        new = distinct.select(*events.columns)
-        append_layer(_not_in(new, touched, sum(offered.values())) if touched else new, path, partition_by)
-    return offered
+    return counted.select(*events.columns, "copies")
+
+
+def insert_distinct_events(distinct: DataFrame, path: str, partition_by: str) -> dict[str, int]:
+    """``insert_new_events`` for a stored result of ``count_copies``."""
+    by_hour = distinct.groupBy(F.col(partition_by).cast("string").alias("partition"), _hour().alias("hour"))
+    hours = by_hour.agg(F.count("*").alias("events"), F.sum("copies").alias("copies")).collect()
+    held = set(Location(distinct.sparkSession, path).names())
+    touched = [hour for hour in hours if f"{partition_by}={hour.partition}" in held]
+    new = distinct.drop("copies")
+    if touched:
+        same_event = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in EVENT_IDENTITY]
+        candidates = _possible_matches(new, touched, f"{path}/{partition_by}=")
+        new = new.alias("new").join(candidates.alias("stored"), same_event, "left_anti")
+    append_layer(new, path, partition_by)
+    offered = Counter()
+    for hour in hours:
+        offered[hour.partition] += hour.copies
+    return dict(offered)
+
 
+def _hour() -> Column:
+    return F.unix_seconds(hour_start("event_timestamp"))
 
-def _not_in(events: DataFrame, folders: Sequence[str], at_most: int) -> DataFrame:
-    """Those of ``events``, of which there are ``at_most`` so many, that none of ``folders`` holds."""
+
+def _possible_matches(events: DataFrame, hours: Sequence[Row], folder_prefix: str) -> DataFrame:
+    """Stored rows that include every match of ``events``, and whose number follows ``events`` and not the table.
+
+    Late events are few but touch many hours, whose rows are thinned by a Bloom filter of their ids. The busiest
+    hours, which do not fit in the filter, are taken whole.
+    """
     spark = events.sparkSession
-    stored = spark.read.schema(events.select(*EVENT_IDENTITY).schema).parquet(*folders)
-    if at_most <= BROADCAST_IDS.of(spark):
-        # A few late events touch many large partitions. This way only their likely matches are shuffled.
-        stored = stored.join(F.broadcast(events.select("transaction_id")), "transaction_id", "left_semi")
-    same_event = [F.col(f"new.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in EVENT_IDENTITY]
-    return events.alias("new").join(stored.alias("stored"), same_event, "left_anti")
+    by_size = sorted(hours, key=lambda hour: hour.events)
+    capacity = bloom_capacity(spark)
+    n_quiet = sum(total <= capacity for total in accumulate(hour.events for hour in by_size))
+    quiet, busy = by_size[:n_quiet], by_size[n_quiet:]
+
+    def stored_in(some: Sequence[Row]) -> DataFrame:
+        folders = sorted({folder_prefix + hour.partition for hour in some})
+        return spark.read.schema(events.select(*EVENT_IDENTITY, "event_timestamp").schema).parquet(*folders)
+
+    is_busy = _hour().isin([hour.hour for hour in busy])
+    n_late = sum(hour.events for hour in quiet)
+    thinned = likely_matches(stored_in(quiet).where(~is_busy), events.where(~is_busy), "transaction_id", n_late)
+    return thinned.union(stored_in(busy).where(is_busy)) if busy else thinned
