@@ -5,7 +5,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from credit_signals.distributed.skew import repeat_rows
 from credit_signals.functions.columns import with_columns_once
 from credit_signals.functions.event_time import event_date, event_hour, parse_event_time, weekend_flag
 from credit_signals.functions.money import cast_amount, to_money
@@ -105,17 +104,3 @@ def clean_transactions_of(bronze: DataFrame, dates: DateRange) -> DataFrame:
     """The rows of ``clean_transactions`` with an event date in ``dates``."""
     require_columns(bronze, BRONZE_COLUMNS, "bronze")
     return clean_transactions(near_dates(bronze, dates)).where(dates.contains("event_date"))
-
-
-def rejected_rows(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """The rows of ``bronze`` that the clean ``silver`` built from it leaves out, each with its ``reason``.
-
-    This is ``exceptAll`` spelled out, because Spark's own would write all the copies of a row in one task.
-    """
-    landed = bronze.select(*BRONZE_COLUMNS, F.lit(1).alias("copies"))
-    kept = silver.withColumn("amount", F.col(LANDED_AMOUNT)).select(*BRONZE_COLUMNS, F.lit(-1).alias("copies"))
-    surplus = landed.union(kept).groupBy(*BRONZE_COLUMNS).agg(F.sum("copies").alias("copies")).where("copies > 0")
-    judged = enforce_types(surplus).withColumns(
-        {"reason": F.coalesce(event_fault(), F.lit("replay")), "amount": F.col(LANDED_AMOUNT)}
-    )
-    return repeat_rows(judged.select(*BRONZE_COLUMNS, "reason", "copies"), "copies")

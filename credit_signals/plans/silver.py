@@ -1,19 +1,21 @@
 """Building silver from bronze, in full or by merging in what has newly landed."""
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credit_signals.functions.money import money_sum
-from credit_signals.operators.cleaning import as_silver, clean_transactions, rejected_rows, valid_events
+from credit_signals.operators.cleaning import as_silver, clean_transactions, valid_events
+from credit_signals.operators.silver_layout import accepted_rows, judged_loads, rejected_rows, silver_by_date
 from credit_signals.schemas import BRONZE_COLUMNS, SILVER_SCHEMA, require_columns
 from credit_signals.sources.event_tables import insert_new_events
 from credit_signals.sources.layers import read_layer, replace_layer
 from credit_signals.sources.small_tables import small_table
+from credit_signals.sources.workspace import materialized
 
 
 def build_silver(bronze: DataFrame, target: str) -> DataFrame:
     """Replace silver with the clean events of ``bronze``, partitioned by event date, and return it."""
-    return replace_layer(clean_transactions(bronze), target, "event_date")
+    return replace_layer(silver_by_date(bronze), target, "event_date", rebalance=False)
 
 
 def build_unfiltered_silver(bronze: DataFrame, target: str) -> DataFrame:
@@ -23,7 +25,9 @@ def build_unfiltered_silver(bronze: DataFrame, target: str) -> DataFrame:
 
 def build_silver_with_quarantine(bronze: DataFrame, target: str, quarantine: str) -> DataFrame:
     """``build_silver``, also replacing ``quarantine`` with every row left out. Returns those rows."""
-    return replace_layer(rejected_rows(bronze, build_silver(bronze, target)), quarantine)
+    with materialized(judged_loads(bronze)) as loads:
+        replace_layer(accepted_rows(loads), target, "event_date", rebalance=False)
+        return replace_layer(rejected_rows(loads), quarantine)
 
 
 def merge_into_silver(increment: DataFrame, target: str) -> dict[str, int]:
@@ -35,23 +39,21 @@ def merge_into_silver(increment: DataFrame, target: str) -> dict[str, int]:
 def merge_and_report(increment: DataFrame, target: str) -> DataFrame:
     """``merge_into_silver``, with each event date's rows before, rows inserted and skipped, and spend after."""
     spark = increment.sparkSession
-
-    def by_date() -> GroupedData:
-        return read_layer(spark, target, SILVER_SCHEMA).groupBy(F.col("event_date").cast("string").alias("day"))
-
-    held = dict(by_date().count().collect())
-    offered = merge_into_silver(increment, target)
-    before = small_table(
-        spark,
-        [(day, held.get(day, 0), offered.get(day, 0)) for day in held | offered],
-        "day string, rows_before long, rows_offered long",
+    held = set(read_layer(spark, target, SILVER_SCHEMA).inputFiles())
+    offered = small_table(spark, merge_into_silver(increment, target).items(), "day string, rows_offered long")
+    silver = read_layer(spark, target, SILVER_SCHEMA)
+    # A merge only adds files, so their names tell its rows from the rest in a single scan.
+    added = sorted({file.rpartition("/")[2] for file in set(silver.inputFiles()) - held})
+    by_date = silver.withColumn("is_new", F.col("_metadata.file_name").isin(added)).groupBy("event_date")
+    after = by_date.agg(
+        F.count_if(~F.col("is_new")).alias("rows_before"),
+        F.count_if("is_new").alias("rows_inserted"),
+        money_sum("amount").alias("spend_after"),
     )
-    after = by_date().agg(F.count("*").alias("rows_after"), money_sum("amount").alias("spend_after"))
-    inserted = F.col("rows_after") - F.col("rows_before")
-    return after.join(before, "day").select(
-        F.col("day").cast("date").alias("event_date"),
+    return after.join(offered, F.col("event_date").cast("string") == F.col("day"), "left").select(
+        "event_date",
         "rows_before",
-        inserted.alias("rows_inserted"),
-        (F.col("rows_offered") - inserted).alias("rows_skipped"),
+        "rows_inserted",
+        (F.zeroifnull("rows_offered") - F.col("rows_inserted")).alias("rows_skipped"),
         "spend_after",
     )

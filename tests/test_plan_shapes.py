@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from credit_signals.operators.checks import feature_checks, run_checks
 from credit_signals.operators.cleaning import clean_transactions_of, valid_events
@@ -12,9 +13,11 @@ from credit_signals.operators.features import account_features
 from credit_signals.operators.feed_audit import topic_landing_audit
 from credit_signals.operators.profiles import account_risk_profile, high_value_flag, rolling_profiles
 from credit_signals.operators.scoring import score_pd
+from credit_signals.operators.silver_layout import judged_loads, silver_by_date
 from credit_signals.periods import DateRange
 from credit_signals.plans.silver import build_silver
 from credit_signals.queries.tables import Tables
+from tests.support.builders import bronze, event
 from tests.support.plans import physical_plan
 
 AS_OF = date(2024, 3, 31)
@@ -40,7 +43,7 @@ def shuffles(plan):
     return len(re.findall(r"\bExchange ", plan))
 
 
-def test_gold_prunes_dates_and_columns_and_shuffles_once(silver):
+def test_gold_prunes_dates_and_columns_and_shuffles_once_after_counting_hot_accounts(silver):
     plan = physical_plan(account_risk_profile(silver, AS_OF))
     assert re.search(r"PartitionFilters: \[[^]]*>= 2024-03-01[^]]*<= 2024-03-31", plan)
     assert "ReadSchema: struct<account_id:bigint,amount:decimal(18,2),merchant_id:string>" in plan
@@ -65,6 +68,19 @@ def test_cleaning_parses_each_timestamp_once_after_a_pushed_filter(tables):
     assert shuffles(plan) == 1
 
 
+def test_silver_takes_one_shuffle_that_spreads_a_hot_date(spark, tight_limits):
+    landed = bronze(spark, *[event(n, n, 5.0, "2024-03-01" if n % 20 else "2024-03-02") for n in range(400)])
+    assert [shuffles(physical_plan(build(landed))) for build in (silver_by_date, judged_loads)] == [1, 1]
+    placed = silver_by_date(landed).select("event_date", F.spark_partition_id()).distinct()
+    tasks = dict(placed.groupBy("event_date").count().collect())
+    assert tasks[date(2024, 3, 1)] >= 3 and tasks[date(2024, 3, 2)] == 1
+
+
+def test_copies_of_a_hot_event_are_merged_before_they_are_gathered(spark, tight_limits):
+    silver = silver_by_date(bronze(spark, *[event(1, 1, 5.0, "2024-03-01")] * 40))
+    assert (shuffles(physical_plan(silver)), silver.count()) == (2, 1)
+
+
 def test_filters_do_not_decode_a_message_again(tables):
     decoded = raw_transactions(tables.messages())
     assert physical_plan(valid_events(decoded)).count("from_json") == physical_plan(decoded).count("from_json") == 2
