@@ -1,8 +1,31 @@
 """The ways a job refuses to go on. The command line turns each into a message and a failing exit code."""
 
+from typing import NamedTuple
+
+
+class Finding(NamedTuple):
+    """A failed check: what it observed, which for a check of rows is the share at fault, and how many those are."""
+
+    check: str
+    column: str | None
+    observed: float | None
+    violations: int | None
+
+    @property
+    def title(self) -> str:
+        """The check's name, with its column if it has one."""
+        return f"{self.check}({self.column})" if self.column else self.check
+
+    def __str__(self) -> str:
+        count = "" if self.violations is None else f"count {self.violations}, "
+        observed = "nothing" if self.observed is None else f"{self.observed:.6g}"
+        return f"{self.title}: {count}observed {observed}"
+
 
 class CreditSignalsError(Exception):
-    """Base class of the failures that data or settings can cause."""
+    """Base class of the failures that data or settings can cause. A chain that one stops records its ``status``."""
+
+    status = "failed"
 
 
 class MissingColumnsError(CreditSignalsError, ValueError):
@@ -16,21 +39,35 @@ class InvalidDateError(CreditSignalsError, ValueError):
 class QualityGateError(CreditSignalsError):
     """A table failed checks that it must pass before it is written.
 
-    ``failures`` holds the ``(check_name, column_name)`` pairs in the order the checks were declared.
+    ``findings`` are in the order the checks were declared; ``failures`` holds their ``(check, column)`` pairs.
     """
 
-    def __init__(self, failures: list[tuple[str, str]]) -> None:
-        self.failures = failures
-        super().__init__("failed checks: " + ", ".join(f"{check}({column})" for check, column in failures))
+    status = "gate_failed"
+
+    def __init__(self, findings: list[Finding]) -> None:
+        self.findings = findings
+        self.failures = [finding[:2] for finding in findings]
+        summary = "failed checks: " + ", ".join(finding.title for finding in findings)
+        super().__init__("\n  ".join([summary, *map(str, findings)]))
+
+
+class ImplausibleModelError(QualityGateError):
+    """A model has a weight of the wrong sign, or separates defaults too poorly or suspiciously well."""
+
+    status = "implausible"
 
 
 class NotReadyError(CreditSignalsError):
     """A table, or its rows for a requested date, has not been published yet."""
 
+    status = "not_ready"
+
 
 class OneClassError(CreditSignalsError):
     """A model needs both defaults and non-defaults to be fitted and judged."""
 
+    status = "one_class"
+
 
 class ConvergenceError(CreditSignalsError):
     """A fit did not reach its optimum."""

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from credit_signals.errors import QualityGateError
+from credit_signals.errors import Finding, QualityGateError
 from credit_signals.functions.numeric import is_finite
 from credit_signals.schemas import INACTIVE_FLAG
 
@@ -21,10 +21,10 @@ COLUMN_ABSENT = -1
 
 @dataclass(frozen=True)
 class Check:
-    """One named check of one column. The three expressions are aggregates."""
+    """One named check of a column, or of the whole table. The three expressions are aggregates."""
 
     name: str
-    column: str
+    column: str | None
     observed: Column
     violations: Column
     passed: Column
@@ -43,9 +43,29 @@ def failed_checks(table: DataFrame, checks: Sequence[Check], by: Sequence[str] =
 
 
 def enforce(table: DataFrame, checks: Sequence[Check]) -> None:
-    """Raise ``QualityGateError``, naming every failed check, unless all of ``checks`` pass."""
-    if failures := failed_checks(table, checks).first().failures:
-        raise QualityGateError([tuple(failure) for failure in failures])
+    """Raise ``QualityGateError``, giving every failed check and its size, unless all of ``checks`` pass."""
+    if failed := findings(_outcomes(table, checks, ()).first().outcomes):
+        raise QualityGateError(failed)
+
+
+def check_outcomes(checks: Sequence[Check]) -> Column:
+    """Aggregate: an array with the report row of each check."""
+    outcomes = [
+        F.struct(
+            F.lit(check.name).alias("check_name"),
+            F.lit(check.column).cast("string").alias("column_name"),
+            check.observed.cast("double").alias("observed"),
+            check.violations.cast("long").alias("violations"),
+            check.passed.alias("passed"),
+        )
+        for check in checks
+    ]
+    return F.array(*outcomes)
+
+
+def findings(outcomes: Sequence[Row]) -> list[Finding]:
+    """The failures among collected ``check_outcomes``."""
+    return [Finding(*figures) for *figures, passed in outcomes if not passed]
 
 
 def feature_checks(max_null_rate: float = MAX_NULL_RATE) -> list[Check]:
@@ -80,17 +100,17 @@ def check_not_empty() -> Check:
 
 def check_null_rate(column: str, max_rate: float = MAX_NULL_RATE) -> Check:
     """Fails if more than ``max_rate`` of the rows are null; exactly that rate passes."""
-    return _row_check("null_rate", column, F.col(column).isNull(), max_rate)
+    return row_check("null_rate", column, F.col(column).isNull(), max_rate)
 
 
 def check_non_negative(column: str) -> Check:
     """Fails on any value below 0. Nulls are left to ``check_null_rate``."""
-    return _row_check("non_negative", column, F.col(column) < 0)
+    return row_check("non_negative", column, F.col(column) < 0)
 
 
 def check_allowed_values(column: str, values: Sequence = (0, 1)) -> Check:
     """Fails on any value that is not listed. Nulls are left to ``check_null_rate``."""
-    return _row_check("allowed_values", column, ~F.col(column).isin(*values))
+    return row_check("allowed_values", column, ~F.col(column).isin(*values))
 
 
 def check_pd_present(scored: DataFrame, pd_col: str) -> Check:
@@ -101,22 +121,22 @@ def check_pd_present(scored: DataFrame, pd_col: str) -> Check:
 
 def check_pd_missing(pd_col: str) -> Check:
     """Fails on null and NaN."""
-    return _row_check("missing", pd_col, F.col(pd_col).isNull() | F.isnan(pd_col))
+    return row_check("missing", pd_col, F.col(pd_col).isNull() | F.isnan(pd_col))
 
 
 def check_pd_finite(pd_col: str) -> Check:
     """Fails on null, NaN and both infinities."""
-    return _row_check("finite", pd_col, F.col(pd_col).isNull() | ~is_finite(pd_col))
+    return row_check("finite", pd_col, F.col(pd_col).isNull() | ~is_finite(pd_col))
 
 
 def check_pd_floor(pd_col: str) -> Check:
     """Fails on a PD below 0."""
-    return _row_check("floor", pd_col, F.col(pd_col) < 0)
+    return row_check("floor", pd_col, F.col(pd_col) < 0)
 
 
 def check_pd_ceiling(pd_col: str) -> Check:
     """Fails on a PD above 1. NaN, which Spark orders above every number, does not count."""
-    return _row_check("ceiling", pd_col, (F.col(pd_col) > 1) & ~F.isnan(pd_col))
+    return row_check("ceiling", pd_col, (F.col(pd_col) > 1) & ~F.isnan(pd_col))
 
 
 def exact_share(rate: float, of: Column) -> Column:
@@ -124,7 +144,7 @@ def exact_share(rate: float, of: Column) -> Column:
     return of * Decimal(str(rate))
 
 
-def _row_check(name: str, column: str, violated: Column, max_rate: float = 0) -> Check:
+def row_check(name: str, column: str | None, violated: Column, max_rate: float = 0) -> Check:
     """A check that counts violating rows and observes their share."""
     violations, rows = F.count_if(violated), F.count("*")
     passed = violations <= exact_share(max_rate, rows)
@@ -132,14 +152,4 @@ def _row_check(name: str, column: str, violated: Column, max_rate: float = 0) ->
 
 
 def _outcomes(table: DataFrame, checks: Sequence[Check], by: Sequence[str]) -> DataFrame:
-    outcomes = [
-        F.struct(
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.column).alias("column_name"),
-            check.observed.cast("double").alias("observed"),
-            check.violations.cast("long").alias("violations"),
-            check.passed.alias("passed"),
-        )
-        for check in checks
-    ]
-    return table.groupBy(*by).agg(F.array(*outcomes).alias("outcomes"))
+    return table.groupBy(*by).agg(check_outcomes(checks).alias("outcomes"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credit_signals.functions.numeric import is_label
-from credit_signals.operators.checks import exact_share
+from credit_signals.operators.checks import Check, exact_share, row_check
 from credit_signals.periods import DateRange
 from credit_signals.schemas import (
     ACCOUNT,
@@ -36,17 +36,29 @@ FEATURE_CONTRACT = LayerContract("features", FEATURE_COLUMNS, ("spend_30d", "spe
 TRAINING_CONTRACT = LayerContract("training", (*FEATURE_COLUMNS, LABEL), FEATURE_CONTRACT.money)
 
 
-def check_layer_contract(table: DataFrame, contract: LayerContract) -> DataFrame:
-    """Count the breaches of a contract, per process date if the table is dated."""
+def check_required_columns(table: DataFrame, contract: LayerContract) -> Check:
+    """Fails if the table's schema lacks any of the contract's columns, and counts them."""
+    missing = len(missing_columns(table, contract.required))
+    return Check("missing_columns", None, F.lit(missing / len(contract.required)), F.lit(missing), F.lit(not missing))
+
+
+def contract_checks(table: DataFrame, contract: LayerContract) -> list[Check]:
+    """A contract as checks, to enforce or to report on."""
     missing = missing_columns(table, contract.required)
     account = F.lit(None).cast("long") if ACCOUNT in missing else F.col(ACCOUNT)
     negative = reduce(or_, [F.col(name) < 0 for name in contract.money if name not in missing], F.lit(False))
-    breaches = {
-        "missing_columns": F.lit(len(missing)),
-        "null_accounts": F.count("*") - F.count(account),
-        "surplus_rows": F.count(account) - F.count_distinct(account),
-        "negative_money_rows": F.count_if(negative),
-    }
+    surplus = F.count(account) - F.count_distinct(account)
+    return [
+        check_required_columns(table, contract),
+        row_check("null_accounts", None, account.isNull()),
+        Check("surplus_rows", None, F.try_divide(surplus, F.count("*")), surplus, surplus == 0),
+        row_check("negative_money_rows", None, negative),
+    ]
+
+
+def check_layer_contract(table: DataFrame, contract: LayerContract) -> DataFrame:
+    """Count the breaches of a contract, per process date if the table is dated."""
+    breaches = {check.name: check.violations for check in contract_checks(table, contract)}
     by = [PROCESS_DATE] if PROCESS_DATE in table.columns else []
     counts = table.groupBy(*by).agg(
         F.count("*").alias("row_count"), *[count.alias(name) for name, count in breaches.items()]
@@ -69,14 +81,21 @@ def check_date_ready(gold: DataFrame, dates: DateRange) -> DataFrame:
     )
 
 
+def default_rate_check(bounds: tuple[float, float] = PLAUSIBLE_DEFAULT_RATE) -> Check:
+    """Counts the defaults, and fails unless their rate among the labels lies within ``bounds``, both included."""
+    known, defaults = F.count_if(is_label(LABEL)), F.count_if(F.col(LABEL) == 1)
+    plausible = defaults.between(*[exact_share(rate, known) for rate in bounds])
+    return Check("default_rate", None, F.try_divide(defaults, known), defaults, (known > 0) & plausible)
+
+
 def check_default_rate(labelled: DataFrame, bounds: tuple[float, float] = PLAUSIBLE_DEFAULT_RATE) -> DataFrame:
     """Each cohort's default rate, and whether it lies within ``bounds``, both included."""
     known, defaults = F.count_if(is_label(LABEL)), F.count_if(F.col(LABEL) == 1)
-    plausible = defaults.between(*[exact_share(rate, known) for rate in bounds])
+    check = default_rate_check(bounds)
     return labelled.groupBy(PROCESS_DATE).agg(
         known.alias("labelled"),
         (F.count("*") - known).alias("unlabelled"),
         defaults.alias("defaults"),
-        F.try_divide(defaults, known).alias("default_rate"),
-        ((known > 0) & plausible).alias("passed"),
+        check.observed.alias("default_rate"),
+        check.passed.alias("passed"),
     )

@@ -9,9 +9,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from credit_signals.errors import Finding, ImplausibleModelError
 from credit_signals.functions.columns import is_true
-from credit_signals.functions.numeric import steady_mean
+from credit_signals.functions.numeric import is_probability, steady_mean, varies
+from credit_signals.operators.checks import Check
 from credit_signals.operators.discrimination import area_under_curve, class_curve, discrimination, largest_gap
+from credit_signals.operators.layer_checks import PLAUSIBLE_DEFAULT_RATE
 from credit_signals.operators.logistic import fit_pd_model, fit_pd_models
 from credit_signals.operators.sampling import has_inputs, modelling_rows, stratified_folds
 from credit_signals.operators.scoring import log_odds, model_weights, score_pd, with_each_model
@@ -26,6 +29,35 @@ EXPECTED_SIGNS = {INTERCEPT: -1, "spend_per_txn_30d": 1, "txn_count_30d": -1, IN
 METRIC_BOUNDS = {"auc": (0.6, 0.9), "ks": (0.2, 0.8)}
 
 
+def mean_pd_by_flag(flag: int) -> Column:
+    """Aggregate: the mean ``y_score`` of the stressed accounts for 1, and of the others for 0."""
+    return steady_mean(F.when(F.col(STRESS_FLAG) == flag, F.col("y_score")))
+
+
+def score_checks(bounds: tuple[float, float] = PLAUSIBLE_DEFAULT_RATE) -> list[Check]:
+    """What a portfolio's scores must pass to be released.
+
+    Every account has a probability. The scores vary, and their mean lies within ``bounds``. Stressed accounts have
+    the higher mean; that check observes the difference.
+    """
+    invalid = F.count(ACCOUNT) - F.count_if(is_probability("y_score"))
+    mean, gap = steady_mean("y_score"), mean_pd_by_flag(1) - mean_pd_by_flag(0)
+    return [
+        Check("invalid_scores", "y_score", F.try_divide(invalid, F.count(ACCOUNT)), invalid, invalid == 0),
+        Check("distribution", "y_score", mean, F.lit(None), is_true(mean.between(*bounds) & varies("y_score"))),
+        Check("risk_ordering", "y_score", gap, F.lit(None), is_true(gap > 0)),
+    ]
+
+
+def require_plausible(weights: Mapping[str, float], metrics: Mapping[str, float]) -> None:
+    """Raise ``ImplausibleModelError`` unless the given figures keep to ``EXPECTED_SIGNS`` and ``METRIC_BOUNDS``."""
+    verdicts = {name: weight * EXPECTED_SIGNS[name] > 0 for name, weight in weights.items()}
+    verdicts |= {name: METRIC_BOUNDS[name][0] <= value <= METRIC_BOUNDS[name][1] for name, value in metrics.items()}
+    figures = {**weights, **metrics}
+    if failed := [Finding(name, None, figures[name], None) for name, passed in verdicts.items() if not passed]:
+        raise ImplausibleModelError(failed)
+
+
 def check_risk_ordering(accounts: DataFrame, coefficients: DataFrame) -> DataFrame:
     """Per stored model and cohort, whether stressed accounts get the higher mean PD."""
     stressed = F.col(STRESS_FLAG) == 1
@@ -35,8 +67,8 @@ def check_risk_ordering(accounts: DataFrame, coefficients: DataFrame) -> DataFra
         .agg(
             F.count_if(stressed).alias("stressed"),
             F.count_if(~stressed).alias("unstressed"),
-            steady_mean(F.when(stressed, F.col("y_score"))).alias("stressed_mean_pd"),
-            steady_mean(F.when(~stressed, F.col("y_score"))).alias("unstressed_mean_pd"),
+            mean_pd_by_flag(1).alias("stressed_mean_pd"),
+            mean_pd_by_flag(0).alias("unstressed_mean_pd"),
         )
         .withColumn("passed", is_true(F.col("stressed_mean_pd") > F.col("unstressed_mean_pd")))
     )

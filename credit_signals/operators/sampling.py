@@ -32,10 +32,11 @@ def modelling_rows(accounts: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, la
     return accounts.where(has_inputs(inputs) & is_label(label))
 
 
-def unambiguous_accounts(rows: DataFrame) -> DataFrame:
-    """Leave out rows without an account, and accounts that have more than one row."""
-    others = [F.max(name).alias(name) for name in rows.columns if name != ACCOUNT]
-    counted = rows.where(F.col(ACCOUNT).isNotNull()).groupBy(ACCOUNT).agg(F.count("*").alias("_rows"), *others)
+def unambiguous_accounts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Leave out rows without an account, and accounts that have more than one row within a group of ``by``."""
+    key = [*by, ACCOUNT]
+    others = [F.max(name).alias(name) for name in rows.columns if name not in key]
+    counted = rows.where(F.col(ACCOUNT).isNotNull()).groupBy(*key).agg(F.count("*").alias("_rows"), *others)
     return counted.where(F.col("_rows") == 1).select(*rows.columns)
 
 
