@@ -5,10 +5,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from credit_signals.distributed.ranks import first_rows
-from credit_signals.errors import CreditSignalsError
+from credit_signals.errors import CreditSignalsError, QualityGateError
 from credit_signals.functions.risk_rules import StressRule
-from credit_signals.operators.checks import enforce, pd_checks
-from credit_signals.operators.features import stress_flag
+from credit_signals.operators.checks import enforce, feature_checks, findings, pd_checks
+from credit_signals.operators.features import account_features, stress_flag
 from credit_signals.operators.labels import proxy_outcome
 from credit_signals.periods import WINDOW_DAYS, DateRange
 from credit_signals.plans.bronze import land_messages
@@ -18,6 +18,7 @@ from credit_signals.plans.gold import (
     backfill_gold,
     build_gold,
     merge_stress_history,
+    publish_lineage,
     refresh_totals,
     require_gold_ready,
     start_totals,
@@ -31,15 +32,19 @@ from credit_signals.plans.modelling import (
     train_full_signal_challenger,
     train_nonlinear_challenger,
 )
+from credit_signals.plans.promotion import promote_layers
+from credit_signals.plans.release import release_scores
 from credit_signals.plans.silver import (
     build_silver,
     build_silver_with_quarantine,
     build_unfiltered_silver,
     merge_into_silver,
 )
+from credit_signals.plans.topic_run import run_topic_to_metrics, topic_run_table
 from credit_signals.queries.catalogue import all_queries
 from credit_signals.schemas import BRONZE_SCHEMA, STRESS_FLAG
 from credit_signals.sources.layers import replace_layer, stream_layer
+from credit_signals.sources.published import PublishedFolder
 from credit_signals.sources.topic import read_topic, stream_topic
 from credit_signals.sources.versioned import VersionedTable, read_live
 from credit_signals.streaming import accounts, feed
@@ -101,6 +106,11 @@ def gold_current(spark: SparkSession, source: str, target: str, process_date: da
     upsert_current_profiles(_snapshots(spark, source, process_date), VersionedTable(spark, target))
 
 
+def gold_lineage(spark: SparkSession, source: str, topic: str, target: str, as_of: date) -> None:
+    """Write the events, bronze loads and topic positions behind one date's gold."""
+    publish_lineage(read_live(spark, source), read_topic(spark, topic), target, as_of)
+
+
 def stress_history(spark: SparkSession, source: str, target: str, process_date: date | None = None) -> None:
     """Merge one date of dated gold, or all of it, into the history of stress periods."""
     merge_stress_history(_snapshots(spark, source, process_date), VersionedTable(spark, target))
@@ -108,7 +118,7 @@ def stress_history(spark: SparkSession, source: str, target: str, process_date:
 
 def features(spark: SparkSession, source: str, target: str, process_date: date) -> None:
     """Publish one date's features from gold; fail, naming the checks, if the quality gate does."""
-    publish_features(read_live(spark, source), VersionedTable(spark, target), process_date)
+    publish_features(read_live(spark, source), PublishedFolder(spark, target), process_date)
 
 
 def training_set(
@@ -163,6 +173,38 @@ def validate_scores(spark: SparkSession, source: str, pd_column: str = "y_score"
     enforce(scores, pd_checks(scores, pd_column))
 
 
+def release(
+    spark: SparkSession, source: str, coefficients: str, labelled: str, target: str, process_date: date, model: str
+) -> None:
+    """Release one stored model's scores for one date of gold; fail, giving the checks, unless both are sound."""
+    snapshot, models = gold_of(read_live(spark, source), process_date), read_live(spark, coefficients)
+    enforce(account_features(snapshot), feature_checks())
+    chosen = models.where(models["model_version"] == model)
+    if not (verdict := release_scores(snapshot, chosen, _flagged(spark, labelled), target).first()):
+        raise CreditSignalsError(f"{coefficients} holds no model {model!r}")
+    if failed := findings(verdict["outcomes"]):
+        raise QualityGateError(failed)
+
+
+def promote(
+    spark: SparkSession, source: str, notices: str, lake: str, process_date: date, reported_before: datetime
+) -> None:
+    """Publish one date as gold, features and labelled training set; fail at the first broken layer contract."""
+    snapshot = gold_of(read_live(spark, source), process_date)
+    require_gold_ready(snapshot, DateRange(process_date, process_date))
+    last = promote_layers(snapshot, read_live(spark, notices), lake, reported_before)[-1]
+    if last.findings:
+        raise CreditSignalsError(f"the {last.layer} layer {QualityGateError(last.findings)}")
+
+
+def topic_run(spark: SparkSession, source: str, lake: str, process_date: date) -> None:
+    """Run or resume one date's chain from the topic to a judged model; fail unless that model is usable."""
+    outcome = run_topic_to_metrics(read_topic(spark, source), lake, process_date)
+    topic_run_table(spark, [outcome]).show(truncate=False)
+    if outcome.failure:
+        raise outcome.failure
+
+
 def daily_run(
     spark: SparkSession, source: str, notices: str, target: str, process_date: date, through: date | None = None
 ) -> None:
@@ -205,18 +247,10 @@ def stream_profiles(
     accounts.stream_account_profiles(landed, target, checkpoint, as_of, interval=interval).awaitTermination()
 
 
-def stream_spend(
-    spark: SparkSession,
-    source: str,
-    target: str,
-    checkpoint: str,
-    replay_horizon: str | None = None,
-    interval: str | None = None,
-) -> None:
+def stream_spend(spark: SparkSession, source: str, target: str, checkpoint: str, interval: str | None = None) -> None:
     """Keep each account's spend in sliding 30-day windows as bronze grows."""
     landed = stream_layer(spark, source, BRONZE_SCHEMA)
-    job = accounts.stream_sliding_spend(landed, target, checkpoint, replay_horizon=replay_horizon, interval=interval)
-    job.awaitTermination()
+    accounts.stream_sliding_spend(landed, target, checkpoint, interval=interval).awaitTermination()
 
 
 def stream_alerts(
@@ -266,6 +300,7 @@ COMMANDS = (
     gold_ready,
     gold_totals,
     gold_current,
+    gold_lineage,
     stress_history,
     features,
     training_set,
@@ -276,6 +311,9 @@ COMMANDS = (
     train_forest,
     score,
     validate_scores,
+    release,
+    promote,
+    topic_run,
     daily_run,
     lake_refresh,
     stream_bronze,

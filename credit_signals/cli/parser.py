@@ -17,7 +17,7 @@ from credit_signals.session import build_session, local_session
 
 # An output folder may be replaced as a whole, so it must not hold any other folder of the same command.
 _OUTPUT_FOLDERS = ("target", "quarantine")
-_INPUT_FOLDERS = ("source", "notices", "coefficients", "baselines", "data_dir")
+_INPUT_FOLDERS = ("source", "notices", "coefficients", "labelled", "topic", "baselines", "data_dir")
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -39,38 +39,41 @@ def newest_profiles(snapshots: DataFrame, current: DataFrame | None = None) -> D
     )
 
 
+def counts_on(as_of: date, days: int = WINDOW_DAYS) -> Column:
+    """Whether an event of silver lies in the window and had landed by the end of ``as_of``."""
+    landed = F.col("ingested_at") < start_of(as_of + timedelta(1))
+    return DateRange.trailing(as_of, days).contains("event_date") & landed
+
+
 def account_totals(silver: DataFrame, as_of: date, days: int = WINDOW_DAYS) -> DataFrame:
     """Each account's exact ``spend`` and ``txn_count`` in the window, as known at the end of ``as_of``."""
-    counted = silver.where(_counts_on(as_of, days))
+    counted = silver.where(counts_on(as_of, days))
     return counted.groupBy(ACCOUNT).agg(F.sum("amount").alias("spend"), F.count("*").alias("txn_count"))
 
 
-def roll_totals(
-    totals: DataFrame, silver: DataFrame, old_as_of: date, new_as_of: date, days: int = WINDOW_DAYS
-) -> DataFrame:
-    """Bring the ``account_totals`` of one date to another, reading only the events that enter or leave.
+def totals_reconcile(totals: DataFrame, events: DataFrame) -> bool:
+    """Whether ``account_totals`` are those of exactly these events, by control sums that need no shuffle.
 
-    Gives each account's ``change_type`` with its old and new figures, which are null where it is absent.
+    One sum weighs spend by a hash of its account, so that it also shows money on the wrong account.
     """
-    before, after = _counts_on(old_as_of, days), _counts_on(new_as_of, days)
-    amount = F.col("amount")
-    moves = silver.where((before & ~after) | (after & ~before)).select(
-        ACCOUNT,
-        F.when(after, amount).otherwise(-amount).alias("spend"),
-        F.when(after, 1).otherwise(-1).alias("txn_count"),
-    )
-    stored = totals.withColumns({"old_spend": F.col("spend"), "old_count": F.col("txn_count")})
-    remains = F.sum("txn_count") > 0
-    figures = (
-        stored.unionByName(moves, allowMissingColumns=True)
-        .groupBy(ACCOUNT)
-        .agg(
-            F.max("old_spend").alias("old_spend"),
-            F.max("old_count").alias("old_count"),
-            F.when(remains, F.sum("spend").cast(totals.schema["spend"].dataType)).alias("new_spend"),
-            F.when(remains, F.sum("txn_count")).alias("new_count"),
-        )
-    )
+    both = totals.union(events.select(ACCOUNT, -F.col("amount"), F.lit(-1)))
+    weighted = F.col("spend") * (F.pmod(F.hash(ACCOUNT), 997) + 1).cast("decimal(3)")
+    return not any(both.agg(F.sum("txn_count"), F.sum("spend"), F.sum(weighted)).first())
+
+
+def roll_totals(totals: DataFrame, silver: DataFrame, before: Column, after: Column) -> DataFrame:
+    """Turn the totals of the events that meet ``before`` into those for ``after``, by the ones that enter or leave."""
+    sign = F.when(after, 1).otherwise(-1)
+    moves = silver.where((before & ~after) | (after & ~before)).select(ACCOUNT, F.col("amount") * sign, sign)
+    spend = F.sum("spend").cast(totals.schema["spend"].dataType)
+    rolled = totals.union(moves).groupBy(ACCOUNT).agg(spend.alias("spend"), F.sum("txn_count").alias("txn_count"))
+    return rolled.where(F.col("txn_count") != 0)
+
+
+def total_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each account's ``change_type`` between two ``account_totals``, and its figures; null where it is absent."""
+    before, after = old.toDF(ACCOUNT, "old_spend", "old_count"), new.toDF(ACCOUNT, "new_spend", "new_count")
+    both = before.join(after, ACCOUNT, "full")
     unchanged = (F.col("old_spend") == F.col("new_spend")) & (F.col("old_count") == F.col("new_count"))
     change_type = (
         F.when(F.col("old_count").isNull(), "insert")
@@ -78,12 +81,8 @@ def roll_totals(
         .when(unchanged, "same")
         .otherwise("update")
     )
-    return figures.select(ACCOUNT, change_type.alias("change_type"), *figures.columns[1:])
-
-
-def _counts_on(as_of: date, days: int) -> Column:
-    landed = F.col("ingested_at") < start_of(as_of + timedelta(1))
-    return DateRange.trailing(as_of, days).contains("event_date") & landed
+    changes = both.select(ACCOUNT, change_type.alias("change_type"), *both.columns[1:])
+    return changes.withColumns({name: F.col(name).cast("double") for name in ("old_spend", "new_spend")})
 
 
 def late_restatements(

@@ -2,9 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from credit_signals.errors import CreditSignalsError
 from credit_signals.operators.decoding import raw_transactions
+from credit_signals.schemas import LANDED_MESSAGE_SCHEMA, MESSAGE_POSITION
+from credit_signals.sources.files import Location
 from credit_signals.sources.layers import append_layer, read_layer
 
 
@@ -13,6 +16,23 @@ def land_messages(messages: DataFrame, target: str, run_time: datetime | None =
 
     Landing the same messages again repeats them here; silver removes such replays.
     """
+    require_plain_folder(messages.sparkSession, target)
     events = raw_transactions(messages, run_time)
     append_layer(events, target)
     return read_layer(messages.sparkSession, target, events.schema)
+
+
+def land_new_messages(messages: DataFrame, target: str, run_time: datetime | None = None) -> None:
+    """Append the messages whose position in the topic bronze does not hold yet. Repeating this adds nothing."""
+    spark, position = messages.sparkSession, list(MESSAGE_POSITION)
+    require_plain_folder(spark, target)
+    if Location(spark, target).exists():
+        landed = read_layer(spark, target, LANDED_MESSAGE_SCHEMA).select(*position)
+        messages = messages.join(landed, position, "left_anti")
+    append_layer(raw_transactions(messages, run_time, keep=position), target)
+
+
+def require_plain_folder(spark: SparkSession, target: str) -> None:
+    """Refuse a folder that Spark's streaming file sink has written to, since its log hides all other files."""
+    if Location(spark, f"{target}/_spark_metadata").exists():
+        raise CreditSignalsError(f"the _spark_metadata log in {target} would hide new files; copy the rows elsewhere")

@@ -17,25 +17,19 @@ from credit_signals.operators.logistic import fit_pd_model
 from credit_signals.operators.sampling import TRAIN, modelling_rows, stratified_split, unambiguous_accounts
 from credit_signals.operators.scoring import score_pd
 from credit_signals.periods import DateRange
-from credit_signals.plans.features import build_training_set
+from credit_signals.plans.features import build_training_set, gold_of
 from credit_signals.plans.modelling import class_sizes, judge_holdout, require_both_classes, save_model
 from credit_signals.plans.progress import Attempt
 from credit_signals.schemas import ACCOUNT, MODEL_INPUTS, PROCESS_DATE, STRESS_FLAG
 from credit_signals.sources.layers import read_layer, replace_layer
-from credit_signals.sources.small_tables import small_table
+from credit_signals.sources.published import PublishedFolder
+from credit_signals.sources.small_tables import table_of_objects
 from credit_signals.sources.workspace import materialize
 
-_STATUS_OF_FAILURE = {NotReadyError: "not_ready", QualityGateError: "gate_failed", OneClassError: "one_class"}
-_OUTCOME_COLUMNS = {
-    "process_date": "date",
-    "status": "string",
-    "gold_rows": "long",
-    "stressed": "long",
-    "modelled": "long",
-    "defaults": "long",
-    "auc": "double",
-    "ks": "double",
-}
+_OUTCOME_SCHEMA = (
+    "process_date date, status string, gold_rows long, stressed long, modelled long, defaults long, "
+    "auc double, ks double"
+)
 
 
 @dataclass
@@ -54,7 +48,7 @@ class DailyOutcome:
     @property
     def status(self) -> str:
         """``done``, ``not_ready``, ``gate_failed`` or ``one_class``."""
-        return "done" if self.failure is None else _STATUS_OF_FAILURE[type(self.failure)]
+        return "done" if self.failure is None else self.failure.status
 
 
 def run_daily_chain(gold: DataFrame, notices: DataFrame, target: str, process_date: date) -> DailyOutcome:
@@ -62,16 +56,19 @@ def run_daily_chain(gold: DataFrame, notices: DataFrame, target: str, process_da
 
     Everything is written to a folder in ``target`` named after the date, so dates never affect each other
     and may run at the same time. Each stage reads what the one before it wrote, and a chain that was
-    stopped resumes at the first unfinished stage. A rerun that fails leaves the later stages' old outputs.
+    stopped resumes at the first unfinished stage. A rerun first sets the date's old folder aside, so
+    outputs of two attempts never mix, and ``status`` is written last.
     """
-    folder = f"{target}/{process_date}"
+    spark, folder = gold.sparkSession, f"{target}/{process_date}"
     outcome = DailyOutcome(process_date)
-    try:
-        with Attempt(gold.sparkSession, f"{folder}/_progress", process_date.isoformat()) as attempt:
-            training = _prepare(gold.where(F.col(PROCESS_DATE) == process_date), folder, attempt, outcome)
+    with Attempt(spark, f"{target}/_progress/{process_date}", process_date.isoformat()) as attempt:
+        attempt.once("retire", PublishedFolder(spark, folder).retire)
+        try:
+            training = _prepare(gold_of(gold, process_date), folder, attempt, outcome)
             _model(training, notices, folder, attempt, outcome)
-    except tuple(_STATUS_OF_FAILURE) as failure:
-        outcome.failure = failure
+        except (NotReadyError, QualityGateError, OneClassError) as failure:
+            outcome.failure = failure
+        replace_layer(outcome_table(spark, [outcome]), f"{folder}/status")
     return outcome
 
 
@@ -87,8 +84,22 @@ def run_daily_chains(
 
 def outcome_table(spark: SparkSession, outcomes: Iterable[DailyOutcome]) -> DataFrame:
     """One row per outcome."""
-    rows = [[getattr(outcome, name) for name in _OUTCOME_COLUMNS] for outcome in outcomes]
-    return small_table(spark, rows, ", ".join(f"{name} {kind}" for name, kind in _OUTCOME_COLUMNS.items()))
+    return table_of_objects(spark, outcomes, _OUTCOME_SCHEMA)
+
+
+def fit_and_judge(sample: DataFrame, folder: str, process_date: date, attempt: Attempt) -> tuple[float, float]:
+    """Write the coefficients, scored hold-out and metrics of a stored split, and return its ROC area and KS."""
+    spark = sample.sparkSession
+
+    def train() -> None:
+        save_model(spark, fit_pd_model(sample.where(F.col("split") == TRAIN)), process_date.isoformat(), folder)
+
+    def evaluate() -> None:
+        judge_holdout(score_pd(sample, read_layer(spark, f"{folder}/coefficients")), folder)
+
+    attempt.once("training", train)
+    attempt.once("evaluation", evaluate)
+    return tuple(read_layer(spark, f"{folder}/metrics").select("auc", "ks").first())
 
 
 def _prepare(gold: DataFrame, folder: str, attempt: Attempt, outcome: DailyOutcome) -> DataFrame:
@@ -127,13 +138,4 @@ def _model(training: DataFrame, notices: DataFrame, folder: str, attempt: Attemp
     outcome.modelled = sum(sizes.values())
     outcome.defaults = sum(rows * label for (_, label), rows in sizes.items())
     require_both_classes(sizes)
-
-    def train() -> None:
-        save_model(spark, fit_pd_model(sample.where(F.col("split") == TRAIN)), process_date.isoformat(), folder)
-
-    def evaluate() -> None:
-        judge_holdout(score_pd(sample, read_layer(spark, f"{folder}/coefficients")), folder)
-
-    attempt.once("training", train)
-    attempt.once("evaluation", evaluate)
-    outcome.auc, outcome.ks = read_layer(spark, f"{folder}/metrics").select("auc", "ks").first()
+    outcome.auc, outcome.ks = fit_and_judge(sample, folder, process_date, attempt)

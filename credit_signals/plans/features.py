@@ -11,10 +11,11 @@ from credit_signals.operators.checks import Check, enforce, failed_checks, featu
 from credit_signals.operators.features import account_features, training_set, with_features
 from credit_signals.operators.labels import forward_default_labels
 from credit_signals.periods import parse_date
-from credit_signals.schemas import FEATURE_COLUMNS, PROCESS_DATE
+from credit_signals.schemas import FEATURE_COLUMNS, PROCESS_DATE, require_columns
 from credit_signals.sources.layers import replace_layer
+from credit_signals.sources.published import PublishedFolder
 from credit_signals.sources.small_tables import small_table
-from credit_signals.sources.versioned import VersionedTable
+from credit_signals.sources.workspace import work_folder
 
 _LOG_SCHEMA = (
     "process_date date, published boolean, failed_check string, failed_column string, "
@@ -23,29 +24,32 @@ _LOG_SCHEMA = (
 
 
 def gold_of(gold: DataFrame, process_date: date) -> DataFrame:
-    """One date of dated gold. Gold that was built for a single date is taken whole."""
-    return gold.where(F.col(PROCESS_DATE) == process_date) if PROCESS_DATE in gold.columns else gold
+    """One date of dated gold."""
+    require_columns(gold, [PROCESS_DATE], "dated gold")
+    return gold.where(F.col(PROCESS_DATE) == process_date)
 
 
-def publish_if_valid(rows: DataFrame, checks: Sequence[Check], table: VersionedTable, label: str = "") -> None:
+def publish_if_valid(rows: DataFrame, checks: Sequence[Check], table: PublishedFolder, label: str = "") -> None:
     """Make ``rows`` the live table if every check passes; otherwise raise ``QualityGateError`` and keep it."""
     enforce(rows, checks)
     table.publish(rows, label)
 
 
-def publish_features(gold: DataFrame, table: VersionedTable, process_date: date) -> DataFrame:
+def publish_features(gold: DataFrame, table: PublishedFolder, process_date: date) -> DataFrame:
     """Derive one date's features, publish them through the feature gate, and return them as stored."""
     features = account_features(gold_of(gold, process_date))
     publish_if_valid(features, feature_checks(), table, process_date.isoformat())
     return table.read()
 
 
-def publish_each_date(gold: DataFrame, table: VersionedTable) -> DataFrame:
+def publish_each_date(gold: DataFrame, table: PublishedFolder) -> DataFrame:
     """Catch up on all dates of gold, oldest first, and return a log of what was live after each.
 
-    One pass gates all the dates. A date that fails is logged with its first failure and passed over.
+    Gold is read once, into features partitioned by date. One pass over those gates all the dates, and each is
+    published from its own partition. A date that fails is logged with its first failure and passed over.
     """
-    features = with_features(gold)
+    derived = with_features(gold).select(PROCESS_DATE, *FEATURE_COLUMNS)
+    features = replace_layer(derived, work_folder(gold.sparkSession, "features"), PROCESS_DATE, rebalance=False)
     verdicts = failed_checks(features, feature_checks(), [PROCESS_DATE]).collect()
     live = _live_state(table)
     log = []
@@ -58,7 +62,7 @@ def publish_each_date(gold: DataFrame, table: VersionedTable) -> DataFrame:
     return small_table(gold.sparkSession, log, _LOG_SCHEMA)
 
 
-def _live_state(table: VersionedTable) -> tuple[date | None, int]:
+def _live_state(table: PublishedFolder) -> tuple[date | None, int]:
     return (parse_date(table.label()), table.read().count()) if table.exists() else (None, 0)
 
 

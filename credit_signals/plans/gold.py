@@ -6,23 +6,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credit_signals.errors import NotReadyError
-from credit_signals.operators.layer_checks import check_date_ready
+from credit_signals.operators.checks import enforce
+from credit_signals.operators.layer_checks import GOLD_CONTRACT, check_date_ready, contract_checks
+from credit_signals.operators.lineage import gold_lineage
 from credit_signals.operators.profiles import account_risk_profile, rolling_profiles
-from credit_signals.operators.snapshots import account_totals, newest_profiles, roll_totals
-from credit_signals.operators.stress import stress_periods
+from credit_signals.operators.snapshots import (
+    account_totals,
+    counts_on,
+    newest_profiles,
+    roll_totals,
+    total_changes,
+    totals_reconcile,
+)
+from credit_signals.operators.stress import daily_stress, stress_periods
 from credit_signals.periods import WINDOW_DAYS, DateRange, parse_date
 from credit_signals.schemas import ACCOUNT, PROCESS_DATE, require_columns
 from credit_signals.sources.layers import read_layer, replace_dates, replace_layer
+from credit_signals.sources.published import PublishedFolder
 from credit_signals.sources.versioned import VersionedTable
-from credit_signals.sources.workspace import materialize
+from credit_signals.sources.workspace import materialized
 
 # A backfill is written this many dates at a time, which bounds each step and what a failure loses.
 BACKFILL_DATES = 31
 
+# The daily stress flags are read only for a late date, so their versions are seldom worth merging.
+_FLAG_VERSIONS = 366
+
 
 def build_gold(silver: DataFrame, target: str, as_of: date, days: int = WINDOW_DAYS) -> DataFrame:
-    """Replace gold with the account profiles as of one date, and return it."""
-    return replace_layer(account_risk_profile(silver, as_of, days), target)
+    """Replace all of gold with the account profiles as of one date, stored with that date, and return them."""
+    profiles = account_risk_profile(silver, as_of, days)
+    return replace_layer(profiles.withColumn(PROCESS_DATE, F.lit(as_of)), target).drop(PROCESS_DATE)
+
+
+def publish_gold(silver: DataFrame, target: str, as_of: date, days: int = WINDOW_DAYS) -> None:
+    """Replace one date of dated gold if its profiles keep the gold contract; otherwise raise ``QualityGateError``."""
+    with materialized(account_risk_profile(silver, as_of, days)) as profiles:
+        enforce(profiles, contract_checks(profiles, GOLD_CONTRACT))
+        PublishedFolder(silver.sparkSession, f"{target}/{PROCESS_DATE}={as_of}").publish(profiles)
+
+
+def publish_lineage(bronze: DataFrame, messages: DataFrame, target: str, as_of: date) -> DataFrame:
+    """Replace the lineage of one date's gold, leaving other dates as they are, and return it."""
+    lineage = gold_lineage(bronze, messages, as_of)
+    return PublishedFolder(bronze.sparkSession, f"{target}/as_of={as_of}").publish(lineage)
 
 
 def backfill_gold(silver: DataFrame, target: str, dates: DateRange, days: int = WINDOW_DAYS) -> DataFrame:
@@ -43,22 +70,24 @@ def require_gold_ready(gold: DataFrame, dates: DateRange) -> None:
 
 def start_totals(silver: DataFrame, table: VersionedTable, as_of: date, days: int = WINDOW_DAYS) -> None:
     """Rebuild the stored account totals in full, as they stood at the end of ``as_of``."""
-    table.publish(account_totals(silver, as_of, days), as_of.isoformat())
+    table.publish(account_totals(silver, as_of, days), _totals_label(silver, as_of, days))
 
 
 def refresh_totals(silver: DataFrame, table: VersionedTable, as_of: date, days: int = WINDOW_DAYS) -> DataFrame:
     """Roll stored account totals over the same ``days`` to ``as_of``, and return each account's change.
 
-    The table's date is committed together with its rows, so a day is never applied twice.
+    The table's date and the latest ingestion time that it counts are committed with its rows. So a day is never
+    applied twice, and events that reach silver after the job has run are added the next time. Totals that no
+    longer reconcile with silver, because it was mended or filled out of order, are rebuilt.
     """
-    stored = table.read()
-    stored_as_of = parse_date(table.label())
-    changes = roll_totals(stored, silver, stored_as_of, as_of, days)
-    if as_of != stored_as_of:
-        changes = materialize(changes)
-        remaining = changes.where(F.col("change_type") != "delete").select(ACCOUNT, "new_spend", "new_count")
-        table.publish(remaining.toDF(*stored.columns), as_of.isoformat())
-    return changes.withColumns({name: F.col(name).cast("double") for name in ("old_spend", "new_spend")})
+    stored, label = table.read(), _totals_label(silver, as_of, days)
+    stored_as_of, _, high_water = table.label().partition("_")
+    counted = counts_on(parse_date(stored_as_of), days) & (F.unix_micros("ingested_at") <= int(high_water or 0))
+    if not totals_reconcile(stored, silver.where(counted)):
+        table.publish(account_totals(silver, as_of, days), label)
+    elif label != table.label():
+        table.publish(roll_totals(stored, silver, counted, counts_on(as_of, days)), label)
+    return total_changes(stored, table.read())
 
 
 def upsert_current_profiles(snapshots: DataFrame, table: VersionedTable) -> None:
@@ -67,5 +96,29 @@ def upsert_current_profiles(snapshots: DataFrame, table: VersionedTable) -> None
 
 
 def merge_stress_history(snapshots: DataFrame, table: VersionedTable) -> None:
-    """Extend the table of stress periods with newer dated gold rows, creating it if need be."""
-    table.publish(stress_periods(snapshots, table.read() if table.exists() else None))
+    """Merge dated gold rows, of any dates in any order, into the table of stress periods, creating it if need be.
+
+    Dates after all earlier ones touch only the open periods. A late or corrected date can split or join closed
+    ones, so the periods are then rebuilt from the daily flags, which are kept in the table's folder.
+    """
+    all_flags = VersionedTable(table.spark, f"{table.path}/flags")
+    if table.exists() and not all_flags.exists():
+        raise NotReadyError(f"{table.path} has no daily flags; build the history anew in another folder")
+    with materialized(daily_stress(snapshots)) as flags:
+        all_flags.upsert(flags, [ACCOUNT, PROCESS_DATE], _FLAG_VERSIONS)
+        day = F.col(PROCESS_DATE).cast("string")
+        first, last = flags.agg(F.min(day), F.max(day)).first()
+        if not table.exists():
+            table.publish(stress_periods(flags), last or "", part_by="valid_to")
+        elif first and first > table.label():
+            open_periods = table.read().where(F.col("valid_to").isNull())
+            table.replace_parts(stress_periods(flags, open_periods), last, part_by="valid_to")
+        elif first:
+            newest = max(last, table.label())
+            table.publish(stress_periods(all_flags.read().where(day <= newest)), newest, part_by="valid_to")
+
+
+def _totals_label(silver: DataFrame, as_of: date, days: int) -> str:
+    """The date, and the latest ingestion time among the events that count on it, in microseconds."""
+    high_water = silver.where(counts_on(as_of, days)).agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+    return f"{as_of}_{high_water or 0}"

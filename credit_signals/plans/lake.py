@@ -4,15 +4,18 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from credit_signals.operators.checks import feature_checks
+from credit_signals.operators.features import account_features
+from credit_signals.operators.layer_checks import FEATURE_CONTRACT, contract_checks
 from credit_signals.periods import WINDOW_DAYS
 from credit_signals.plans.bronze import land_messages
-from credit_signals.plans.features import build_training_set, publish_features
-from credit_signals.plans.gold import build_gold
+from credit_signals.plans.features import build_training_set, gold_of, publish_if_valid
+from credit_signals.plans.gold import publish_gold
 from credit_signals.plans.progress import Attempt
 from credit_signals.plans.silver import build_silver
 from credit_signals.schemas import BRONZE_SCHEMA, SILVER_SCHEMA
 from credit_signals.sources.layers import read_layer
-from credit_signals.sources.versioned import VersionedTable
+from credit_signals.sources.published import PublishedFolder
 
 
 def refresh_lake(
@@ -21,17 +24,21 @@ def refresh_lake(
     """Append ``messages`` to bronze, rebuild each later layer from the one before, and return the training set.
 
     The layers are the folders ``bronze``, ``silver``, ``gold``, ``features`` and ``training_set`` in
-    ``lake``. A refresh that was stopped resumes at the first unfinished layer. If the feature gate fails,
-    ``QualityGateError`` is raised, and the previous features and training set stay.
+    ``lake``; gold keeps a partition per date. A refresh that was stopped resumes at the first unfinished layer.
+    If a layer's contract or the feature gate fails, ``QualityGateError`` is raised and the later layers stay.
     """
     spark = messages.sparkSession
     bronze, silver, gold, training = (f"{lake}/{name}" for name in ("bronze", "silver", "gold", "training_set"))
-    features = VersionedTable(spark, f"{lake}/features")
+    features = PublishedFolder(spark, f"{lake}/features")
+
+    def publish_features() -> None:
+        rows = account_features(gold_of(read_layer(spark, gold), as_of))
+        publish_if_valid(rows, [*contract_checks(rows, FEATURE_CONTRACT), *feature_checks()], features, str(as_of))
 
     with Attempt(spark, f"{lake}/_progress", f"{as_of}_{days}d") as attempt:
         attempt.once("bronze", lambda: land_messages(messages, bronze, run_time))
         attempt.once("silver", lambda: build_silver(read_layer(spark, bronze, BRONZE_SCHEMA), silver))
-        attempt.once("gold", lambda: build_gold(read_layer(spark, silver, SILVER_SCHEMA), gold, as_of, days))
-        attempt.once("features", lambda: publish_features(read_layer(spark, gold), features, as_of))
+        attempt.once("gold", lambda: publish_gold(read_layer(spark, silver, SILVER_SCHEMA), gold, as_of, days))
+        attempt.once("features", publish_features)
         attempt.once("training_set", lambda: build_training_set(features.read(), training))
     return read_layer(spark, training)

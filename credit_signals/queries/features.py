@@ -8,9 +8,10 @@ from credit_signals.errors import QualityGateError
 from credit_signals.operators import feature_analysis, features, labels
 from credit_signals.periods import start_of
 from credit_signals.plans.features import build_labels, build_training_set, publish_each_date, publish_features
+from credit_signals.plans.promotion import promote_layers, promotion_table
 from credit_signals.queries.tables import LAST_SNAPSHOT, Tables
 from credit_signals.schemas import ACCOUNT, STRESS_FLAG
-from credit_signals.sources.versioned import VersionedTable
+from credit_signals.sources.published import PublishedFolder
 from credit_signals.sources.workspace import work_folder
 
 LABELS_CUT_ON = date(2025, 3, 1)
@@ -20,14 +21,14 @@ def account_features(spark: SparkSession, data_dir: str, process_date: date = LA
     """Publish one date's features to a new table, and return what it holds: nothing if the gate fails."""
     gold = Tables(spark, data_dir).gold()
     try:
-        return publish_features(gold, VersionedTable(spark, work_folder(spark, "features")), process_date)
+        return publish_features(gold, _new_feature_folder(spark), process_date)
     except QualityGateError:
         return features.account_features(gold).limit(0)
 
 
 def publish_if_valid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try to publish every date's features to one live table, and log what is live after each attempt."""
-    return publish_each_date(Tables(spark, data_dir).gold(), VersionedTable(spark, work_folder(spark, "features")))
+    return publish_each_date(Tables(spark, data_dir).gold(), _new_feature_folder(spark))
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,12 @@ def forward_default_labels(spark: SparkSession, data_dir: str, cut_on: date = LA
     return build_labels(tables.gold(), tables.notices(), work_folder(spark, "labels"), start_of(cut_on))
 
 
+def enforce_layer_contracts(spark: SparkSession, data_dir: str, cut_on: date = LABELS_CUT_ON) -> DataFrame:
+    """Promote every date through gold, features and training set, and report where a contract stopped it."""
+    tables, lake = Tables(spark, data_dir), work_folder(spark, "lake")
+    return promotion_table(spark, promote_layers(tables.gold(), tables.notices(), lake, start_of(cut_on)))
+
+
 def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of evidence per bin, and information value, of each feature."""
     return feature_analysis.feature_information_value(Tables(spark, data_dir).labelled())
@@ -55,3 +62,7 @@ def feature_information_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's population stability index against the first cohort."""
     return feature_analysis.feature_stability(Tables(spark, data_dir).labelled())
+
+
+def _new_feature_folder(spark: SparkSession) -> PublishedFolder:
+    return PublishedFolder(spark, f"{work_folder(spark, 'lake')}/features")

@@ -10,7 +10,7 @@ from credit_signals.operators.profiles import PROFILE_INPUTS, positive_amounts,
 from credit_signals.operators.snapshots import TOTALS_INPUTS, late_restatements
 from credit_signals.periods import WINDOW_DAYS, DateRange
 from credit_signals.plans import gold
-from credit_signals.queries.tables import AS_OF, REPORTING_MONTH, Tables
+from credit_signals.queries.tables import AS_OF, LAST_MESSAGE_DATE, REPORTING_MONTH, Tables
 from credit_signals.schemas import PROCESS_DATE
 from credit_signals.sources.versioned import VersionedTable
 from credit_signals.sources.workspace import materialize, work_folder
@@ -59,3 +59,9 @@ def gold_current_upsert(spark: SparkSession, data_dir: str, first_load: DateRang
     for batch in (first_load.contains(PROCESS_DATE), day > first_load.last, day < first_load.first):
         gold.upsert_current_profiles(snapshots.where(batch), current)
     return current.read()
+
+
+def gold_lineage(spark: SparkSession, data_dir: str, as_of: date = LAST_MESSAGE_DATE) -> DataFrame:
+    """The events behind each account's 30-day spend and stress flag, with the loads and messages they came in."""
+    tables = Tables(spark, data_dir)
+    return gold.publish_lineage(tables.bronze(), tables.messages(), work_folder(spark, "lineage"), as_of)

@@ -10,11 +10,15 @@ from credit_signals.operators.logistic import fit_pd_model
 from credit_signals.periods import DateRange
 from credit_signals.plans import modelling
 from credit_signals.plans.daily_run import outcome_table, run_daily_chains
-from credit_signals.queries.tables import AS_OF, LAST_SNAPSHOT, Tables
+from credit_signals.plans.release import release_scores
+from credit_signals.plans.topic_run import run_topic_to_metrics, topic_run_table
+from credit_signals.queries.tables import AS_OF, LAST_MESSAGE_DATE, LAST_SNAPSHOT, Tables
 from credit_signals.schemas import ACCOUNT, LABEL
+from credit_signals.sources.layers import append_layer
 from credit_signals.sources.workspace import work_folder
 
 DAILY_RUNS = DateRange(date(2023, 12, 25), date(2023, 12, 28))
+TOPIC_RUNS = DateRange(date(2024, 4, 28), LAST_MESSAGE_DATE)
 LAST_TRAINING_COHORT = date(2021, 8, 31)
 
 
@@ -36,6 +40,20 @@ def daily_pd_run(spark: SparkSession, data_dir: str, dates: DateRange = DAILY_RU
     return outcome_table(spark, outcomes)
 
 
+def topic_to_metrics_run(spark: SparkSession, data_dir: str, dates: DateRange = TOPIC_RUNS) -> DataFrame:
+    """Run the whole chain for each of ``dates`` in turn, on a lake that starts with a copy of bronze."""
+    tables, lake = Tables(spark, data_dir), work_folder(spark, "lake")
+    append_layer(tables.bronze(), f"{lake}/bronze")
+    return topic_run_table(spark, [run_topic_to_metrics(tables.messages(), lake, day) for day in dates])
+
+
+def gated_score_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every sound date with every stored model, and report which scores were released and why others not."""
+    tables = Tables(spark, data_dir)
+    releases = release_scores(tables.gold(), tables.coefficients(), tables.flagged(), work_folder(spark, "release"))
+    return releases.drop("outcomes")
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The side of the 70/30 split that each usable account is on."""
     return sampling.stratified_split(sampling.modelling_rows(Tables(spark, data_dir).flagged()).select(ACCOUNT, LABEL))

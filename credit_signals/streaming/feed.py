@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from credit_signals.operators.cleaning import as_silver, enforce_types, event_fault
 from credit_signals.operators.decoding import raw_transactions
 from credit_signals.operators.feed_audit import feed_health
+from credit_signals.plans.bronze import require_plain_folder
 from credit_signals.schemas import MESSAGE_POSITION, MESSAGE_SCHEMA
 from credit_signals.sources.event_tables import insert_new_events
-from credit_signals.sources.layers import replace_layer
+from credit_signals.sources.layers import append_once, replace_layer
 from credit_signals.sources.workspace import materialized
-from credit_signals.streaming.runner import start, start_upserts
+from credit_signals.streaming.runner import start, start_upserts, stream_id
 
 
 def ingest_incremental(
@@ -19,10 +20,16 @@ def ingest_incremental(
 ) -> StreamingQuery:
     """Land each message in bronze exactly once, with its position in the topic.
 
-    Spark keeps a log of committed files in ``target``, so only this job may write there.
+    Bronze stays a plain folder of files, which the batch job and other streams may append to as well.
     """
+    require_plain_folder(messages.sparkSession, target)
+    stream = stream_id(messages.sparkSession, checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_once(batch, target, f"{stream}/{batch_id}")
+
     events = raw_transactions(messages, keep=MESSAGE_POSITION)
-    return start(events.writeStream.format("parquet").option("path", target), checkpoint, interval)
+    return start(events.writeStream.foreachBatch(write), checkpoint, interval)
 
 
 def stream_clean_transactions(

@@ -1,6 +1,7 @@
 """Starting a streaming query from its checkpoint."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -28,6 +29,14 @@ def start_upserts(
     return start(writer, checkpoint, interval)
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """A name that stays with a checkpoint and differs from that of any other, since each numbers its batches from 0."""
+    folder = Location(spark, checkpoint)
+    if not folder.names("stream_*"):
+        (folder / f"stream_{uuid4().hex}").touch()
+    return folder.names("stream_*")[0]
+
+
 def bind_checkpoint(spark: SparkSession, checkpoint: str, window: str) -> None:
     """Tie a checkpoint to the ``window`` that its state was built for, and refuse to restart it for another."""
     folder, marker = Location(spark, checkpoint), f"window_{window}"

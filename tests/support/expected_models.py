@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -72,6 +73,10 @@ def daily_pd_run(data_dir: str) -> list[tuple]:
     return [outcome + (None,) * (8 - len(outcome)) for outcome in outcomes]
 
 
+def topic_to_metrics_run(data_dir: str) -> list[tuple]:
+    return [_topic_run(data_dir, date(2024, 4, day)) for day in (28, 29, 30)]
+
+
 def pd_from_transactions(data_dir: str) -> list[tuple]:
     rows = frame(
         data_dir,
@@ -155,3 +160,31 @@ def _daily_outcome(data_dir: str, day: date) -> tuple:
     if rows.groupby([in_test(rows), "label"]).ngroups < 4:
         return "one_class", *counts
     return "done", *counts, *_holdout_metrics(rows)
+
+
+def _topic_run(data_dir: str, day: date) -> tuple:
+    fields = 'transaction_id, account_id, amount, merchant_id, transaction_type, "timestamp"'
+    layers = f"""
+        WITH landed AS (
+            SELECT {fields} FROM bronze_transactions UNION ALL
+            SELECT {fields} FROM ${{decoded_messages}} WHERE make_timestamp(epoch_us(broker_time))::DATE <= '{day}'
+        ), events AS (SELECT DISTINCT * FROM landed), silver AS (FROM ${{typed_events}} WHERE fault IS NULL)"""
+    sizes = frame(data_dir, f"{layers} SELECT (SELECT count(*) FROM landed), count(*) FROM silver").iloc[0]
+    rows = frame(
+        data_dir,
+        f"""{layers}
+        SELECT account_id, sum(money) AS spend, count(*) AS txn_count_30d, 0 AS recency_days_is_inactive_30d,
+            ((spend * 200)::HUGEINT + count(*)) // (2 * count(*)) / 100 AS spend_per_txn_30d,
+            (count(*) <= 2 AND spend_per_txn_30d > 40000)::INT AS behavioral_stress_flag,
+            (('0x' || md5('default:42:' || account_id)[:8])::BIGINT / 2 ** 32
+             < if(behavioral_stress_flag = 1, 0.15, 0.02))::INT AS label
+        FROM silver WHERE event_date BETWEEN DATE '{day}' - 30 AND '{day}' GROUP BY account_id""",
+    )
+    counts = (*sizes, len(rows), sum(rows["spend"], Decimal("0.00")), *rows[[INPUTS[-1], "label"]].sum().astype(int))
+    test = in_test(rows)
+    if min(rows["label"][side].nunique() for side in (test, ~test)) < 2:
+        return day, "one_class" if len(rows) else "not_ready", *counts, None, None, None, None
+    report = {term: value for fit, term, value in _report(rows) if fit == "train"}
+    intercept, weight, auc, ks = (report[term] for term in ("intercept", INPUTS[-1], "auc", "ks"))
+    plausible = intercept < 0 < weight and 0.6 <= auc <= 0.9 and 0.2 <= ks <= 0.8
+    return day, "done" if plausible else "implausible", *counts, intercept, weight, auc, ks

@@ -8,6 +8,7 @@ from credit_signals.errors import QualityGateError
 from credit_signals.plans.daily_run import run_daily_chain
 from credit_signals.plans.lake import refresh_lake
 from credit_signals.plans.progress import Attempt
+from credit_signals.plans.topic_run import USABLE_MARKER, run_topic_to_metrics
 from credit_signals.sources.layers import read_layer
 from tests.support.builders import event, gold, messages, snapshot
 from tests.support.compare import assert_same_rows
@@ -39,7 +40,7 @@ def written(folder):
 )
 def test_a_failed_stage_blocks_the_later_ones(run, tmp_path, day, status, outputs):
     assert run(day).status == status
-    assert written(tmp_path) == outputs
+    assert written(tmp_path) == outputs | {"status"}
 
 
 def test_a_stopped_chain_resumes_and_a_finished_one_reruns_alone(run, tmp_path):
@@ -60,11 +61,35 @@ def test_a_stopped_chain_resumes_and_a_finished_one_reruns_alone(run, tmp_path):
     assert other_date < data_files(tmp_path)
 
 
+def test_a_failed_rerun_leaves_its_status_and_no_stale_metrics(spark, table, run, tmp_path):
+    assert run(SOUND).status == "done"
+    no_notices = table("account_id long, default_date date", [])
+    run_daily_chain(gold(spark, snapshot(1, SOUND)), no_notices, str(tmp_path), SOUND)
+    assert written(tmp_path / str(SOUND)) == {"features", "training_set", "sample", "status"}
+    assert_same_rows(read_layer(spark, f"{tmp_path}/{SOUND}/status").select("status", "auc"), [("one_class", None)])
+
+
+def test_a_topic_run_resumes_lands_each_message_once_and_marks_only_a_sound_model(spark, tmp_path):
+    lake, day, later = str(tmp_path), date(2024, 4, 1), date(2024, 9, 1)
+    feed = messages(spark, *[event(n, n, 45_000.0 if n % 3 == 0 else 50.0, "2024-03-30") for n in range(900)])
+    with stopped_at("credit_signals.plans.topic_run.build_silver"):
+        run_topic_to_metrics(feed, lake, day)
+    outcome = run_topic_to_metrics(feed, lake, day)
+    assert (outcome.status, outcome.bronze_rows, outcome.gold_rows, outcome.stressed) == ("done", 900, 900, 300)
+    assert run_topic_to_metrics(feed, lake, later).status == "not_ready"
+    assert [marker.parent.name for marker in tmp_path.glob(f"models/*/{USABLE_MARKER}")] == [str(day)]
+
+    with stopped_at("credit_signals.plans.topic_run.publish_gold"):
+        run_topic_to_metrics(feed, lake, day)
+    assert not (tmp_path / f"models/{day}").exists()
+    assert read_layer(spark, f"{lake}/bronze").count() == read_layer(spark, f"{lake}/silver").count() == 900
+
+
 def test_a_lake_refresh_resumes_repeats_and_keeps_its_features_when_the_gate_fails(spark, tmp_path):
     lake, as_of = str(tmp_path), date(2024, 3, 31)
     feed = messages(spark, event(1, 1, 45_000.0, "2024-03-30"), event(2, 2, 5.0, "2024-03-02"), "ping")
     expected = [(1, 45_000.0, 1, 45_000.0, 0, 1), (2, 5.0, 1, 5.0, 0, 0)]
-    with stopped_at("credit_signals.plans.lake.build_gold"):
+    with stopped_at("credit_signals.plans.lake.publish_gold"):
         refresh_lake(feed, lake, as_of)
     finished_layers = data_files(tmp_path)
 

@@ -43,18 +43,40 @@ def test_the_layers_one_by_one(cli, stored, topic):
         "gold-ready --source @dated --first 2024-03-29 --last 2024-03-30",
         "train-from-silver --source @silver --notices %default_events.parquet --target @direct --as-of 2024-03-31",
         "train-full-signal --source @dated --notices %default_events.parquet --target @full --process-date 2024-03-30",
+        "gold-lineage --source @bronze --topic @topic --target @lineage --as-of 2024-03-31",
         "gold-current --source @dated --target @current",
         "stress-history --source @dated --target @history --process-date 2024-03-29",
     ):
         assert cli(line) == 0, line
     assert_same_rows(stored("training"), [(1, 900.0, 1, 900.0, 0, 1)])
-    sizes = {"typed": 3, "silver": 2, "rejects": 1, "totals": 1, "dated": 3, "current": 2, "history": 1}
+    sizes = {"typed": 3, "silver": 2, "rejects": 1, "totals": 1, "dated": 3, "current": 2, "history": 1, "lineage": 2}
     assert {name: stored(name).count() for name in sizes} == sizes
 
 
 def test_the_whole_lake_at_once(cli, stored, topic):
     assert cli("lake-refresh --source @topic --lake @lake --as-of 2024-03-31") == 0
     assert stored("lake/training_set").count() == 2
+    assert cli("gold-ready --source @lake/gold --first 2024-03-31") == 0
+    assert cli("features --source @lake/gold --target @misdated --process-date 2024-04-01") == 1
+
+
+def test_only_a_plausible_model_is_released(cli, stored, capsys, larger_sample_dir):
+    tables = {"source": "gold_snapshots", "coefficients": "model_coefficients", "labelled": "labelled_features"}
+    inputs = " ".join(f"--{option} {larger_sample_dir}/{name}.parquet" for option, name in tables.items())
+    line = f"release {inputs} --target @release --process-date 2023-12-31 --model"
+    assert [cli(f"{line} logit_v2"), cli(f"{line} logit_v4")] == [0, 1]
+    assert "behavioral_stress_flag: observed -" in capsys.readouterr().err
+    assert_same_rows(stored("release/scores").select("model_version").distinct(), [("logit_v2",)])
+    assert stored("release/checks").count() == 20
+
+
+def test_a_broken_contract_stops_a_promotion_and_gives_its_size(spark, cli, capsys, tmp_path):
+    day = date(2024, 2, 29)
+    append_layer(gold(spark, *[snapshot(account, day) for account in (1, 1, 2, 3)]), str(tmp_path / "dated"))
+    line = f"promote --source @dated --notices %default_events.parquet --lake @lake --process-date {day}"
+    assert cli(f"{line} --reported-before 2025-03-01") == 1
+    assert "surplus_rows: count 1, observed 0.25" in capsys.readouterr().err
+    assert not list((tmp_path / "lake").rglob("*.parquet"))
 
 
 def test_the_streams_feed_each_other(spark, cli, stored, topic, tmp_path):
@@ -96,6 +118,7 @@ def test_labels_training_and_scoring(cli, stored):
         ("validate-scores --source %pd_scores.parquet --pd-column pd", "present(pd)"),
         ("gold-ready --source @nowhere --first 2023-12-25", "no table"),
         ("gold-ready --source %gold_snapshots.parquet --first 2023-12-25 --last 2023-12-01", "lies after"),
+        ("topic-run --source %txn_messages.parquet --lake @lake --process-date 2020-01-01", "no rows for 2020-01-01"),
         ("query --name nothing --data-dir %", "unknown query"),
         (
             "daily-run --source %gold_snapshots.parquet --notices %default_events.parquet --target @out"

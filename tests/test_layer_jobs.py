@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from credit_signals.errors import QualityGateError
 from credit_signals.operators.cleaning import clean_transactions
 from credit_signals.operators.snapshots import account_totals, newest_profiles
+from credit_signals.operators.stress import daily_stress, stress_periods
 from credit_signals.periods import DateRange
 from credit_signals.plans.bronze import land_messages
 from credit_signals.plans.features import publish_features
@@ -22,7 +23,10 @@ from credit_signals.plans.gold import (
 from credit_signals.plans.silver import build_silver, build_unfiltered_silver, merge_into_silver
 from credit_signals.queries.tables import Tables
 from credit_signals.schemas import SILVER_SCHEMA
+from credit_signals.settings import BROADCAST_IDS
+from credit_signals.sources import event_tables
 from credit_signals.sources.layers import read_layer
+from credit_signals.sources.published import PublishedFolder
 from credit_signals.sources.versioned import VersionedTable
 from credit_signals.sources.workspace import materialize
 from tests.support.builders import bronze, event, gold, messages, snapshot, utc
@@ -65,6 +69,24 @@ def test_a_merge_equals_a_rebuild_and_touches_only_dates_with_new_events(spark,
     assert data_files(tmp_path / "event_date=2024-03-05") == tuesday_files
 
 
+def test_a_large_merge_compares_no_more_rows_when_silver_grows_tenfold(spark, tmp_path, configure):
+    configure({BROADCAST_IDS.key: "50"})
+    narrow, compared = event_tables._possible_matches, []
+
+    def narrow_and_count(*args):
+        compared.append(narrow(*args).count())
+        return narrow(*args)
+
+    for size in (500, 5_000):
+        stored = [event(n, n, 5.0, f"2024-03-0{1 + n % 5}T{n % 23:02d}:00:00") for n in range(size)]
+        increment = stored[:60] + [event(-n, n, 5.0, "2024-03-05T23:30:00") for n in range(1, 1_001)]
+        build_silver(bronze(spark, *stored, increment[-1]), target := str(tmp_path / str(size)))
+        with mock.patch.object(event_tables, "_possible_matches", narrow_and_count):
+            merge_into_silver(bronze(spark, *increment), target)
+        assert read_layer(spark, target).count() == size + 1_000
+    assert 61 <= compared[0] <= compared[1] < 70
+
+
 def test_a_clock_beyond_the_calendar_does_not_stop_a_merge(spark, tmp_path):
     wrong_clocks = bronze(spark, event(1, 1, 5.0, "9999-12-31T23:00:00-08:00"), event(2, 1, 5.0, "0001-01-01"))
     for _ in range(2):
@@ -93,6 +115,35 @@ def test_rolled_totals_equal_a_rebuild_and_a_day_applies_once(spark, awkward_dir
     assert data_files(tmp_path) == files
 
 
+@pytest.mark.parametrize("landed", ["2024-03-04T09:00", "2024-03-03T09:00"])
+def test_totals_recover_when_silver_catches_up_after_the_job(spark, tmp_path, landed):
+    known = event(1, 1, 70.0, "2024-03-04", landed="2024-03-04T08:00")
+    totals = VersionedTable(spark, str(tmp_path))
+    start_totals(clean_transactions(bronze(spark, known)), totals, MONDAY)
+    silver = materialize(clean_transactions(bronze(spark, known, event(2, 1, 500.0, "2024-02-04", landed=landed))))
+    for day, spend in ((TUESDAY, 570.0), (WEDNESDAY, 70.0)):
+        assert_same_rows(refresh_totals(silver, totals, day).select("change_type", "new_spend"), [("update", spend)])
+
+
+def test_late_and_corrected_snapshots_give_the_history_of_a_rebuild(spark, tmp_path):
+    history = VersionedTable(spark, str(tmp_path))
+    calm = [snapshot(account, day) for account in (1, 2) for day in (MONDAY, WEDNESDAY)]
+    merge_stress_history(gold(spark, *calm), history)
+    for late in (snapshot(1, TUESDAY, 50_000.0, 1), snapshot(1, TUESDAY)):
+        merge_stress_history(gold(spark, late), history)
+        assert_same_rows(history.read(), stress_periods(daily_stress(gold(spark, *calm, late))))
+
+
+def test_a_newer_snapshot_leaves_closed_periods_untouched(spark, tmp_path):
+    history = VersionedTable(spark, str(tmp_path))
+    merge_stress_history(gold(spark, snapshot(1, MONDAY), snapshot(1, TUESDAY, 50_000.0, 1)), history)
+    files = set(history.read().inputFiles())
+    merge_stress_history(gold(spark, snapshot(1, WEDNESDAY)), history)
+    rewritten = spark.read.parquet(*set(history.read().inputFiles()) - files)
+    assert_same_rows(rewritten.select("valid_from"), [(TUESDAY,), (WEDNESDAY,)])
+    assert history.read().count() == 3
+
+
 def test_the_order_and_repetition_of_snapshots_do_not_matter(spark, awkward_dir, tmp_path):
     snapshots, current = Tables(spark, awkward_dir).gold(), VersionedTable(spark, str(tmp_path))
     for part in (2, 0, 1, 2):
@@ -118,11 +169,11 @@ def test_merging_a_snapshot_closes_and_opens_stress_periods_once(spark, tmp_path
 
 def test_a_failed_gate_keeps_the_old_features(spark, tmp_path):
     snapshots = gold(spark, snapshot(1, MONDAY), snapshot(1, TUESDAY, spend=-90.0))
-    features = VersionedTable(spark, str(tmp_path))
+    features = PublishedFolder(spark, str(tmp_path / "features"))
     publish_features(snapshots, features, MONDAY)
     files = data_files(tmp_path)
     for day, named in {TUESDAY: r"non_negative\(spend_30d\), non_negative\(spend_per", WEDNESDAY: "not_empty"}.items():
         with pytest.raises(QualityGateError, match=named):
             publish_features(snapshots, features, day)
     assert data_files(tmp_path) == files
-    assert_same_rows(features.read(), [(1, 90.0, 3, 30.0, 0)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "features")), [(1, 90.0, 3, 30.0, 0)])

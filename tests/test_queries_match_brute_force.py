@@ -13,6 +13,7 @@ FITTING_QUERIES = [
     "cross_validated_pd",
     "out_of_time_validation",
     "daily_pd_run",
+    "topic_to_metrics_run",
     "pd_from_transactions",
     "full_signal_challenger",
     "recalibrate_scores",

@@ -8,8 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from credit_signals.errors import CreditSignalsError
+from credit_signals.plans.bronze import land_messages
+from credit_signals.plans.lake import refresh_lake
 from credit_signals.schemas import BRONZE_SCHEMA, MESSAGE_SCHEMA
 from credit_signals.settings import BATCH_FILES
+from credit_signals.sources.files import Location
 from credit_signals.sources.layers import append_layer, read_layer, stream_layer
 from credit_signals.sources.versioned import VersionedTable, read_live
 from credit_signals.streaming import accounts, feed
@@ -19,6 +22,7 @@ from tests.support.compare import assert_same_rows
 SMALL = event(1, 1, 10.0, "2024-03-31T12:00:00")
 LARGE = event(2, 1, 60.0, "2024-03-31T13:00:00")
 LATE = event(3, 1, 80.0, "2024-03-22", "M2")
+TOMORROW = event(5, 3, 7.0, "2024-04-01")
 LARGE_AGAIN = (*LARGE[:6], utc("2024-06-01"))
 
 
@@ -32,7 +36,9 @@ class Stream:
     def run(self, delivery=None):
         if delivery is not None:
             append_layer(delivery.coalesce(1), self.inbox)
-        self.job(stream_layer(self.spark, self.inbox, self.schema), self.target, self.checkpoint).awaitTermination()
+        query = self.job(stream_layer(self.spark, self.inbox, self.schema), self.target, self.checkpoint)
+        query.awaitTermination()
+        return query.lastProgress
 
     def run_and_crash_after(self, owner, name, delivery):
         """Fail between the batch's last write and its commit, then restart, so that the batch is run again."""
@@ -56,6 +62,24 @@ def test_each_message_lands_once(spark, tmp_path):
     assert_same_rows(landed.select("topic_offset", "transaction_id"), [(0, 1), (1, None), (5, 1)])
 
 
+def test_batch_stream_and_refresh_share_bronze_across_a_crash(spark, tmp_path):
+    stream = Stream(spark, tmp_path, MESSAGE_SCHEMA, feed.ingest_incremental)
+    stream.target = str(tmp_path / "lake/bronze")
+    first, second, third, fourth = (messages(spark, event(n, n, 5.0, "2024-03-30"), first_offset=n) for n in range(4))
+    land_messages(first, stream.target)
+    append_layer(second, stream.inbox)
+    stream.run_and_crash_after(Location, "move_to", third)
+    training = refresh_lake(fourth, str(tmp_path / "lake"), date(2024, 3, 31))
+    for layer in (read_layer(spark, stream.target), training):
+        assert_same_rows(layer.select("account_id"), [(0,), (1,), (2,), (3,)])
+
+
+def test_a_folder_with_a_file_sinks_log_is_refused(spark, tmp_path):
+    (tmp_path / "_spark_metadata").mkdir()
+    with pytest.raises(CreditSignalsError, match="hide new files"):
+        land_messages(messages(spark, SMALL), str(tmp_path))
+
+
 def test_a_backlog_is_landed_in_several_batches(spark, tmp_path, configure):
     configure({BATCH_FILES.key: "1"})
     stream = Stream(spark, tmp_path, MESSAGE_SCHEMA, feed.ingest_incremental)
@@ -102,22 +126,26 @@ def test_feed_health(spark, tmp_path):
 def test_profiles(spark, tmp_path):
     job = partial(accounts.stream_account_profiles, as_of=date(2024, 3, 31))
     stream = Stream(spark, tmp_path, BRONZE_SCHEMA, job)
-    stream.run(bronze(spark, SMALL, LARGE, event(4, 2, 45_000.0, "2024-03-01", None)))
+    progress = stream.run(bronze(spark, SMALL, LARGE, event(4, 2, 45_000.0, "2024-03-01", None), TOMORROW))
+    assert (progress["numInputRows"], progress["stateOperators"]) == (4, [])
     stream.run_and_crash_after(VersionedTable, "upsert", bronze(spark, LARGE_AGAIN, LATE))
     expected = [(1, 150.0, 3, 1300**0.5, 2, 0, 0), (2, 45_000.0, 1, None, 0, 30, 1)]
     assert_same_rows(read_live(spark, stream.target), expected)
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
     stream.job = partial(accounts.stream_account_profiles, as_of=date(2024, 4, 1))
-    with pytest.raises(CreditSignalsError, match="2024-03-31"):
+    stream.run()
+    assert_same_rows(read_live(spark, stream.target), [(1, 150.0, 3, 1300**0.5, 2, 1, 0), (3, 7.0, 1, None, 1, 0, 0)])
+    stream.job = job
+    with pytest.raises(CreditSignalsError, match="2024-03-02"):
         stream.run()
 
 
-@pytest.mark.parametrize("horizon", [None, "90 days"])
-def test_sliding_windows(spark, tmp_path, horizon):
-    stream = Stream(spark, tmp_path, BRONZE_SCHEMA, partial(accounts.stream_sliding_spend, replay_horizon=horizon))
-    stream.run(bronze(spark, LARGE))
-    stream.run_and_crash_after(VersionedTable, "upsert", bronze(spark, LARGE_AGAIN, LATE))
+@pytest.mark.parametrize("deliveries", [([LARGE], [LARGE_AGAIN, LATE]), ([LARGE_AGAIN], [LATE, LARGE])])
+def test_sliding_windows(spark, tmp_path, deliveries):
+    stream = Stream(spark, tmp_path, BRONZE_SCHEMA, accounts.stream_sliding_spend)
+    progress = stream.run(bronze(spark, *deliveries[0]))
+    assert (progress["numInputRows"], progress["stateOperators"]) == (1, [])
+    stream.run_and_crash_after(VersionedTable, "upsert", bronze(spark, *deliveries[1]))
     windows = read_live(spark, stream.target).select("window_start", "spend")
     starts = {(2, 27): 80.0, (3, 8): 140.0, (3, 18): 140.0, (3, 28): 60.0}
     assert_same_rows(windows, [(datetime(2024, *start), spend) for start, spend in starts.items()])
