@@ -20,18 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from credit_signals.llm.arrays import pack_columns, run_starts, split_by, sum_by_key, unpack_columns
+from credit_signals.llm.measures import small_batches
 from credit_signals.llm.shards import probe_shards, stream_shards
 from credit_signals.llm.text import or_empty
-from credit_signals.llm.vocabulary import (
-    END,
-    UNKNOWN,
-    WORD_BITS,
-    WORD_MASK,
-    Vocabulary,
-    bigram_of,
-    count_vocabulary,
-    text_blocks,
-)
+from credit_signals.llm.vocabulary import END, UNKNOWN, WORD_BITS, WORD_MASK, Vocabulary, bigram_of, count_vocabulary
 from credit_signals.session import overridden
 from credit_signals.sources.workspace import materialize
 
@@ -40,7 +32,7 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 # Log probabilities are summed as whole multiples of this, so that the order of addition cannot change a score.
 _COST_UNIT = 2.0**-24
 _TEXT_BYTES_PER_TASK = 64 * 2**20
-_MERGE_ENTRIES = 2**21
+_MERGE_ENTRIES = 2**20
 _BUNDLE_SCHEMA = "shard long, bundle binary"
 _ANSWER_COLUMNS = ("id", "cost", "n_trigrams", "n_ends")
 
@@ -58,7 +50,7 @@ class TrigramModel:
 
     @classmethod
     def train(
-        cls, docs: DataFrame, text_col: str = "text", vocabulary_size: int = 500_000, shard_words: int = 2**20
+        cls, docs: DataFrame, text_col: str = "text", vocabulary_size: int = 500_000, shard_words: int = 2**19
     ) -> "TrigramModel":
         """Count every trigram of every row; a null text is empty. A shard covers about ``shard_words`` of them.
 
@@ -66,7 +58,7 @@ class TrigramModel:
         """
         spark = docs.sparkSession
         texts = docs.select(or_empty(text_col).alias("text"))
-        with overridden(spark, _FREE_SHUFFLES):
+        with overridden(spark, _FREE_SHUFFLES), small_batches(spark):
             vocabulary = count_vocabulary(texts, vocabulary_size)
             shared = spark.sparkContext.broadcast(tuple(vocabulary))
             n_shards = _Layout(vocabulary, shard_words).n_shards
@@ -92,7 +84,7 @@ class TrigramModel:
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         replicas = math.ceil(text_bytes / waves / self.n_shards / _TEXT_BYTES_PER_TASK)
         wave = F.pmod(F.xxhash64("id"), waves)
-        with overridden(docs.sparkSession, _FREE_SHUFFLES):
+        with overridden(docs.sparkSession, _FREE_SHUFFLES), small_batches(docs.sparkSession):
             parts = [materialize(self._costs(texts.where(wave == number), replicas)) for number in range(waves)]
         perplexity = F.exp(F.col("cost") * _COST_UNIT / F.col("n_trigrams"))
         n_words = F.col("n_trigrams") - F.col("n_ends")
@@ -106,10 +98,11 @@ class TrigramModel:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vocabulary = Vocabulary(*shared.value)
             layout = _Layout(vocabulary, shard_words)
-            for block in text_blocks(batches):
+            for block in batches:
                 rows, keys = vocabulary.trigrams(block["text"])
                 bundles = _bundles(layout.shard_of_trigram(keys), block["id"].to_numpy()[rows], keys, pack_columns)
                 yield bundles.append_column("block", pa.repeat(block["id"][0], bundles.num_rows))
+            pa.default_memory_pool().release_unused()
 
         def open_shard(parts: list[dict]) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
             bigram_level, trigram_level = (
@@ -200,7 +193,7 @@ def _count_trigrams(texts: DataFrame, shared: Broadcast, shard_words: int) -> Da
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(*shared.value)
         layout = _Layout(vocabulary, shard_words)
-        for block in text_blocks(batches):
+        for block in batches:
             keys, counts = np.unique(vocabulary.trigrams(block["text"])[1], return_counts=True)
             yield _bundles(layout.shard_of_trigram(keys), keys, counts, _pack_counts)
 

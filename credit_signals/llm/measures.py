@@ -1,19 +1,35 @@
-"""Computing one number from each whole text in Python."""
+"""Passing whole texts through Python in bounded memory."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from credit_signals.llm.text import or_empty
+from credit_signals.session import overridden
+from credit_signals.settings import Limit
+from credit_signals.sources.workspace import materialize
+
+# A batch that goes to Python ends with the row that takes it beyond this many bytes.
+BATCH_BYTES = Limit("spark.credit_signals.pythonBatchBytes", 3 * 2**20)
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Have the actions in the block send Python batches of about ``BATCH_BYTES``.
+
+    A batch is copied several times outside the heap, and some copies last until the next garbage collection. With
+    rows as long as documents, Spark's own limit lets that add up to hundreds of megabytes an executor.
+    """
+    return overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES.of(spark))})
 
 
 def measure_texts(docs: DataFrame, measure: Callable[[bytes], int], name: str, id_col: str, text_col: str) -> DataFrame:
-    """Each row's ``id`` and, as the 64-bit column ``name``, the ``measure`` of its text in UTF-8; null is empty.
+    """A stored table of each row's ``id`` and, as the 64-bit column ``name``, the ``measure`` of its text in UTF-8.
 
-    A scalar UDF would do, but the executor keeps every row that it has sent to one until the answer is back.
+    A null text is empty. A scalar UDF would do, but the executor keeps each row sent to one until it is answered.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -22,4 +38,5 @@ def measure_texts(docs: DataFrame, measure: Callable[[bytes], int], name: str, i
             yield pa.record_batch({"id": batch["id"], name: values})
 
     texts = docs.select(F.col(id_col).alias("id"), or_empty(text_col).cast("binary").alias("text"))
-    return texts.mapInArrow(apply, texts.select("id").schema.add(name, LongType()))
+    with small_batches(docs.sparkSession):
+        return materialize(texts.mapInArrow(apply, texts.select("id").schema.add(name, LongType())))

@@ -49,7 +49,7 @@ def near_duplicates(
     without an id link others; a group of only such rows has a null ``component_id``. Repeated rows share their
     outcome. ``region_rows`` and ``tile_rows`` shape the work, not the result.
     """
-    marked = materialize(fingerprints(docs, shingle_words, id_col, text_col))
+    marked = fingerprints(docs, shingle_words, id_col, text_col)
     distinct = materialize(marked.groupBy("fingerprint").agg(F.min("id").alias("first_id")))
     roots = connected_components(close_fingerprints(distinct, radius, region_rows, tile_rows))
     joined = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")

@@ -6,7 +6,6 @@ the key without its last field is the context, and sorting gathers everything th
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +14,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from credit_signals.llm.arrays import run_starts
 from credit_signals.sources.workspace import materialized
 
 WORD_BITS = 21
@@ -23,8 +21,6 @@ WORD_MASK = 2**WORD_BITS - 1
 UNKNOWN, START, END, FIRST_WORD = range(4)
 MAX_WORD_BYTES = 64
 
-_BLOCK_BYTES = 4 * 2**20
-
 
 class Vocabulary(NamedTuple):
     """The ``words`` numbered from ``FIRST_WORD``, how often each number occurred, and how many words have none."""
@@ -75,14 +71,6 @@ def bigram_of(trigrams: np.ndarray) -> np.ndarray:
     return trigrams >> 2 * WORD_BITS << WORD_BITS | trigrams & WORD_MASK
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches with a non-null ``text`` column into blocks of whole rows and a few megabytes."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy())
-        for start, end in pairwise([*run_starts(ends // _BLOCK_BYTES), batch.num_rows]):
-            yield batch.slice(start, end - start)
-
-
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words end to end, and the row that each came from."""
     pieces = pc.ascii_split_whitespace(texts)
@@ -93,6 +81,7 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's word counts, and its number of texts as the count of the null word."""
-    for block in text_blocks(batches):
+    for block in batches:
         yield pa.record_batch(pc.value_counts(_split(block["text"])[0]).flatten(), names=["word", "n"])
         yield pa.record_batch({"word": pa.nulls(1, pa.binary()), "n": [block.num_rows]})
+    pa.default_memory_pool().release_unused()
