@@ -20,7 +20,7 @@ from credit_signals.periods import DateRange
 from credit_signals.plans.features import build_training_set, gold_of
 from credit_signals.plans.modelling import class_sizes, judge_holdout, require_both_classes, save_model
 from credit_signals.plans.progress import Attempt
-from credit_signals.schemas import ACCOUNT, MODEL_INPUTS, PROCESS_DATE, STRESS_FLAG
+from credit_signals.schemas import ACCOUNT, MODEL_INPUTS, STRESS_FLAG
 from credit_signals.sources.layers import read_layer, replace_layer
 from credit_signals.sources.published import PublishedFolder
 from credit_signals.sources.small_tables import table_of_objects

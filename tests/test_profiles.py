@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from credit_signals.errors import MissingColumnsError
-from credit_signals.operators.cleaning import clean_transactions, clean_transactions_of, rejected_rows
+from credit_signals.operators.cleaning import clean_transactions, clean_transactions_of
 from credit_signals.operators.features import account_features, training_set
 from credit_signals.operators.point_in_time import point_in_time_features
 from credit_signals.operators.profiles import (
@@ -15,6 +15,7 @@ from credit_signals.operators.profiles import (
     merge_account_metrics,
     rolling_profiles,
 )
+from credit_signals.operators.silver_layout import judged_loads, rejected_rows
 from credit_signals.periods import DateRange
 from credit_signals.queries.tables import Tables
 from credit_signals.settings import HOT_KEY_ROWS
@@ -68,7 +69,7 @@ def test_silver_keeps_valid_events_once_and_spares_shared_ids(spark):
 
 
 def test_rejects_and_silver_add_up_to_bronze(spark):
-    rejects = rejected_rows(bronze(spark, *EVENTS), clean_transactions(bronze(spark, *EVENTS)))
+    rejects = rejected_rows(judged_loads(bronze(spark, *EVENTS)))
     first, second = datetime(2024, 4, 5), datetime(2024, 4, 6)
     reasons = {8: "bad_amount", 9: "bad_amount", 13: "missing_id", 14: "bad_time"}
     expected = [(txn, first, reason) for txn, reason in reasons.items()] + [(12, second, "replay")]
