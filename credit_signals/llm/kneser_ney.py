@@ -23,7 +23,16 @@ from credit_signals.llm.arrays import pack_columns, run_starts, split_by, sum_by
 from credit_signals.llm.measures import small_batches
 from credit_signals.llm.shards import probe_shards, stream_shards
 from credit_signals.llm.text import or_empty
-from credit_signals.llm.vocabulary import END, UNKNOWN, WORD_BITS, WORD_MASK, Vocabulary, bigram_of, count_vocabulary
+from credit_signals.llm.vocabulary import (
+    END,
+    UNKNOWN,
+    WORD_BITS,
+    WORD_MASK,
+    Vocabulary,
+    bigram_of,
+    count_vocabulary,
+    repeats_word,
+)
 from credit_signals.session import overridden
 from credit_signals.sources.workspace import materialize
 
@@ -34,7 +43,7 @@ _COST_UNIT = 2.0**-24
 _TEXT_BYTES_PER_TASK = 64 * 2**20
 _MERGE_ENTRIES = 2**20
 _BUNDLE_SCHEMA = "shard long, bundle binary"
-_ANSWER_COLUMNS = ("id", "cost", "n_trigrams", "n_ends")
+_ANSWER_COLUMNS = ("id", "cost", "n_trigrams", "n_ends", "n_repeats")
 
 
 @dataclass(frozen=True)
@@ -77,6 +86,7 @@ class TrigramModel:
     ) -> DataFrame:
         """Each id with ``n_words`` and the ``perplexity`` of its whole text, the end of the text included.
 
+        ``n_repeats`` counts the words of the vocabulary that directly follow themselves.
         The documents are scored in ``waves`` parts, one after the other, which divides the scratch space needed.
         A null text is empty. Rows that share an id are scored together, and rows without one are left out.
         """
@@ -89,7 +99,7 @@ class TrigramModel:
         perplexity = F.exp(F.col("cost") * _COST_UNIT / F.col("n_trigrams"))
         n_words = F.col("n_trigrams") - F.col("n_ends")
         return reduce(DataFrame.union, parts).select(
-            F.col("id").alias(id_col), n_words.alias("n_words"), perplexity.alias("perplexity")
+            F.col("id").alias(id_col), n_words.alias("n_words"), perplexity.alias("perplexity"), "n_repeats"
         )
 
     def _costs(self, texts: DataFrame, replicas: int) -> DataFrame:
@@ -284,7 +294,7 @@ def _answer(bundle: bytes, probabilities: Callable[[np.ndarray], np.ndarray]) ->
     costs = np.empty(len(keys), np.int64)
     costs[order] = np.rint(-np.log(probabilities(keys[order])) / _COST_UNIT)
     starts = run_starts(ids)
-    summed = (costs, np.ones_like(costs), keys & WORD_MASK == END)
+    summed = (costs, np.ones_like(costs), keys & WORD_MASK == END, repeats_word(keys))
     return pack_columns(ids[starts], *(np.add.reduceat(values, starts, dtype=np.int64) for values in summed))
 
 

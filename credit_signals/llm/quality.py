@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from credit_signals.functions.columns import is_true
 from credit_signals.functions.draws import SEED, keyed_uniform
 from credit_signals.llm.joins import look_up, with_ids
 from credit_signals.llm.kneser_ney import TrigramModel
 from credit_signals.llm.text import or_empty
 from credit_signals.sources.workspace import materialize
 
-# Quantiles are read off a histogram of all perplexities, rounded up to steps of one per cent.
+# Quantiles are read off a histogram of all scores, rounded up to steps of one per cent.
 _STEP = 1.01
 
 
@@ -20,6 +21,7 @@ def judge_quality(
     margin: float = 1.5,
     word_noise: float = 7.0,
     held_out_share: float = 0.2,
+    usual_repeats: float = 0.04,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
@@ -35,21 +37,27 @@ def judge_quality(
     the ``quantile`` of its held-out floors, and the median perplexity of all its documents that were not trained on.
     The median protects a language with little or no trusted text. Copies count once in both, however many.
 
+    A frequent word costs little however often it is said in a row, so perplexity flatters such text too. The share of
+    words that follow themselves, less two standard errors, is therefore a second score, ``repeat_floor``. Its
+    ``repeat_cutoff`` is found in the same way, with shares below ``usual_repeats`` counted as that.
+
     Returns a row per input row with an id: the id, the language, ``role`` (``trained``, ``held_out`` or null),
-    ``n_words``, ``perplexity``, ``perplexity_floor``, ``cutoff`` and ``kept``. A text that is null or has no words
+    ``n_words``, ``perplexity``, both floors, both cutoffs and ``kept``. A text that is null or has no words
     is rejected. Null and empty languages are one language. Rows that share an id are scored as one text, and rows
     without an id are not judged. With no trusted text, all words score alike and every text with words is kept.
     """
+    if usual_repeats <= 0:
+        raise ValueError("usual_repeats must be above 0")
     is_held_out = keyed_uniform("held-out", seed, "id") < held_out_share
     roles = trusted.select(F.col(id_col).alias("id")).distinct()
     roles = roles.withColumn("role", F.when(is_held_out, "held_out").otherwise("trained"))
     corpus = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     model = TrigramModel.train(with_ids(corpus, roles.where("role = 'trained'"), "id"))
     scored = corpus.drop("text").join(model.perplexities(corpus, "id"), "id").join(roles, "id", "left")
-    floor = F.col("perplexity") * F.exp(-word_noise / F.sqrt(F.col("n_words") + 1))
-    scored = materialize(scored).withColumns({"language": or_empty("lang"), "perplexity_floor": floor})
-    kept = (F.col("n_words") > 0) & F.coalesce(F.col("perplexity_floor") <= F.col("cutoff"), F.lit(True))
-    return look_up(scored, _cutoffs(scored, quantile, margin), "language").select(
+    scored = _with_floors(materialize(scored), word_noise).withColumn("language", or_empty("lang"))
+    is_beyond = (F.col("perplexity_floor") > F.col("cutoff")) | (F.col("repeat_floor") > F.col("repeat_cutoff"))
+    kept = (F.col("n_words") > 0) & ~is_true(is_beyond)
+    return look_up(scored, _cutoffs(scored, quantile, margin, usual_repeats), "language").select(
         F.col("id").alias(id_col),
         F.col("lang").alias(lang_col),
         "role",
@@ -57,26 +65,46 @@ def judge_quality(
         "perplexity",
         "perplexity_floor",
         "cutoff",
+        "repeat_floor",
+        "repeat_cutoff",
         kept.alias("kept"),
     )
 
 
-def _cutoffs(scored: DataFrame, quantile: float, margin: float) -> DataFrame:
-    """Each language's cutoff; null if all its texts were trained on or have no words."""
+def _with_floors(scored: DataFrame, word_noise: float) -> DataFrame:
+    length = F.col("n_words") + 1
+    # The square root of a count has a standard error of about a half.
+    sure_repeats = F.greatest(F.sqrt("n_repeats") - 1, F.lit(0.0)) ** 2
+    perplexity_floor = F.col("perplexity") * F.exp(-word_noise / F.sqrt(length))
+    return scored.withColumns({"perplexity_floor": perplexity_floor, "repeat_floor": sure_repeats / length})
+
+
+def _cutoffs(scored: DataFrame, quantile: float, margin: float, usual_repeats: float) -> DataFrame:
+    """Each language's ``cutoff`` and ``repeat_cutoff``; null if all its texts were trained on or have no words."""
+
+    def sample(cutoff: str, name: str, share: float, is_member: Column, value: Column) -> Column:
+        own = F.when(is_member & (F.col("n_words") > 0), value)
+        fields = {"of": cutoff, "sample": name, "share": float(share), "value": own}
+        return F.struct(*[F.lit(content).alias(field) for field, content in fields.items()])
 
-    def sample(name: str, share: float, is_member: Column, value: str) -> Column:
-        own = F.when(is_member & (F.col("n_words") > 0), F.col(value))
-        return F.struct(F.lit(name).alias("sample"), F.lit(float(share)).alias("share"), own.alias("value"))
+    def from_quantiles(cutoff: str) -> Column:
+        own = F.when(F.col("of") == cutoff, F.col("step"))
+        steps = [F.min(F.when(F.col("sample") == name, own)) for name in ("held_out", "unseen")]
+        return (margin * F.pow(F.lit(_STEP), F.greatest(*steps))).alias(cutoff)
 
+    is_held_out, is_unseen = F.col("role") == "held_out", ~F.col("role").eqNullSafe("trained")
+    repeats = F.greatest("repeat_floor", F.lit(usual_repeats))
     samples = F.array(
-        sample("held_out", quantile, F.col("role") == "held_out", "perplexity_floor"),
-        sample("unseen", 0.5, ~F.col("role").eqNullSafe("trained"), "perplexity"),
+        sample("cutoff", "held_out", quantile, is_held_out, F.col("perplexity_floor")),
+        sample("cutoff", "unseen", 0.5, is_unseen, F.col("perplexity")),
+        sample("repeat_cutoff", "held_out", quantile, is_held_out, repeats),
+        sample("repeat_cutoff", "unseen", 0.5, is_unseen, repeats),
     )
-    values = scored.select("language", F.inline(samples)).distinct()
+    # Copies are told by their equal perplexity.
+    values = scored.select("language", "perplexity", F.inline(samples)).distinct()
     step = F.ceil(F.log(_STEP, "value")).alias("step")
-    histogram = values.groupBy("language", "sample", "share", step).agg(F.count("value").alias("n"))
-    whole = Window.partitionBy("language", "sample")
+    histogram = values.groupBy("language", "of", "sample", "share", step).agg(F.count("value").alias("n"))
+    whole = Window.partitionBy("language", "of", "sample")
     is_reached = F.sum("n").over(whole.orderBy("step")) >= F.col("share") * F.sum("n").over(whole)
-    reached = histogram.select("language", "sample", F.when(is_reached, F.col("step")).alias("step"))
-    quantiles = [F.min(F.when(F.col("sample") == name, F.col("step"))) for name in ("held_out", "unseen")]
-    return reached.groupBy("language").agg((margin * F.pow(F.lit(_STEP), F.greatest(*quantiles))).alias("cutoff"))
+    reached = histogram.select("language", "of", "sample", F.when(is_reached, F.col("step")).alias("step"))
+    return reached.groupBy("language").agg(from_quantiles("cutoff"), from_quantiles("repeat_cutoff"))

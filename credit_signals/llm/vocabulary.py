@@ -71,6 +71,12 @@ def bigram_of(trigrams: np.ndarray) -> np.ndarray:
     return trigrams >> 2 * WORD_BITS << WORD_BITS | trigrams & WORD_MASK
 
 
+def repeats_word(trigrams: np.ndarray) -> np.ndarray:
+    """Whether each trigram ends in the same known word twice."""
+    last = trigrams & WORD_MASK
+    return (last == trigrams >> 2 * WORD_BITS) & (last >= FIRST_WORD)
+
+
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words end to end, and the row that each came from."""
     pieces = pc.ascii_split_whitespace(texts)

@@ -45,6 +45,9 @@ class PlainModel:
         taken = discounts[np.minimum(list(followers.values()), 3)].sum()
         return (count - discounts[min(count, 3)] + taken * self.probability(gram[1:])) / sum(followers.values())
 
+    def repeats(self, text):
+        return sum(last == before and last in self.known for _, before, last in self.trigrams(text))
+
     def perplexity(self, text):
         grams = Counter(self.trigrams(text))
         chances = {gram: self.probability(gram) / (self.class_size if gram[-1] == "<unk>" else 1) for gram in grams}
@@ -71,8 +74,8 @@ def test_sharded_perplexities_equal_those_of_a_plain_model(table, odd_texts):
     model = TrigramModel.train(table("text string", [(text,) for text in training]).repartition(3), shard_words=200)
     rows = odd_texts + list(enumerate([*training[:9], *(prose(n, 30) for n in range(100, 120))], 100))
     expected = [
-        (doc_id, times * len((text or "").encode().split()), plain.perplexity(text or ""))
-        for (doc_id, text), times in Counter(rows).items()
+        (doc_id, times * len(text.encode().split()), plain.perplexity(text), times * plain.repeats(text))
+        for (doc_id, text), times in Counter((doc_id, text or "") for doc_id, text in rows).items()
         if doc_id is not None
     ]
     assert model.n_shards > 20
@@ -85,7 +88,7 @@ def test_unseen_good_documents_are_kept_and_junk_is_rejected(spark, larger_sampl
     unseen = verdicts.join(labels.where("doc_id % 3 = 0"), "doc_id").toPandas()
     kept = unseen.groupby("quality")["kept"].mean()
     assert kept[1] > 0.99
-    assert kept[0] < 0.25
+    assert kept[0] < 0.1
 
 
 def test_each_language_has_its_own_cutoff_and_odd_rows_their_stated_results(table):
@@ -99,6 +102,20 @@ def test_each_language_has_its_own_cutoff_and_odd_rows_their_stated_results(tabl
     assert_same_rows(verdicts.select("doc_id", "kept"), expected)
 
 
+def test_cheap_repeated_words_are_rejected_unless_the_language_repeats_its_words(table):
+    def stuttered(text, times):
+        return " ".join(word for word in text.split() for _ in range(times))
+
+    # Made-up languages: in "rr", good text says every word twice.
+    rows = [(n, prose(n, 80), "en") for n in range(100)]
+    rows += [(n, stuttered(prose(n, 40), 2), "rr") for n in range(100, 200)]
+    rows += [(200, stuttered(prose(200, 40), 2), "en"), (201, "w0 " * 80, "en"), (202, "w0 w0 w1", "en")]
+    trusted = table("doc_id long", [(n,) for n in range(200) if n % 4])
+    verdicts = judge_quality(table("doc_id long, text string, lang string", rows), trusted)
+    rejected = verdicts.where("NOT kept").selectExpr("doc_id", "perplexity_floor <= cutoff")
+    assert_same_rows(rejected, [(200, True), (201, True)])
+
+
 def test_without_trusted_text_every_document_with_words_is_kept(table):
     docs = table("doc_id long, text string, lang string", [(1, "some words", "en"), (2, "#", "en"), (3, "", "en")])
     verdicts = judge_quality(docs, table("doc_id long", []))
