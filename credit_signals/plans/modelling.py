@@ -3,6 +3,7 @@
 A model folder holds ``coefficients`` (or ``forest``), and the scored ``holdout`` and its ``metrics`` if any.
 """
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from itertools import product
@@ -29,7 +30,8 @@ from credit_signals.operators.sampling import (
 from credit_signals.operators.scoring import coefficient_table, score_pd
 from credit_signals.plans.features import gold_of
 from credit_signals.schemas import ACCOUNT, LABEL, MODEL_INPUTS, STRESS_FLAG
-from credit_signals.sources.layers import replace_layer
+from credit_signals.sources.layers import read_layer, replace_layer
+from credit_signals.sources.published import PublishedFolder
 from credit_signals.sources.small_tables import small_table
 from credit_signals.sources.workspace import materialize
 
@@ -127,14 +129,17 @@ def train_nonlinear_challenger(labelled: DataFrame, target: str) -> DataFrame:
 def publish_scores(accounts: DataFrame, coefficients: DataFrame, target: str) -> DataFrame:
     """Score accounts with every stored model, check the scores, and replace them, partitioned by model.
 
+    The scores are computed once and checked as written, before they go live; a failed check leaves the earlier ones.
     Accounts with an unusable input are written with a null score.
     """
-    scored = score_pd(accounts, coefficients)
-    enforce(scored.where(has_inputs()), pd_checks(scored))
-    scores = scored.select(ACCOUNT, "model_version", "y_score")
-    stored = replace_layer(scores, target, "model_version", rebalance=False)
+    # NaN marks a score that is missing without that excuse, and fails the check.
+    y_score = F.coalesce("y_score", F.when(has_inputs(), math.nan)).alias("y_score")
+    scores = score_pd(accounts, coefficients).select(ACCOUNT, "model_version", y_score)
+    with PublishedFolder(accounts.sparkSession, target).staging() as staged:
+        written = replace_layer(scores, staged.path, "model_version", rebalance=False)
+        enforce(written.where(F.col("y_score").isNotNull()), pd_checks(written))
     # Spark reads a partition value that was empty text back as null.
-    return stored.fillna("", ["model_version"])
+    return read_layer(accounts.sparkSession, target, scores.schema).fillna("", ["model_version"])
 
 
 def pd_from_transactions(silver: DataFrame, notices: DataFrame, as_of: date, target: str) -> DataFrame:

@@ -101,7 +101,7 @@ def nonlinear_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_pd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's PD under every stored model."""
     tables = Tables(spark, data_dir)
-    return modelling.publish_scores(tables.flagged(), tables.coefficients(), work_folder(spark, "scores"))
+    return modelling.publish_scores(tables.flagged(), tables.coefficients(), f"{work_folder(spark, 'lake')}/scores")
 
 
 def score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ sibling ``.<name>.history`` for the operator to expire. A folder has one writer
 """
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,13 +38,19 @@ class PublishedFolder:
 
     def publish(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the folder's content, with a ``label`` such as their date, and return them as stored."""
+        with self.staging() as staged:
+            rows.write.parquet(staged.path)
+            (staged / f"{_LABEL}{label}").touch()
+        return read_layer(self.spark, self._live.path, rows.schema)
+
+    @contextmanager
+    def staging(self) -> Iterator[Location]:
+        """A place to write and check the next content, which goes live unless the block raises."""
         self._recover()
         with ScratchFolder(self.spark, self._history.path, "staged") as scratch:
             staged = scratch / "rows"
-            rows.write.parquet(staged.path)
-            (staged / f"{_LABEL}{label}").touch()
+            yield staged
             self.swap_in(staged)
-        return read_layer(self.spark, self._live.path, rows.schema)
 
     def swap_in(self, staged: Location) -> None:
         """Make a finished folder on the same file system the live one."""

@@ -2,19 +2,25 @@
 
 import math
 from datetime import date
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.ml.classification import LogisticRegression, RandomForestClassificationModel
 from pyspark.sql import functions as F
 
-from credit_signals.errors import ConvergenceError, MissingColumnsError, OneClassError
+from credit_signals.errors import ConvergenceError, MissingColumnsError, OneClassError, QualityGateError
 from credit_signals.operators.forest import model_matrix, score_with_forest
 from credit_signals.operators.labels import proxy_outcome
 from credit_signals.operators.logistic import fit_pd_model
 from credit_signals.operators.sampling import modelling_rows, stratified_split
 from credit_signals.operators.scoring import score_pd
-from credit_signals.plans.modelling import pd_model_report, train_full_signal_challenger, train_nonlinear_challenger
+from credit_signals.plans.modelling import (
+    pd_model_report,
+    publish_scores,
+    train_full_signal_challenger,
+    train_nonlinear_challenger,
+)
 from credit_signals.queries.tables import Tables
 from credit_signals.schemas import LABEL, MODEL_INPUTS, STRESS_FLAG
 from tests.support.brute_force import auc_and_ks, sigmoid
@@ -119,3 +125,14 @@ def test_the_full_signal_challenger_writes_its_coefficients_and_metrics(spark, a
     assert spark.read.parquet(f"{tmp_path}/coefficients").count() == 9
     metrics = spark.read.parquet(f"{tmp_path}/metrics").select("auc", "ks")
     assert_same_rows(metrics, [auc_and_ks(test["y_score"], test[LABEL])])
+
+
+@pytest.mark.parametrize(("score", "check"), [(None, "missing"), (1.5, "ceiling")])
+def test_scores_that_fail_their_check_leave_the_earlier_ones_live(spark, sample, sample_dir, tmp_path, score, check):
+    models, target = Tables(spark, sample_dir).coefficients(), f"{tmp_path}/scores"
+    earlier = publish_scores(sample, models, target).collect()
+    broken = score_pd(sample, models).withColumn("y_score", F.lit(score).cast("double"))
+    with mock.patch("credit_signals.plans.modelling.score_pd", return_value=broken):
+        with pytest.raises(QualityGateError, match=check):
+            publish_scores(sample, models, target)
+    assert_same_rows(spark.read.parquet(target).select("account_id", "model_version", "y_score"), earlier)
