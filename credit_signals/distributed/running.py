@@ -41,13 +41,7 @@ def running_totals(
 
     Aggregate ties beforehand or break them in ``order``: a sort cannot split rows that compare equal.
     """
-    return accumulate_bands(sort_into_bands(rows, group, order), group, sums, latest)
-
-
-def accumulate_bands(
-    banded: DataFrame, group: Sequence[str], sums: Sequence[str], latest: Sequence[str] = ()
-) -> DataFrame:
-    """``running_totals`` for rows that already have ``BAND`` and ``SEQUENCE`` columns."""
+    banded = sort_into_bands(rows, group, order)
     summaries = banded.groupBy(*group, BAND).agg(
         *[F.sum(name).alias(name) for name in sums],
         *[F.max_by(name, F.when(F.col(name).isNotNull(), F.col(SEQUENCE))).alias(name) for name in latest],

@@ -25,6 +25,7 @@ from credit_signals.functions.json_objects import (
 from credit_signals.functions.money import money_sum
 from credit_signals.operators.cleaning import enforce_types, event_fault
 from credit_signals.operators.decoding import decode_events
+from credit_signals.operators.silver_layout import judged_loads
 from credit_signals.periods import DateRange
 from credit_signals.schemas import ACCOUNT, CORRUPT_RECORD, EVENT_FIELDS, MESSAGE_POSITION
 
@@ -159,26 +160,20 @@ def ingestion_lag_report(silver: DataFrame, late_after_seconds: int = LATE_AFTER
     )
 
 
-def layer_reconciliation(bronze: DataFrame, silver: DataFrame, window: DateRange) -> DataFrame:
-    """Per day of loading, account for every bronze row as rejected, replayed, or kept in ``silver``.
+def layer_reconciliation(bronze: DataFrame, window: DateRange) -> DataFrame:
+    """Per day of loading, account for every bronze row as rejected, replayed, or kept in silver.
 
-    Kept rows are told apart by whether their event date lies in the gold ``window``.
+    Rows are judged in the same pass that builds silver and its quarantine. Kept rows are told apart by whether their
+    event date lies in the gold ``window``.
     """
-    load_date = event_date("ingested_at").alias("load_date")
-    landed = (
-        enforce_types(bronze)
-        .groupBy(load_date)
-        .agg(F.count("*").alias("bronze_rows"), F.count(event_fault()).alias("rejected_rows"))
-    )
-    inside = window.contains("event_date")
-    kept = silver.groupBy(load_date).agg(
-        F.count_if(~inside).alias("outside_rows"),
-        F.count_if(inside).alias("window_rows"),
-        money_sum(F.when(inside, F.col("amount"))).alias("window_spend"),
-    )
-    replayed = F.col("bronze_rows") - F.col("rejected_rows") - F.col("outside_rows") - F.col("window_rows")
-    return (
-        landed.join(kept, "load_date", "left")
-        .fillna(0)
-        .select(*landed.columns, replayed.alias("replayed_rows"), "outside_rows", "window_rows", "window_spend")
+    is_kept, inside = F.col("is_accepted"), window.contains("event_date")
+    is_rejected = event_fault().isNotNull()
+    loads = judged_loads(bronze).withColumn("event_date", event_date("event_timestamp"))
+    return loads.groupBy(event_date("ingested_at").alias("load_date")).agg(
+        F.sum("copies").alias("bronze_rows"),
+        F.sum(F.col("copies") * flag(is_rejected)).alias("rejected_rows"),
+        F.sum(F.col("copies") * flag(~is_rejected) - flag(is_kept)).alias("replayed_rows"),
+        F.count_if(is_kept & ~inside).alias("outside_rows"),
+        F.count_if(is_kept & inside).alias("window_rows"),
+        money_sum(F.when(is_kept & inside, F.col("amount"))).alias("window_spend"),
     )

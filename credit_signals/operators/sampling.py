@@ -6,10 +6,11 @@ from fractions import Fraction
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from credit_signals.distributed.running import BAND, SEQUENCE, accumulate_bands
+from credit_signals.functions.columns import flag, nested_literal
 from credit_signals.functions.draws import SEED, keyed_digest
 from credit_signals.functions.numeric import is_finite, is_label
 from credit_signals.schemas import ACCOUNT, LABEL, MODEL_INPUTS, require_columns
@@ -19,6 +20,7 @@ TRAIN, TEST = "train", "test"
 
 # Digests are uniform, so their first hexadecimal digits cut them into 4,096 even bands without a sort.
 _BAND_DIGITS = 3
+_BANDS = 16**_BAND_DIGITS
 
 
 def has_inputs(inputs: Sequence[str] = MODEL_INPUTS) -> Column:
@@ -48,29 +50,34 @@ def stratified_split(
     The test side has ``test_size`` of the rows, rounded up, and the same share of defaults as the whole,
     to the nearest row. ``randomSplit`` and ``sampleBy`` would only come close, and depend on row order.
     """
-    total, defaults = rows.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
+    shuffled, (others, defaults) = _shuffle_classes(rows, key, label, seed)
+    total = others + defaults
     test_rows = math.ceil(Fraction(str(test_size)) * total)
     test_defaults = math.floor(Fraction(test_rows * defaults, total or 1) + Fraction(1, 2))
     quota = F.when(F.col(label) == 1, test_defaults).otherwise(test_rows - test_defaults)
-    side = F.when(F.col("position") < quota, TEST).otherwise(TRAIN)
-    return _shuffle_classes(rows, key, label, seed).select(*rows.columns, side.alias("split"))
+    side = F.when(F.col("_position") < quota, TEST).otherwise(TRAIN)
+    return shuffled.select(*rows.columns, side.alias("split"))
 
 
 def stratified_folds(
     rows: DataFrame, folds: int = 5, key: str = ACCOUNT, label: str = LABEL, seed: int = SEED
 ) -> DataFrame:
     """Add ``fold``, from 0, by dealing out each class in turn."""
-    fold = (F.col("position") % folds).cast("int")
-    return _shuffle_classes(rows, key, label, seed).select(*rows.columns, fold.alias("fold"))
-
-
-def _shuffle_classes(rows: DataFrame, key: str, label: str, seed: int) -> DataFrame:
-    """Add each row's ``position``, from 0, in a repeatable random order of its class."""
-    digest = F.col("_digest")
-    banded = rows.withColumn("_digest", keyed_digest("split", seed, key)).select(
-        *rows.columns,
-        F.substring(digest, 1, _BAND_DIGITS).alias(BAND),
-        F.struct(digest, key).alias(SEQUENCE),
-        F.lit(1).alias("dealt"),
-    )
-    return accumulate_bands(banded, [label], ["dealt"]).withColumn("position", F.col("running_dealt") - 1)
+    shuffled, _ = _shuffle_classes(rows, key, label, seed)
+    return shuffled.select(*rows.columns, (F.col("_position") % folds).cast("int").alias("fold"))
+
+
+def _shuffle_classes(rows: DataFrame, key: str, label: str, seed: int) -> tuple[DataFrame, list[int]]:
+    """Add each row's ``_position``, from 0, in a repeatable random order of its class, and give both classes' sizes.
+
+    One scan of key and label counts the bands, whose number is fixed. Rows are then ordered within their band only.
+    """
+    own_band = F.zeroifnull(F.conv(F.substring("_digest", 1, _BAND_DIGITS), 16, 10).cast("int"))
+    digested = rows.withColumn("_digest", keyed_digest("split", seed, key))
+    banded = digested.withColumn("_band", flag(F.col(label) == 1) * _BANDS + own_band)
+    sizes = np.zeros((2, _BANDS), np.int64)
+    for band, size in banded.groupBy("_band").count().collect():
+        sizes.flat[band] = size
+    starts = nested_literal((sizes.cumsum(axis=1) - sizes).ravel().tolist(), "array<long>")
+    within_band = F.row_number().over(Window.partitionBy("_band").orderBy("_digest", key)) - 1
+    return banded.withColumn("_position", F.get(starts, "_band") + within_band), sizes.sum(axis=1).tolist()

@@ -60,8 +60,7 @@ def lake_refresh(spark: SparkSession, data_dir: str, as_of: date = LAST_MESSAGE_
 
 def layer_reconciliation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Where each day's bronze rows ended up on their way into the gold window of ``as_of``."""
-    tables = Tables(spark, data_dir)
-    return feed_audit.layer_reconciliation(tables.bronze(), tables.silver(), DateRange.trailing(as_of))
+    return feed_audit.layer_reconciliation(Tables(spark, data_dir).bronze(), DateRange.trailing(as_of))
 
 
 def topic_landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from credit_signals.operators.checks import feature_checks, run_checks
 from credit_signals.operators.cleaning import clean_transactions_of, valid_events
 from credit_signals.operators.decoding import raw_transactions
 from credit_signals.operators.features import account_features
-from credit_signals.operators.feed_audit import topic_landing_audit
+from credit_signals.operators.feed_audit import layer_reconciliation, topic_landing_audit
 from credit_signals.operators.profiles import account_risk_profile, high_value_flag, rolling_profiles
+from credit_signals.operators.sampling import modelling_rows, stratified_split
 from credit_signals.operators.scoring import score_pd
 from credit_signals.operators.silver_layout import judged_loads, silver_by_date
 from credit_signals.periods import DateRange
@@ -56,6 +57,12 @@ def test_a_backfill_shuffles_before_it_copies_rows(silver):
     assert plan.index("Generate explode") < plan.index("Exchange")
 
 
+def test_a_backfill_does_not_shuffle_a_hot_accounts_merchants_per_process_date(silver, tight_limits):
+    keys = re.findall(r"Exchange hashpartitioning\((.*)\)", physical_plan(rolling_profiles(silver, MARCH)))
+    by_merchant = [key for key in keys if "merchant_id" in key]
+    assert by_merchant and not any("process_date" in key for key in by_merchant)
+
+
 def test_a_hot_account_gets_its_totals_by_broadcast(silver, tight_limits):
     plan = physical_plan(high_value_flag(silver))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
@@ -91,6 +98,16 @@ def test_the_landing_audit_shuffles_bronze_once(tables):
     assert shuffles(plan[plan.index("txn_messages") :]) == 1
 
 
+def test_the_reconciliation_scans_and_parses_bronze_once(tables):
+    plan = physical_plan(layer_reconciliation(tables.bronze(), MARCH))
+    assert (plan.count("FileScan"), plan.count("RLIKE")) == (1, 1) and "Join" not in plan
+
+
+def test_the_split_scans_hashes_and_shuffles_once_after_counting_its_bands(tables):
+    plan = physical_plan(stratified_split(modelling_rows(tables.flagged())))
+    assert (plan.count("FileScan"), plan.count("md5("), shuffles(plan)) == (1, 1, 1)
+
+
 def test_all_checks_share_one_scan(tables):
     assert physical_plan(run_checks(account_features(tables.gold()), feature_checks())).count("FileScan") == 1
 
