@@ -5,6 +5,9 @@ from collections.abc import Iterator
 import numpy as np
 import zstandard
 
+# Below this many rows, a code per byte position costs more time than its bytes are worth.
+_FEW_ROWS = 256
+
 
 def run_starts(values: np.ndarray) -> np.ndarray:
     """The index at which each run of equal neighbours begins."""
@@ -38,7 +41,9 @@ def pack_columns(*columns: np.ndarray) -> bytes:
 
     Each byte position is coded by itself, so the unused high bytes of small numbers cost nothing.
     """
-    planes = np.stack(columns, axis=1).astype("<i8", copy=False).view(np.uint8).T
+    planes = np.array(columns, "<i8", order="F").T.view(np.uint8).T
+    if planes.shape[1] < _FEW_ROWS:
+        return zstandard.compress(planes.tobytes(), level=1)
     stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
     blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join(blocks) + stream.flush()

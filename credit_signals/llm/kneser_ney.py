@@ -12,6 +12,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,7 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 _COST_UNIT = 2.0**-24
 _TEXT_BYTES_PER_TASK = 64 * 2**20
 _MERGE_ENTRIES = 2**20
+_LOT_BYTES = 2**18
 _BUNDLE_SCHEMA = "shard long, bundle binary"
 _ANSWER_COLUMNS = ("id", "cost", "n_trigrams", "n_ends", "n_repeats")
 
@@ -127,7 +129,7 @@ class TrigramModel:
                 return trigram_level.interpolate(keys, lower) / np.where(words == UNKNOWN, class_size, 1)
 
             return lambda asked: pa.record_batch(
-                {"shard": asked["block"], "bundle": [_answer(each.as_py(), probabilities) for each in asked["bundle"]]}
+                {"shard": asked["block"], "bundle": list(_answers(asked["bundle"].to_pylist(), probabilities))}
             )
 
         asked = texts.mapInArrow(ask, f"{_BUNDLE_SCHEMA}, block long")
@@ -286,16 +288,28 @@ def _merge_counts(bundles: Iterator[bytes]) -> list[np.ndarray]:
     return _merge(map(_unpack_counts, bundles), 2)
 
 
-def _answer(bundle: bytes, probabilities: Callable[[np.ndarray], np.ndarray]) -> bytes:
-    """Each document's ``_ANSWER_COLUMNS``, summed over its trigrams in one bundle."""
-    ids, keys = unpack_columns(bundle, 2)
+def _answers(bundles: list[bytes], probabilities: Callable[[np.ndarray], np.ndarray]) -> Iterator[bytes]:
+    """For each bundle, its documents' ``_ANSWER_COLUMNS``, summed over their trigrams in it.
+
+    The more shards a model has, the smaller the bundles. They are therefore scored in lots of about equal size.
+    """
+    lots = np.cumsum([len(bundle) for bundle in bundles]) // _LOT_BYTES
+    for start, end in pairwise([*run_starts(lots), len(bundles)]):
+        yield from _answer_lot(bundles[start:end], probabilities)
+
+
+def _answer_lot(bundles: list[bytes], probabilities: Callable[[np.ndarray], np.ndarray]) -> list[bytes]:
+    unpacked = [unpack_columns(bundle, 2) for bundle in bundles]
+    edges = np.cumsum([0, *(len(ids) for ids, _ in unpacked)])
+    ids, keys = map(np.concatenate, zip(*unpacked))
     # Searching in key order keeps the count tables in the processor's cache.
     order = np.argsort(keys)
     costs = np.empty(len(keys), np.int64)
     costs[order] = np.rint(-np.log(probabilities(keys[order])) / _COST_UNIT)
-    starts = run_starts(ids)
+    starts = np.union1d(run_starts(ids), edges[:-1])
     summed = (costs, np.ones_like(costs), keys & WORD_MASK == END, repeats_word(keys))
-    return pack_columns(ids[starts], *(np.add.reduceat(values, starts, dtype=np.int64) for values in summed))
+    columns = np.stack([ids[starts], *(np.add.reduceat(values, starts, dtype=np.int64) for values in summed)])
+    return [pack_columns(*columns[:, first:last]) for first, last in pairwise(np.searchsorted(starts, edges))]
 
 
 def _add_answers(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

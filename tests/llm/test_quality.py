@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from credit_signals.llm import queries
 from credit_signals.llm.arrays import pack_columns, unpack_columns
-from credit_signals.llm.kneser_ney import TrigramModel, estimate_discounts
+from credit_signals.llm.kneser_ney import TrigramModel, _answers, estimate_discounts
 from credit_signals.llm.quality import judge_quality
 from tests.llm.conftest import prose, with_clashing_columns
 from tests.support.compare import assert_same_rows
@@ -59,12 +59,26 @@ def test_discounts_follow_the_counts_of_counts():
     assert estimate_discounts([5, 0, 0, 0]) == pytest.approx([0, 0.5, 1.0, 1.5])
 
 
-@given(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1)] * 2), min_size=1))
-def test_bundles_round_trip(pairs):
-    columns = np.array(pairs, np.int64).T
+@given(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1)] * 2), min_size=1), st.sampled_from([1, 300]))
+def test_bundles_round_trip(pairs, times):
+    columns = np.array(pairs * times, np.int64).T
     assert np.array_equal(unpack_columns(pack_columns(*columns), 2), columns)
 
 
+def test_small_bundles_are_scored_together_and_answered_apart():
+    draw, calls = np.random.default_rng(8), []
+
+    def probabilities(keys):
+        calls.append(len(keys))
+        return 1 / (2 + keys % 1_000)
+
+    sizes = [1, 1, 40_000, *[3] * 500, 40_000, 2]
+    bundles = [pack_columns(np.arange(size) // 7, draw.integers(2**62, size=size)) for size in sizes]
+    together = list(_answers(bundles, probabilities))
+    assert 1 < len(calls) < 5
+    assert together == [next(_answers([bundle], probabilities)) for bundle in bundles]
+
+
 def test_sharded_perplexities_equal_those_of_a_plain_model(table, odd_texts):
     training = [prose(n, 60).replace("w1", "the w1") + f" rare{n % 45}" for n in range(60)] + ["", "the the the"] * 3
     plain = PlainModel(training)
