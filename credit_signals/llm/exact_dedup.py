@@ -41,6 +41,19 @@ class DigestIndex:
         shards = stream_shards(winners.withColumn("shard", _shard_of_digest(n_shards)), _build_shard, _SHARD_SCHEMA)
         return cls(materialize(shards.withColumn("n_shards", F.lit(n_shards))))
 
+    def entries(self) -> DataFrame:
+        """Every ``digest`` in the index, with the ``id`` of the document that stayed."""
+        return self.shards.select("digests", "winners").mapInArrow(_list_slots, "id long, digest binary")
+
+    def extended(self, digests: DataFrame, shard_slots: int = SHARD_SLOTS) -> "DigestIndex":
+        """A new index that also knows the rows of ``text_digests``. A text that is known already keeps its winner.
+
+        A perfect hash takes no more keys, so it is built again from its own slots; the old texts are not needed.
+        """
+        both = self.entries().withColumn("known_as", F.col("id")).unionByName(digests, allowMissingColumns=True)
+        winners = both.groupBy("digest").agg(F.coalesce(F.max("known_as"), F.max("id")).alias("id"))
+        return self.build(winners, shard_slots)
+
     def winners_of(self, texts: DataFrame, most_rows: int) -> DataFrame:
         """Add ``winner`` to up to ``most_rows`` rows of ``(digest, group_size, largest_id)``; null for a new digest."""
         n_shards = self.shards.agg(F.max("n_shards")).first()[0] or 1
@@ -109,6 +122,14 @@ def _build_shard(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     yield pa.RecordBatch.from_pylist([{"shard": shard, **function._asdict(), **slots}])
 
 
+def _list_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for digests, winners in zip(batch["digests"], batch["winners"]):
+            ids = np.frombuffer(winners.as_py(), np.int64)
+            slots = pa.Array.from_buffers(pa.binary(_DIGEST_BYTES), len(ids), [None, digests.as_buffer()])
+            yield pa.record_batch({"id": ids, "digest": slots.cast(pa.binary())})
+
+
 def _open_shard(parts: list[dict]) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
     if not parts:
         return lambda probes: probes.append_column("winner", pa.nulls(probes.num_rows, pa.int64()))

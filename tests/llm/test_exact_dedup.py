@@ -49,3 +49,16 @@ def test_a_reopened_history_wins_and_new_texts_are_never_taken_for_old_ones(spar
         for n in range(4_000)
     ]
     assert_same_rows(found.select("doc_id", "keep_id", "kept", "in_history"), expected)
+
+
+def test_history_grows_crawl_by_crawl_and_keeps_its_first_winners(table, odd_texts):
+    crawls = [[], [(n, f"text {n}") for n in range(10, 90)], [(n, f"text {n % 150}") for n in range(100, 400)]]
+    history, winners = DigestIndex.build(text_digests(table(TEXTS, []))), {}
+    for crawl in [*crawls, odd_texts]:
+        history = history.extended(text_digests(table(TEXTS, crawl)), shard_slots=20)
+        named = sorted((doc_id, text or "") for doc_id, text in crawl if doc_id is not None)
+        winners = {text: doc_id for doc_id, text in named} | winners
+    expected = [(doc_id, hashlib.sha256(text.encode()).hexdigest()) for text, doc_id in winners.items()]
+    assert_same_rows(history.entries().selectExpr("id", "lower(hex(digest))"), expected)
+    later = exact_duplicates(table(TEXTS, [(900, "text 10"), (901, "text 149"), (902, None), (903, "new")]), history)
+    assert_same_rows(later.select("doc_id", "keep_id"), [(900, 10), (901, 299), (902, 2), (903, 903)])
