@@ -17,12 +17,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credit_signals.llm.arrays import pack_columns, run_starts, split_by, sum_by_key, unpack_columns
 from credit_signals.llm.measures import small_batches
 from credit_signals.llm.shards import probe_shards, stream_shards
+from credit_signals.llm.storage import load_sharded, save_sharded
 from credit_signals.llm.text import or_empty
 from credit_signals.llm.vocabulary import (
     END,
@@ -46,6 +47,10 @@ _MERGE_ENTRIES = 2**20
 _LOT_BYTES = 2**18
 _BUNDLE_SCHEMA = "shard long, bundle binary"
 _ANSWER_COLUMNS = ("id", "cost", "n_trigrams", "n_ends", "n_repeats")
+_HEADER_SCHEMA = (
+    "words array<binary>, word_counts array<long>, n_unknown_words long, unigrams array<double>, "
+    "bigram_discounts array<double>, trigram_discounts array<double>, shard_words long, n_shards long"
+)
 
 
 @dataclass(frozen=True)
@@ -83,6 +88,22 @@ class TrigramModel:
         discounts = {3: _discounts_of(trigrams), 2: _discounts_of(bigrams)}
         return cls(shared, unigrams, discounts, counts, shard_words, n_shards)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "TrigramModel":
+        """Open the model that was saved in the folder ``path``."""
+        counts, header = load_sharded(spark, path)
+        words = pa.array(header["words"], pa.binary())
+        vocabulary = spark.sparkContext.broadcast((words, np.array(header["word_counts"]), header["n_unknown_words"]))
+        unigrams = spark.sparkContext.broadcast(np.array(header["unigrams"]))
+        discounts = {2: np.array(header["bigram_discounts"]), 3: np.array(header["trigram_discounts"])}
+        return cls(vocabulary, unigrams, discounts, counts, header["shard_words"], header["n_shards"])
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder, where it outlasts the application."""
+        levels = (self.unigrams.value, self.discounts[2], self.discounts[3])
+        header = (*self.vocabulary.value, *levels, self.shard_words, self.n_shards)
+        save_sharded(path, self.counts, header, _HEADER_SCHEMA)
+
     def perplexities(
         self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", waves: int = 3
     ) -> DataFrame:

@@ -15,19 +15,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from credit_signals.distributed.ranks import first_rows
 from credit_signals.functions.draws import SEED, keyed_uniform
 from credit_signals.llm.arrays import concatenated_ranges
 from credit_signals.llm.shards import probe_shards, stream_shards
+from credit_signals.llm.storage import load_sharded, save_sharded
 from credit_signals.sources.workspace import materialize
 
 _SAMPLE_PER_PIVOT = 4
 _BLOCK_QUERIES = 1_024
 _QUERIES_PER_TASK = 32_768
 _SEGMENT_SCHEMA = "shard long, ids binary, vectors binary, file_sizes binary, members binary, positions binary"
+_HEADER_SCHEMA = "pivots array<double>, shape array<long>, prefix long, n_segments long"
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,17 @@ class PermutationIndex:
         dealt = usable.withColumn("shard", F.pmod(F.xxhash64("id"), n_segments))
         return cls(pivots, prefix, materialize(stream_shards(dealt, build_segment, _SEGMENT_SCHEMA)), n_segments)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "PermutationIndex":
+        """Open the index that was saved in the folder ``path``."""
+        segments, header = load_sharded(spark, path)
+        return cls(np.reshape(header["pivots"], header["shape"]), header["prefix"], segments, header["n_segments"])
+
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, where it outlasts the application."""
+        header = (self.pivots.ravel(), self.pivots.shape, self.prefix, self.n_segments)
+        save_sharded(path, self.segments, header, _HEADER_SCHEMA)
+
     def search(
         self,
         queries: DataFrame,

@@ -26,6 +26,7 @@ def judge_quality(
     text_col: str = "text",
     lang_col: str = "lang",
     seed: int = SEED,
+    model: TrigramModel | None = None,
 ) -> DataFrame:
     """Score every document with a Kneser-Ney model of those whose ids are in ``trusted``, and keep or reject it.
 
@@ -36,6 +37,7 @@ def judge_quality(
     training to show what good text scores. A language's ``cutoff`` is ``margin`` times the larger of two quantiles:
     the ``quantile`` of its held-out floors, and the median perplexity of all its documents that were not trained on.
     The median protects a language with little or no trusted text. Copies count once in both, however many.
+    Given a ``model`` of other text, nothing is trained and all trusted documents count as held out.
 
     A frequent word costs little however often it is said in a row, so perplexity flatters such text too. The share of
     words that follow themselves, less two standard errors, is therefore a second score, ``repeat_floor``. Its
@@ -48,11 +50,11 @@ def judge_quality(
     """
     if usual_repeats <= 0:
         raise ValueError("usual_repeats must be above 0")
-    is_held_out = keyed_uniform("held-out", seed, "id") < held_out_share
+    is_held_out = keyed_uniform("held-out", seed, "id") < (1.0 if model else held_out_share)
     roles = trusted.select(F.col(id_col).alias("id")).distinct()
     roles = roles.withColumn("role", F.when(is_held_out, "held_out").otherwise("trained"))
     corpus = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    model = TrigramModel.train(with_ids(corpus, roles.where("role = 'trained'"), "id"))
+    model = model or TrigramModel.train(with_ids(corpus, roles.where("role = 'trained'"), "id"))
     scored = corpus.drop("text").join(model.perplexities(corpus, "id"), "id").join(roles, "id", "left")
     scored = _with_floors(materialize(scored), word_noise).withColumn("language", or_empty("lang"))
     is_beyond = (F.col("perplexity_floor") > F.col("cutoff")) | (F.col("repeat_floor") > F.col("repeat_cutoff"))

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.errors import AnalysisException
 
 from credit_signals.llm import queries
 from credit_signals.llm.permutation_index import PermutationIndex, _Segment, recall
@@ -65,3 +66,14 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(table
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
     vectors = with_clashing_columns(table(VECTORS, [*usable, *enumerate(unusable, 3), (None, [1.0, 1.0])]))
     assert_same_rows(PermutationIndex.build(vectors).search(vectors), brute_force(usable, range(3), 5))
+
+
+@pytest.mark.parametrize("n_rows", [0, 300])
+def test_a_saved_index_gives_the_same_neighbours_and_is_never_overwritten(spark, table, tmp_path, n_rows):
+    vectors = table(VECTORS, enumerate(np.random.default_rng(6).normal(size=(n_rows, 8)).tolist()))
+    index, asked = PermutationIndex.build(vectors, n_pivots=32, prefix=8, segment_rows=100), vectors.where("vec_id < 9")
+    index.save(str(tmp_path))
+    with pytest.raises(AnalysisException, match="already exists"):
+        index.save(str(tmp_path))
+    loaded = PermutationIndex.load(spark, str(tmp_path))
+    assert_same_rows(loaded.search(asked, min_rerank=5), index.search(asked, min_rerank=5))

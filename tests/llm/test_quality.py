@@ -134,3 +134,14 @@ def test_without_trusted_text_every_document_with_words_is_kept(table):
     docs = table("doc_id long, text string, lang string", [(1, "some words", "en"), (2, "#", "en"), (3, "", "en")])
     verdicts = judge_quality(docs, table("doc_id long", []))
     assert_same_rows(verdicts.select("doc_id", "kept"), [(1, True), (2, True), (3, False)])
+
+
+def test_a_saved_model_judges_a_later_crawl(spark, table, tmp_path):
+    training = [prose(n, 80) for n in range(60)]
+    TrigramModel.train(table("text string", [(text,) for text in training]), shard_words=1_000).save(str(tmp_path))
+    crawl = [(n, prose(n, 80), "en") for n in range(100, 130)] + [(130, "### $$$ " * 30, "en")]
+    docs, trusted = table("doc_id long, text string, lang string", crawl), spark.range(100, 120).toDF("doc_id")
+    verdicts = judge_quality(docs, trusted, model=TrigramModel.load(spark, str(tmp_path)))
+    plain = PlainModel(training)
+    expected = [(n, "held_out" if n < 120 else None, plain.perplexity(text), n < 130) for n, text, _ in crawl]
+    assert_same_rows(verdicts.select("doc_id", "role", "perplexity", "kept"), expected, tolerance=1e-6)
