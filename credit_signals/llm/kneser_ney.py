@@ -44,7 +44,7 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 _COST_UNIT = 2.0**-24
 _TEXT_BYTES_PER_TASK = 64 * 2**20
 _MERGE_ENTRIES = 2**20
-_LOT_BYTES = 2**18
+_LOT_TRIGRAMS = 2**14
 _BUNDLE_SCHEMA = "shard long, bundle binary"
 _ANSWER_COLUMNS = ("id", "cost", "n_trigrams", "n_ends", "n_repeats")
 _HEADER_SCHEMA = (
@@ -312,15 +312,21 @@ def _merge_counts(bundles: Iterator[bytes]) -> list[np.ndarray]:
 def _answers(bundles: list[bytes], probabilities: Callable[[np.ndarray], np.ndarray]) -> Iterator[bytes]:
     """For each bundle, its documents' ``_ANSWER_COLUMNS``, summed over their trigrams in it.
 
-    The more shards a model has, the smaller the bundles. They are therefore scored in lots of about equal size.
+    The more shards a model has, the smaller the bundles. They are therefore scored in lots, which are measured
+    unpacked: the trigrams of copies compress to almost nothing.
     """
-    lots = np.cumsum([len(bundle) for bundle in bundles]) // _LOT_BYTES
-    for start, end in pairwise([*run_starts(lots), len(bundles)]):
-        yield from _answer_lot(bundles[start:end], probabilities)
-
-
-def _answer_lot(bundles: list[bytes], probabilities: Callable[[np.ndarray], np.ndarray]) -> list[bytes]:
-    unpacked = [unpack_columns(bundle, 2) for bundle in bundles]
+    lot, n_trigrams = [], 0
+    for bundle in bundles:
+        lot.append(unpack_columns(bundle, 2))
+        n_trigrams += len(lot[-1][0])
+        if n_trigrams >= _LOT_TRIGRAMS:
+            yield from _answer_lot(lot, probabilities)
+            lot, n_trigrams = [], 0
+    if lot:
+        yield from _answer_lot(lot, probabilities)
+
+
+def _answer_lot(unpacked: list[list[np.ndarray]], probabilities: Callable[[np.ndarray], np.ndarray]) -> list[bytes]:
     edges = np.cumsum([0, *(len(ids) for ids, _ in unpacked)])
     ids, keys = map(np.concatenate, zip(*unpacked))
     # Searching in key order keeps the count tables in the processor's cache.

@@ -79,6 +79,15 @@ def test_small_bundles_are_scored_together_and_answered_apart():
     assert together == [next(_answers([bundle], probabilities)) for bundle in bundles]
 
 
+def test_bundles_of_copies_are_not_unpacked_all_at_once():
+    def probabilities(keys):
+        assert len(keys) < 50_000
+        return np.full(len(keys), 0.5)
+
+    copies = pack_columns(np.zeros(10_000, np.int64), np.full(10_000, 7))
+    assert len(list(_answers([copies] * 200, probabilities))) == 200
+
+
 def test_sharded_perplexities_equal_those_of_a_plain_model(table, odd_texts):
     training = [prose(n, 60).replace("w1", "the w1") + f" rare{n % 45}" for n in range(60)] + ["", "the the the"] * 3
     plain = PlainModel(training)
