@@ -65,8 +65,10 @@ def fit_pd_model(
     max_iter: int = MAX_ITER,
 ) -> PdModel:
     """Fit one model on rows whose inputs are finite and whose label is 0 or 1."""
-    search = _NewtonSearch(inputs, c, *rows.agg(_sample_summary(inputs, label)).first()[0])
-    _converge([search], rows.withColumn("own_fit", F.lit(0)), inputs, label, max_iter, leave_out=False)
+    with cached(_design(rows.withColumn("own_fit", F.lit(0)), inputs, label)) as design:
+        summary = _sample_summary(design.drop("own_fit", "sign").columns, "sign")
+        search = _NewtonSearch(inputs, c, *design.agg(summary).first()[0])
+        _converge([search], design, len(inputs), max_iter, leave_out=False)
     return search.model()
 
 
@@ -94,7 +96,8 @@ def fit_pd_models(
         searches = [_NewtonSearch(inputs, c, *sample) for sample in samples]
         numbers = small_table(spark, [(*key, fit) for fit, key in enumerate(keys)], f"{key_schema}, own_fit int")
         numbered = rows.join(F.broadcast(numbers), list(group), "left" if leave_out else "inner")
-        _converge(searches, numbered, inputs, label, max_iter, leave_out)
+        with cached(_design(numbered, inputs, label)) as design:
+            _converge(searches, design, len(inputs), max_iter, leave_out)
         yield from zip(keys, (search.model() for search in searches), strict=True)
 
 
@@ -162,30 +165,26 @@ def _sample_summary(inputs: Sequence[str], label: str) -> Column:
     )
 
 
-def _converge(
-    searches: Sequence[_NewtonSearch],
-    rows: DataFrame,
-    inputs: Sequence[str],
-    label: str,
-    max_iter: int,
-    leave_out: bool,
-) -> None:
-    """Advance all searches together until none is running. ``own_fit`` gives each row's index among them."""
+def _design(rows: DataFrame, inputs: Sequence[str], label: str) -> DataFrame:
+    """All that the passes read of a row: ``own_fit``, the label as a ``sign``, and the inputs from ``x1`` on."""
     values = [F.col(name).cast("double").alias(f"x{index}") for index, name in enumerate(inputs, 1)]
-    design = rows.select("own_fit", (F.col(label) * 2.0 - 1).alias("sign"), *values)
+    return rows.select("own_fit", (F.col(label) * 2.0 - 1).alias("sign"), *values)
+
+
+def _converge(searches: Sequence[_NewtonSearch], design: DataFrame, width: int, max_iter: int, leave_out: bool) -> None:
+    """Advance all searches together until none is running. ``own_fit`` gives each row's index among them."""
     if leave_out:
         every_fit = F.explode(F.sequence(F.lit(0), F.lit(len(searches) - 1)))
         assigned = design.withColumn("fit", every_fit).where(~F.col("fit").eqNullSafe(F.col("own_fit")))
     else:
         assigned = design.withColumnRenamed("own_fit", "fit")
-    with cached(design):
-        passes = 0
-        while any(search.running for search in searches):
-            if (passes := passes + 1) > max_iter:
-                raise ConvergenceError(f"the fit did not converge in {max_iter} passes")
-            points = [search.point.tolist() if search.running else None for search in searches]
-            for fit, *sums in _loss_and_derivatives(assigned, points, len(inputs)).collect():
-                searches[fit].advance(*sums)
+    passes = 0
+    while any(search.running for search in searches):
+        if (passes := passes + 1) > max_iter:
+            raise ConvergenceError(f"the fit did not converge in {max_iter} passes")
+        points = [search.point.tolist() if search.running else None for search in searches]
+        for fit, *sums in _loss_and_derivatives(assigned, points, width).collect():
+            searches[fit].advance(*sums)
 
 
 def _loss_and_derivatives(assigned: DataFrame, points: list[list[float] | None], width: int) -> DataFrame:
