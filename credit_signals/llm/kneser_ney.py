@@ -2,7 +2,8 @@
 
 Counts are sharded by context, so that one shard holds all that is needed to score a trigram: the trigrams after
 ``(u, v)`` and the bigrams after ``v``. Scoring sends each document's trigrams to their shards and adds up what comes
-back. Only the vocabulary and the unigram level, which the vocabulary's size bounds, are broadcast.
+back. The unigram level is sharded by word together with the vocabulary, and a word's count travels with the trigrams
+that end in it. Neither is collected or broadcast, so a model may know any number of words.
 
 Trigrams and the answers to them travel in compressed bundles, one per block of text and shard. A row apiece would
 take several times the space of the corpus.
@@ -10,13 +11,13 @@ take several times the space of the corpus.
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import reduce
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,16 +28,15 @@ from credit_signals.llm.storage import load_sharded, save_sharded
 from credit_signals.llm.text import or_empty
 from credit_signals.llm.vocabulary import (
     END,
+    FIRST_WORD,
     UNKNOWN,
-    WORD_BITS,
-    WORD_MASK,
-    Vocabulary,
-    bigram_of,
     count_vocabulary,
-    repeats_word,
+    numbered_blocks,
+    trigrams_of,
+    word_shards,
 )
 from credit_signals.session import overridden
-from credit_signals.sources.workspace import materialize
+from credit_signals.sources.workspace import materialize, materialized
 
 # Each step here ends in a stored table, after which its shuffle files are of no use.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -48,61 +48,82 @@ _LOT_TRIGRAMS = 2**14
 _BUNDLE_SCHEMA = "shard long, bundle binary"
 _ANSWER_COLUMNS = ("id", "cost", "n_trigrams", "n_ends", "n_repeats")
 _HEADER_SCHEMA = (
-    "words array<binary>, word_counts array<long>, n_unknown_words long, unigrams array<double>, "
-    "bigram_discounts array<double>, trigram_discounts array<double>, shard_words long, n_shards long"
+    "frequencies array<array<long>>, shard_words long, n_word_shards long, n_unknown_words long, "
+    "discounts array<array<double>>, total long, of_unknown long, of_end long, uniform double"
 )
 
 
+@dataclass(frozen=True)
+class _UnigramTotals:
+    """The sum of all unigram counts, the two that belong to no word, and the probability that every number gets."""
+
+    total: int
+    of_unknown: int
+    of_end: int
+    uniform: float
+
+    def probabilities(self, numbers: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+        counts = np.select([numbers == UNKNOWN, numbers == END], [self.of_unknown, self.of_end], counts)
+        return (counts - discounts[np.minimum(counts, 3)]) / max(self.total, 1) + self.uniform
+
+
 @dataclass(frozen=True)
 class TrigramModel:
-    """The broadcast vocabulary and unigram probabilities, each order's discounts, and the stored count shards."""
+    """The stored count shards of all three orders, how they are laid out, and each order's discounts."""
 
-    vocabulary: Broadcast
-    unigrams: Broadcast
-    discounts: dict[int, np.ndarray]
     counts: DataFrame
-    shard_words: int
-    n_shards: int
+    layout: "_Layout"
+    n_word_shards: int
+    n_unknown_words: int
+    discounts: dict[int, np.ndarray]
+    unigram_totals: _UnigramTotals
 
     @classmethod
-    def train(
-        cls, docs: DataFrame, text_col: str = "text", vocabulary_size: int = 500_000, shard_words: int = 2**19
-    ) -> "TrigramModel":
+    def train(cls, docs: DataFrame, text_col: str = "text", shard_words: int = 2**19) -> "TrigramModel":
         """Count every trigram of every row; a null text is empty. A shard covers about ``shard_words`` of them.
 
-        Words outside the vocabulary are modelled as one class, whose probability its members share equally.
+        Words seen once or never are modelled as one class, whose probability its members share equally.
         """
         spark = docs.sparkSession
-        texts = docs.select(or_empty(text_col).alias("text"))
+        texts = docs.select(F.lit(0).cast("long").alias("id"), or_empty(text_col).alias("text"))
         with overridden(spark, _FREE_SHUFFLES), small_batches(spark):
-            vocabulary = count_vocabulary(texts, vocabulary_size)
-            shared = spark.sparkContext.broadcast(tuple(vocabulary))
-            n_shards = _Layout(vocabulary, shard_words).n_shards
-            trigrams = _count_trigrams(texts, shared, shard_words)
-            bigrams = _count_continuations(trigrams, shared, shard_words)
-            unigrams = spark.sparkContext.broadcast(_unigram_probabilities(bigrams, vocabulary))
-        span = F.sequence(F.floor(F.col("shard") / n_shards), F.col("shard") % n_shards)
-        counts = trigrams.select("shard", F.lit(3).alias("order"), "bundle").union(
-            bigrams.select(F.explode(span), F.lit(2), "bundle")
+            words, n_word_shards, frequencies, n_unknown_words, text_bytes = count_vocabulary(texts)
+            layout = _Layout(frequencies, shard_words)
+            numbers = word_shards(words.withColumn("unigram", F.lit(0)), n_word_shards)
+            trigrams = _count_trigrams(numbered_blocks(texts, numbers, n_word_shards, text_bytes), layout)
+            bigrams = _count_continuations(trigrams, layout)
+            endings = _count_endings(bigrams)
+            unigrams = materialize(word_shards(words.join(endings, "number"), n_word_shards))
+        span = F.sequence(F.floor(F.col("shard") / layout.n_shards), F.col("shard") % layout.n_shards)
+        counts = (
+            trigrams.select("shard", F.lit(3).alias("order"), "bundle")
+            .union(bigrams.select(F.explode(span), F.lit(2), "bundle"))
+            .union(unigrams.select("shard", F.lit(1), "bundle"))
         )
-        discounts = {3: _discounts_of(trigrams), 2: _discounts_of(bigrams)}
-        return cls(shared, unigrams, discounts, counts, shard_words, n_shards)
+        unigram_discounts, totals = _summarise_endings(endings, layout.n_numbers)
+        discounts = {1: unigram_discounts, 2: _discounts_of(bigrams), 3: _discounts_of(trigrams)}
+        return cls(counts, layout, n_word_shards, n_unknown_words, discounts, totals)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TrigramModel":
         """Open the model that was saved in the folder ``path``."""
         counts, header = load_sharded(spark, path)
-        words = pa.array(header["words"], pa.binary())
-        vocabulary = spark.sparkContext.broadcast((words, np.array(header["word_counts"]), header["n_unknown_words"]))
-        unigrams = spark.sparkContext.broadcast(np.array(header["unigrams"]))
-        discounts = {2: np.array(header["bigram_discounts"]), 3: np.array(header["trigram_discounts"])}
-        return cls(vocabulary, unigrams, discounts, counts, header["shard_words"], header["n_shards"])
+        if "frequencies" not in header:
+            raise ValueError(f"the model in {path} has no sharded vocabulary; train it again")
+        frequencies, shard_words, n_word_shards, n_unknown_words, by_order, *totals = header
+        layout, discounts = _Layout(frequencies, shard_words), dict(enumerate(np.array(by_order), 1))
+        return cls(counts, layout, n_word_shards, n_unknown_words, discounts, _UnigramTotals(*totals))
+
+    @property
+    def n_shards(self) -> int:
+        """The number of shards that hold the trigrams and bigrams."""
+        return self.layout.n_shards
 
     def save(self, path: str) -> None:
         """Write the model to a new folder, where it outlasts the application."""
-        levels = (self.unigrams.value, self.discounts[2], self.discounts[3])
-        header = (*self.vocabulary.value, *levels, self.shard_words, self.n_shards)
-        save_sharded(path, self.counts, header, _HEADER_SCHEMA)
+        sizes = (self.layout.frequencies.tolist(), self.layout.shard_words, self.n_word_shards, self.n_unknown_words)
+        discounts = [self.discounts[order].tolist() for order in (1, 2, 3)]
+        save_sharded(path, self.counts, (*sizes, discounts, *astuple(self.unigram_totals)), _HEADER_SCHEMA)
 
     def perplexities(
         self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", waves: int = 3
@@ -117,44 +138,47 @@ class TrigramModel:
         text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         replicas = math.ceil(text_bytes / waves / self.n_shards / _TEXT_BYTES_PER_TASK)
         wave = F.pmod(F.xxhash64("id"), waves)
+        unigrams, parts = self.counts.where(F.col("order") == 1), []
         with overridden(docs.sparkSession, _FREE_SHUFFLES), small_batches(docs.sparkSession):
-            parts = [materialize(self._costs(texts.where(wave == number), replicas)) for number in range(waves)]
+            for number in range(waves):
+                blocks = numbered_blocks(texts.where(wave == number), unigrams, self.n_word_shards, text_bytes // waves)
+                with materialized(blocks) as stored:
+                    parts.append(materialize(self._costs(stored, replicas)))
         perplexity = F.exp(F.col("cost") * _COST_UNIT / F.col("n_trigrams"))
         n_words = F.col("n_trigrams") - F.col("n_ends")
         return reduce(DataFrame.union, parts).select(
             F.col("id").alias(id_col), n_words.alias("n_words"), perplexity.alias("perplexity"), "n_repeats"
         )
 
-    def _costs(self, texts: DataFrame, replicas: int) -> DataFrame:
-        shared, unigrams, discounts, shard_words = self.vocabulary, self.unigrams, self.discounts, self.shard_words
+    def _costs(self, blocks: DataFrame, replicas: int) -> DataFrame:
+        layout, discounts, totals = self.layout, self.discounts, self.unigram_totals
+        class_size = self.n_unknown_words + 1
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            vocabulary = Vocabulary(*shared.value)
-            layout = _Layout(vocabulary, shard_words)
-            for block in batches:
-                rows, keys = vocabulary.trigrams(block["text"])
-                bundles = _bundles(layout.shard_of_trigram(keys), block["id"].to_numpy()[rows], keys, pack_columns)
-                yield bundles.append_column("block", pa.repeat(block["id"][0], bundles.num_rows))
+            for ids, u, v, w, unigrams in trigrams_of(batches):
+                bundles = _bundles(layout.shard_of_trigram(u, v), ids, u, v, w, unigrams)
+                yield bundles.append_column("block", pa.repeat(ids[0], bundles.num_rows))
             pa.default_memory_pool().release_unused()
 
         def open_shard(parts: list[dict]) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
-            bigram_level, trigram_level = (
-                _Level(*_merge_counts(part["bundle"] for part in parts if part["order"] == order), discounts[order])
-                for order in (2, 3)
-            )
-            class_size = Vocabulary(*shared.value).n_unknown_words + 1
+            def level(order: int) -> _Level:
+                *grams, counts = _merge_counts((part["bundle"] for part in parts if part["order"] == order), order)
+                return _Level(grams, counts, discounts[order], layout.n_numbers)
+
+            bigram_level, trigram_level = level(2), level(3)
 
             def probabilities(keys: np.ndarray) -> np.ndarray:
-                words = keys & WORD_MASK
-                lower = bigram_level.interpolate(bigram_of(keys), unigrams.value[words])
-                return trigram_level.interpolate(keys, lower) / np.where(words == UNKNOWN, class_size, 1)
+                u, v, w, unigrams = keys.T
+                lower = bigram_level.interpolate([v, w], totals.probabilities(w, unigrams, discounts[1]))
+                return trigram_level.interpolate([v, u, w], lower) / np.where(w == UNKNOWN, class_size, 1)
 
             return lambda asked: pa.record_batch(
                 {"shard": asked["block"], "bundle": list(_answers(asked["bundle"].to_pylist(), probabilities))}
             )
 
-        asked = texts.mapInArrow(ask, f"{_BUNDLE_SCHEMA}, block long")
-        answers = probe_shards(self.counts, asked, open_shard, _BUNDLE_SCHEMA, F.col("block"), replicas)
+        asked = blocks.mapInArrow(ask, f"{_BUNDLE_SCHEMA}, block long")
+        by_context = self.counts.where(F.col("order") > 1)
+        answers = probe_shards(by_context, asked, open_shard, _BUNDLE_SCHEMA, F.col("block"), replicas)
         by_block = stream_shards(answers, _add_answers, ", ".join(f"{name} long" for name in _ANSWER_COLUMNS))
         return by_block.groupBy("id").agg(*[F.sum(name).alias(name) for name in _ANSWER_COLUMNS[1:]])
 
@@ -180,90 +204,107 @@ class _Layout:
     shards. The bigrams after ``v``, no more than there are words, are copied to every shard that its stretch touches.
     """
 
-    def __init__(self, vocabulary: Vocabulary, shard_words: int) -> None:
-        self.lengths = np.maximum(vocabulary.counts, 1)
-        self.starts = np.cumsum(self.lengths) - self.lengths
+    def __init__(self, frequencies: list[tuple[int, int]], shard_words: int) -> None:
+        self.frequencies = np.array(frequencies, np.int64)
+        counts, sizes = self.frequencies.T
+        self.lengths = np.maximum(counts, 1)
+        self.first_numbers = np.cumsum(sizes) - sizes
+        self.starts = np.cumsum(self.lengths * sizes) - self.lengths * sizes
         self.shard_words = shard_words
-        self.n_shards = math.ceil(self.lengths.sum() / shard_words)
+        self.n_numbers = int(sizes.sum())
+        self.n_shards = math.ceil(self.lengths @ sizes / shard_words)
 
-    def shard_of_trigram(self, keys: np.ndarray) -> np.ndarray:
-        v, u = keys >> 2 * WORD_BITS, keys >> WORD_BITS & WORD_MASK
+    def shard_of_trigram(self, u: np.ndarray, v: np.ndarray) -> np.ndarray:
+        starts, lengths = self._stretches(v)
         # Multiples of the golden ratio scatter consecutive numbers evenly between 0 and 1.
-        point = np.modf(u * (math.sqrt(5) - 1) / 2)[0] * self.lengths[v]
-        return (self.starts[v] + point.astype(np.int64)) // self.shard_words
+        point = np.modf(u * (math.sqrt(5) - 1) / 2)[0] * lengths
+        return (starts + point.astype(np.int64)) // self.shard_words
 
-    def span_of_bigram(self, keys: np.ndarray) -> np.ndarray:
-        """The first and last shard that need each bigram, as ``first * n_shards + last``."""
-        starts, lengths = self.starts[keys >> WORD_BITS], self.lengths[keys >> WORD_BITS]
+    def span_of_bigram(self, v: np.ndarray) -> np.ndarray:
+        """The first and last shard that need the bigrams after each ``v``, as ``first * n_shards + last``."""
+        starts, lengths = self._stretches(v)
         return starts // self.shard_words * self.n_shards + (starts + lengths - 1) // self.shard_words
 
+    def _stretches(self, v: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.searchsorted(self.first_numbers, v, side="right") - 1
+        lengths = self.lengths[at]
+        return self.starts[at] + (v - self.first_numbers[at]) * lengths, lengths
+
 
 class _Level:
-    """One order of one shard: each n-gram's discounted share of its context, and what that context leaves over."""
+    """One order of one shard: each n-gram's discounted share of its context, and what that context leaves over.
+
+    The n-grams form a trie with a hash index per depth, so no key has to hold more than one word's number.
+    """
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
-        contexts = run_starts(keys >> WORD_BITS)
-        sizes = np.diff(contexts, append=len(keys))
+    def __init__(self, grams: list[np.ndarray], counts: np.ndarray, discounts: np.ndarray, n_numbers: int) -> None:
+        self.n_numbers, self.indexes, nodes = n_numbers, [], 0
+        for numbers in grams:
+            contexts = nodes
+            nodes, keys = pd.factorize(contexts * n_numbers + numbers)
+            self.indexes.append(pd.Index(keys))
         taken = discounts[np.minimum(counts, 3)]
-        totals = np.repeat(np.add.reduceat(counts, contexts), sizes)
-        self.keys = keys
-        self.shares = (counts - taken) / totals
-        self.left_over = np.repeat(np.add.reduceat(taken, contexts), sizes) / totals
+        totals = np.bincount(contexts, counts)
+        # What is not found gets the index -1, and with it the value that is added last.
+        self.shares = np.append((counts - taken) / totals[contexts], 0.0)
+        self.left_over = np.append(np.bincount(contexts, taken) / totals, 1.0)
 
-    def interpolate(self, keys: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    def interpolate(self, grams: list[np.ndarray], lower: np.ndarray) -> np.ndarray:
         """The probabilities at this order, given those at the order below, which an unseen context passes on."""
-        if not len(self.keys):
-            return lower
-        contexts = keys >> WORD_BITS
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        at -= self.keys[at] >> WORD_BITS != contexts
-        nearest = self.keys[at]
-        mixed = self.shares[at] * (nearest == keys) + self.left_over[at] * lower
-        return np.where(nearest >> WORD_BITS == contexts, mixed, lower)
+        nodes = 0
+        for index, numbers in zip(self.indexes, grams):
+            contexts = nodes
+            nodes = index.get_indexer(contexts * self.n_numbers + numbers)
+        return self.shares[nodes] + self.left_over[contexts] * lower
 
 
-def _count_trigrams(texts: DataFrame, shared: Broadcast, shard_words: int) -> DataFrame:
+def _count_trigrams(blocks: DataFrame, layout: _Layout) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(*shared.value)
-        layout = _Layout(vocabulary, shard_words)
-        for block in batches:
-            keys, counts = np.unique(vocabulary.trigrams(block["text"])[1], return_counts=True)
-            yield _bundles(layout.shard_of_trigram(keys), keys, counts, _pack_counts)
+        for _, u, v, w, _ in trigrams_of(batches):
+            v, u, w, counts = _sum_by_gram(v, u, w, np.ones_like(w))
+            yield _bundles(layout.shard_of_trigram(u, v), v, u, w, counts)
 
-    return _sum_counts(texts.mapInArrow(count, _BUNDLE_SCHEMA))
+    return _sum_counts(blocks.mapInArrow(count, _BUNDLE_SCHEMA), 3)
 
 
-def _count_continuations(trigrams: DataFrame, shared: Broadcast, shard_words: int) -> DataFrame:
+def _count_continuations(trigrams: DataFrame, layout: _Layout) -> DataFrame:
     """For each bigram, the number of distinct words that came before it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layout = _Layout(Vocabulary(*shared.value), shard_words)
-        for trigram_keys in _stored_keys(batches):
-            keys, counts = np.unique(bigram_of(trigram_keys), return_counts=True)
-            yield _bundles(layout.span_of_bigram(keys), keys, counts, _pack_counts)
+        for v, _, w in _stored_grams(batches, 3):
+            v, w, counts = _sum_by_gram(v, w, np.ones_like(w))
+            yield _bundles(layout.span_of_bigram(v), v, w, counts)
 
-    return _sum_counts(trigrams.mapInArrow(count, _BUNDLE_SCHEMA))
+    return _sum_counts(trigrams.mapInArrow(count, _BUNDLE_SCHEMA), 2)
 
 
-def _unigram_probabilities(bigrams: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """By word number: the discounted share of distinct bigrams that end in it, interpolated with a uniform choice."""
+def _count_endings(bigrams: DataFrame) -> DataFrame:
+    """For each ``number``, its ``unigram`` count: how many distinct bigrams end in it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys in _stored_keys(batches):
-            yield pa.record_batch(list(np.unique(keys & WORD_MASK, return_counts=True)), names=["word", "n"])
+        for _, w in _stored_grams(batches, 2):
+            yield pa.record_batch(list(np.unique(w, return_counts=True)), names=["number", "n"])
 
-    endings = bigrams.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(len(vocabulary.counts), np.int64)
-    counts[endings["word"].to_numpy()] = endings["n"].to_numpy()
-    shares = (counts - estimate_discounts(_tally(counts))[np.minimum(counts, 3)]) / max(counts.sum(), 1)
+    partial = bigrams.mapInArrow(count, "number long, n long")
+    return materialize(partial.groupBy("number").agg(F.sum("n").alias("unigram")))
+
+
+def _summarise_endings(endings: DataFrame, n_numbers: int) -> tuple[np.ndarray, _UnigramTotals]:
+    """The discounts and totals of the unigram level, which is interpolated with a uniform choice."""
+    n = F.col("unigram")
+    special = [F.sum(F.when(F.col("number") == number, n)) for number in (UNKNOWN, END)]
+    sums = endings.agg(F.count("*"), F.sum(n), *special, *[F.count_if(n == count) for count in (1, 2, 3, 4)]).first()
+    n_seen, total, of_unknown, of_end, *tallies = (value or 0 for value in sums)
+    discounts = estimate_discounts(tallies)
+    left_over = discounts[1:] @ [*tallies[:2], n_seen - sum(tallies[:2])] / total if total else 1.0
     # Every number but that of a text's start can be predicted.
-    return shares + (1 - shares.sum()) / (len(counts) - 1)
+    return discounts, _UnigramTotals(total, of_unknown, of_end, float(left_over) / (n_numbers - 1))
 
 
-def _sum_counts(bundles: DataFrame) -> DataFrame:
+def _sum_counts(bundles: DataFrame, order: int) -> DataFrame:
     def add_up(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = _merge_counts(bundle.as_py() for batch in batches for bundle in batch["bundle"])
-        yield pa.record_batch({"shard": [shard], "bundle": [_pack_counts(keys, counts)], "tallies": [_tally(counts)]})
+        *grams, counts = _merge_counts((bundle.as_py() for batch in batches for bundle in batch["bundle"]), order)
+        yield pa.record_batch({"shard": [shard], "bundle": [pack_columns(*grams, counts)], "tallies": [_tally(counts)]})
 
     return materialize(stream_shards(bundles, add_up, f"{_BUNDLE_SCHEMA}, tallies array<long>"))
 
@@ -276,37 +317,36 @@ def _tally(counts: np.ndarray) -> list[int]:
     return [int((counts == count).sum()) for count in (1, 2, 3, 4)]
 
 
-def _bundles(shards: np.ndarray, first: np.ndarray, second: np.ndarray, pack: Callable) -> pa.RecordBatch:
-    packed = {shard: pack(first[members], second[members]) for shard, members in split_by(shards)}
+def _bundles(shards: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    packed = {shard: pack_columns(*(column[members] for column in columns)) for shard, members in split_by(shards)}
     return pa.record_batch({"shard": list(packed), "bundle": list(packed.values())})
 
 
-def _pack_counts(sorted_keys: np.ndarray, counts: np.ndarray) -> bytes:
-    return pack_columns(np.diff(sorted_keys, prepend=0), counts)
-
-
-def _unpack_counts(bundle: bytes) -> list[np.ndarray]:
-    steps, counts = unpack_columns(bundle, 2)
-    return [np.cumsum(steps), counts]
+def _stored_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[list[np.ndarray]]:
+    return (unpack_columns(bundle.as_py(), order + 1)[:order] for batch in batches for bundle in batch["bundle"])
 
 
-def _stored_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    return (_unpack_counts(bundle.as_py())[0] for batch in batches for bundle in batch["bundle"])
+def _sum_by_gram(*columns: np.ndarray) -> list[np.ndarray]:
+    """The distinct rows of all columns but the last in ascending order, then the sums of the last."""
+    order = np.lexsort(columns[-2::-1])
+    *grams, counts = (column[order] for column in columns)
+    starts = np.flatnonzero(np.any([np.diff(numbers, prepend=-1) != 0 for numbers in grams], axis=0))
+    return [*(numbers[starts] for numbers in grams), np.add.reduceat(counts, starts)]
 
 
-def _merge(tables: Iterator[list[np.ndarray]], n_columns: int) -> list[np.ndarray]:
-    """``sum_by_key`` over any number of tables, in memory that follows their distinct keys."""
+def _merge(tables: Iterator[list[np.ndarray]], n_columns: int, add_up: Callable = sum_by_key) -> list[np.ndarray]:
+    """``add_up`` over any number of tables, in memory that follows their distinct keys."""
     held, waiting = [[np.empty(0, np.int64)] * n_columns], 0
     for table in tables:
         held.append(table)
         waiting += len(table[0])
         if waiting > _MERGE_ENTRIES:
-            held, waiting = [sum_by_key(*map(np.concatenate, zip(*held)))], 0
-    return sum_by_key(*map(np.concatenate, zip(*held)))
+            held, waiting = [add_up(*map(np.concatenate, zip(*held)))], 0
+    return add_up(*map(np.concatenate, zip(*held)))
 
 
-def _merge_counts(bundles: Iterator[bytes]) -> list[np.ndarray]:
-    return _merge(map(_unpack_counts, bundles), 2)
+def _merge_counts(bundles: Iterator[bytes], order: int) -> list[np.ndarray]:
+    return _merge((unpack_columns(bundle, order + 1) for bundle in bundles), order + 1, _sum_by_gram)
 
 
 def _answers(bundles: list[bytes], probabilities: Callable[[np.ndarray], np.ndarray]) -> Iterator[bytes]:
@@ -317,7 +357,7 @@ def _answers(bundles: list[bytes], probabilities: Callable[[np.ndarray], np.ndar
     """
     lot, n_trigrams = [], 0
     for bundle in bundles:
-        lot.append(unpack_columns(bundle, 2))
+        lot.append(unpack_columns(bundle, 5))
         n_trigrams += len(lot[-1][0])
         if n_trigrams >= _LOT_TRIGRAMS:
             yield from _answer_lot(lot, probabilities)
@@ -327,14 +367,12 @@ def _answers(bundles: list[bytes], probabilities: Callable[[np.ndarray], np.ndar
 
 
 def _answer_lot(unpacked: list[list[np.ndarray]], probabilities: Callable[[np.ndarray], np.ndarray]) -> list[bytes]:
-    edges = np.cumsum([0, *(len(ids) for ids, _ in unpacked)])
-    ids, keys = map(np.concatenate, zip(*unpacked))
-    # Searching in key order keeps the count tables in the processor's cache.
-    order = np.argsort(keys)
-    costs = np.empty(len(keys), np.int64)
-    costs[order] = np.rint(-np.log(probabilities(keys[order])) / _COST_UNIT)
+    edges = np.cumsum([0, *(len(ids) for ids, *_ in unpacked)])
+    asked = np.hstack(unpacked)
+    ids, _, v, w, _ = asked
+    costs = np.rint(-np.log(probabilities(asked[1:].T)) / _COST_UNIT).astype(np.int64)
     starts = np.union1d(run_starts(ids), edges[:-1])
-    summed = (costs, np.ones_like(costs), keys & WORD_MASK == END, repeats_word(keys))
+    summed = (costs, np.ones_like(costs), w == END, (w == v) & (w >= FIRST_WORD))
     columns = np.stack([ids[starts], *(np.add.reduceat(values, starts, dtype=np.int64) for values in summed)])
     return [pack_columns(*columns[:, first:last]) for first, last in pairwise(np.searchsorted(starts, edges))]
 

@@ -1,93 +1,175 @@
 """Numbering the words of a corpus, and turning texts into trigrams of those numbers.
 
 Words lie between ASCII white space and keep their case and punctuation, since junk often shows in just those.
-A trigram ``(u, v, w)`` is one 63-bit key with the fields ``v, u, w``, and its bigram ``(v, w)`` is another. In both,
-the key without its last field is the context, and sorting gathers everything that follows the word ``v``.
+The vocabulary is a table of any size, sharded by each word's 64-bit hash. A block of text asks the shards about its
+distinct words only. Frequent words get small numbers, which compress well.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from credit_signals.sources.workspace import materialized
+from credit_signals.llm.arrays import pack_columns, split_by, unpack_columns
+from credit_signals.llm.shards import probe_shards, stream_shards
+from credit_signals.sources.workspace import materialize, materialized
 
-WORD_BITS = 21
-WORD_MASK = 2**WORD_BITS - 1
 UNKNOWN, START, END, FIRST_WORD = range(4)
-MAX_WORD_BYTES = 64
+
+_SHARD_ENTRIES = 2**16
+_TEXT_BYTES_PER_TASK = 16 * 2**20
+# A row with ``texts`` carries a block itself. The other rows carry questions about its words, or the answers.
+_PART_SCHEMA = "shard long, bundle binary, texts binary"
 
 
 class Vocabulary(NamedTuple):
-    """The ``words`` numbered from ``FIRST_WORD``, how often each number occurred, and how many words have none."""
+    """A stored table of each known ``word``'s hash and ``number``, and totals of the text that it was counted on.
 
-    words: pa.Array
-    counts: np.ndarray
-    n_unknown_words: int
+    ``frequencies`` lists, in the order of the numbers, how often a word occurred and how many numbers in a row share
+    that count. There are few distinct counts: under the square root of twice the number of words.
+    """
 
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The row number and key of the trigram that ends at each word, and at the end, of each text."""
-        words, rows = _split(texts)
-        numbers = pc.index_in(words, value_set=self.words).fill_null(UNKNOWN - FIRST_WORD).to_numpy() + FIRST_WORD
-        w = np.full(len(words) + len(texts), END, np.int64)
-        w[np.arange(len(words)) + rows] = numbers
-        v = np.roll(w, 1)
-        is_first = v == END
-        v[is_first] = START
-        u = np.roll(v, 1)
-        u[is_first] = START
-        return np.cumsum(is_first) - 1, v << 2 * WORD_BITS | u << WORD_BITS | w
+    words: DataFrame
+    n_shards: int
+    frequencies: list[tuple[int, int]]
+    n_unknown_words: int
+    text_bytes: int
 
 
-def count_vocabulary(texts: DataFrame, size: int, min_count: int = 2) -> Vocabulary:
-    """Count every word in the column ``text`` and number the most frequent ones, at most ``size`` of them.
+def count_vocabulary(texts: DataFrame, min_count: int = 2) -> Vocabulary:
+    """Number every word that occurs at least ``min_count`` times in the column ``text``, from ``FIRST_WORD``.
 
-    Words that are rarer, seen under ``min_count`` times or longer than ``MAX_WORD_BYTES`` share ``UNKNOWN``.
+    The others share ``UNKNOWN``, and so show a model where to expect words that it has never seen.
     """
-    if size > 2**WORD_BITS - FIRST_WORD:
-        raise ValueError(f"a vocabulary has at most {2**WORD_BITS - FIRST_WORD} words")
-    partial = texts.select("text").mapInArrow(_count_words, "word binary, n long")
-    with materialized(partial.groupBy("word").agg(F.sum("n").alias("n"))) as counted:
+    partial = texts.select("text").mapInArrow(_count_words, "word long, n long, bytes long")
+    with materialized(partial.groupBy("word").agg(F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))) as counted:
         is_word, n = F.col("word").isNotNull(), F.col("n")
-        totals = counted.agg(F.count("word"), F.sum(F.when(is_word, n)), F.sum(F.when(~is_word, n))).first()
-        n_types, n_words, n_texts = (total or 0 for total in totals)
-        eligible = counted.where((n >= min_count) & (F.length("word") <= MAX_WORD_BYTES))
-        # There are few distinct counts: under the square root of twice the number of words.
-        as_frequent = F.sum("count").over(Window.orderBy(n.desc()))
-        by_count = eligible.groupBy(n).count().withColumn("as_frequent", as_frequent)
-        least = by_count.where(F.col("as_frequent") <= size).agg(F.min(n)).first()[0]
-        chosen = eligible.where(n >= F.lit(least)).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    counts = chosen["n"].to_numpy()
-    special = [n_words - counts.sum(), n_texts, n_texts]
-    return Vocabulary(chosen["word"].combine_chunks(), np.concatenate([special, counts]), n_types - len(counts))
+        by_count = counted.groupBy(is_word, n).agg(F.count("*"), F.sum("bytes")).collect()
+        n_texts, text_bytes = next(((count, size) for of_words, count, _, size in by_count if not of_words), (0, 0))
+        tallies = sorted(((count, size) for of_words, count, size, _ in by_count if of_words), reverse=True)
+        known = [(count, size) for count, size in tallies if count >= min_count]
+        n_shards = max(1, math.ceil(sum(size for _, size in known) / _SHARD_ENTRIES))
+        words = materialize(_ranked(counted.where(is_word & (n >= min_count)), n_shards))
+    rare = tallies[len(known) :]
+    special = [(sum(count * size for count, size in rare), 1), (n_texts, 2)]
+    return Vocabulary(words, n_shards, special + known, sum(size for _, size in rare), text_bytes)
+
+
+def word_shards(words: DataFrame, n_shards: int) -> DataFrame:
+    """One ``bundle`` per ``shard`` of the rows of ``word``, ``number`` and its ``unigram`` count."""
+
+    def pack(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries = pa.Table.from_batches(batches)
+        bundle = pack_columns(*(entries[name].to_numpy() for name in ("word", "number", "unigram")))
+        yield pa.record_batch({"shard": [shard], "bundle": [bundle]})
 
+    return stream_shards(words.withColumn("shard", F.pmod("word", n_shards)), pack, "shard long, bundle binary")
 
-def bigram_of(trigrams: np.ndarray) -> np.ndarray:
-    """The key of each trigram's last two words."""
-    return trigrams >> 2 * WORD_BITS << WORD_BITS | trigrams & WORD_MASK
 
+def numbered_blocks(texts: DataFrame, shards: DataFrame, n_shards: int, text_bytes: int) -> DataFrame:
+    """Rows of ``id`` and ``text`` as compressed blocks for ``trigrams_of``, their words looked up in ``shards``."""
 
-def repeats_word(trigrams: np.ndarray) -> np.ndarray:
-    """Whether each trigram ends in the same known word twice."""
-    last = trigrams & WORD_MASK
-    return (last == trigrams >> 2 * WORD_BITS) & (last >= FIRST_WORD)
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for index, block in enumerate(batches):
+            hashes, places, sizes = _split(block["text"])
+            own = pack_columns(block["id"].to_numpy(), sizes)
+            # Named by content too, so that the answers to one attempt at a task cannot be taken for another's.
+            seed = TaskContext.get().partitionId() << 32 | index
+            name = xxhash.xxh3_64_intdigest(own + hashes.tobytes(), seed) >> 1
+            parts = [(name % n_shards, pack_columns(places), own, name)]
+            parts += [(shard, pack_columns(at, hashes[at]), None, name) for shard, at in split_by(hashes % n_shards)]
+            yield pa.record_batch(list(map(pa.array, zip(*parts))), names=["shard", "bundle", "texts", "block"])
+        pa.default_memory_pool().release_unused()
 
+    asked = texts.mapInArrow(ask, f"{_PART_SCHEMA}, block long")
+    replicas = max(1, math.ceil(text_bytes / n_shards / _TEXT_BYTES_PER_TASK))
+    answers = probe_shards(shards, asked, _open_shard, _PART_SCHEMA, F.col("block"), replicas)
+    return stream_shards(answers, _assemble, "texts binary, places binary, words binary")
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words end to end, and the row that each came from."""
+
+def trigrams_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """For each numbered block, the trigrams that end at each word, and at the end, of each text.
+
+    The columns are the text's id, the numbers ``u``, ``v`` and ``w``, and the unigram count of ``w`` if it is known.
+    """
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        ids, sizes = unpack_columns(block["texts"], 2)
+        (places,) = unpack_columns(block["places"], 1)
+        numbers, unigrams = unpack_columns(block["words"], 2)
+        ends = np.cumsum(sizes)
+        w = np.insert(numbers[places], ends, END)
+        v = np.roll(w, 1)
+        is_first = v == END
+        v[is_first] = START
+        u = np.roll(v, 1)
+        u[is_first] = START
+        yield [np.repeat(ids, sizes + 1), u, v, w, np.insert(unigrams[places], ends, 0)]
+
+
+def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the distinct words, the place among them of all words end to end, and each text's length."""
     pieces = pc.ascii_split_whitespace(texts)
     words = pieces.flatten().cast(pa.binary())
     is_word = pc.greater(pc.binary_length(words), 0)
-    return words.filter(is_word), pc.list_parent_indices(pieces).filter(is_word).to_numpy()
+    encoded = words.filter(is_word).dictionary_encode()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+    sizes = np.bincount(pc.list_parent_indices(pieces).filter(is_word).to_numpy(), minlength=len(texts))
+    return hashes.view(np.int64), encoded.indices.to_numpy(), sizes
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's word counts, and its number of texts as the count of the null word."""
+    """Each block's word counts, and its numbers of texts and bytes as those of the null word."""
     for block in batches:
-        yield pa.record_batch(pc.value_counts(_split(block["text"])[0]).flatten(), names=["word", "n"])
-        yield pa.record_batch({"word": pa.nulls(1, pa.binary()), "n": [block.num_rows]})
+        hashes, places, _ = _split(block["text"])
+        yield pa.record_batch({"word": hashes, "n": np.bincount(places), "bytes": np.zeros_like(hashes)})
+        yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "n": [block.num_rows], "bytes": [block.nbytes]})
     pa.default_memory_pool().release_unused()
+
+
+def _ranked(counted: DataFrame, n_shards: int) -> DataFrame:
+    """Number the words by falling count ``n``. No task sorts more than a shard of them."""
+    words, size = counted.withColumn("shard", F.pmod("word", n_shards)), F.col("count")
+    groups = words.groupBy("n", "shard").count()
+    more_frequent = F.sum(size).over(Window.orderBy(F.desc("n"))) - size
+    by_count = groups.groupBy("n").agg(F.sum(size).alias("count")).select("n", more_frequent.alias("more_frequent"))
+    before = F.col("more_frequent") + F.sum(size).over(Window.partitionBy("n").orderBy("shard")) - size
+    offsets = groups.join(by_count, "n").select("n", "shard", before.alias("before"))
+    place = F.row_number().over(Window.partitionBy("n", "shard").orderBy("word")) - 1
+    return words.join(offsets, ["n", "shard"]).select("word", (F.col("before") + place + FIRST_WORD).alias("number"))
+
+
+def _open_shard(parts: list[dict]) -> Callable[[pa.RecordBatch], pa.RecordBatch]:
+    # A word that is not found gets the index -1, and with it the entry that is added last.
+    entries = np.hstack([*(unpack_columns(part["bundle"], 3) for part in parts), [[0], [UNKNOWN], [0]]])
+    index = pd.Index(entries[0, :-1])
+
+    def look_up(bundle: bytes) -> bytes:
+        places, hashes = unpack_columns(bundle, 2)
+        return pack_columns(places, *entries[1:, index.get_indexer(hashes)])
+
+    def answer(asked: pa.RecordBatch) -> pa.RecordBatch:
+        rows = zip(asked["bundle"].to_pylist(), asked["texts"])
+        bundles = [bundle if texts.is_valid else look_up(bundle) for bundle, texts in rows]
+        return pa.record_batch({"shard": asked["block"], "bundle": bundles, "texts": asked["texts"]})
+
+    return answer
+
+
+def _assemble(_: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put one block together with what all shards said about its words."""
+    parts = [part for batch in batches for part in batch.to_pylist()]
+    (block,) = (part for part in parts if part["texts"])
+    answers = [unpack_columns(part["bundle"], 3) for part in parts if not part["texts"]]
+    found = np.hstack([np.empty((3, 0), np.int64), *answers])
+    if found.shape[1] != unpack_columns(block["bundle"], 1)[0].max(initial=-1) + 1:
+        raise RuntimeError("the order of the texts changed between two attempts at a task; store them first")
+    words = pack_columns(*found[1:, np.argsort(found[0])])
+    yield pa.record_batch({"texts": [block["texts"]], "places": [block["bundle"]], "words": [words]})

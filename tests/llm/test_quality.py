@@ -70,10 +70,10 @@ def test_small_bundles_are_scored_together_and_answered_apart():
 
     def probabilities(keys):
         calls.append(len(keys))
-        return 1 / (2 + keys % 1_000)
+        return 1 / (2 + (keys % 1_000).sum(axis=1))
 
     sizes = [1, 1, 40_000, *[3] * 500, 40_000, 2]
-    bundles = [pack_columns(np.arange(size) // 7, draw.integers(2**62, size=size)) for size in sizes]
+    bundles = [pack_columns(np.arange(size) // 7, *draw.integers(2**62, size=(4, size))) for size in sizes]
     together = list(_answers(bundles, probabilities))
     assert 1 < len(calls) < 5
     assert together == [next(_answers([bundle], probabilities)) for bundle in bundles]
@@ -84,7 +84,7 @@ def test_bundles_of_copies_are_not_unpacked_all_at_once():
         assert len(keys) < 50_000
         return np.full(len(keys), 0.5)
 
-    copies = pack_columns(np.zeros(10_000, np.int64), np.full(10_000, 7))
+    copies = pack_columns(np.zeros(10_000, np.int64), *np.full((4, 10_000), 7))
     assert len(list(_answers([copies] * 200, probabilities))) == 200
 
 
@@ -105,6 +105,18 @@ def test_sharded_perplexities_equal_those_of_a_plain_model(table, odd_texts):
     assert_same_rows(model.perplexities(table("doc_id long, text string", rows), waves=2), expected, tolerance=1e-6)
 
 
+def test_every_word_seen_twice_is_known_however_many_or_long(spark, table):
+    n_texts, long_word = 2**21 // 1_000 + 1, "x" * 100
+    words = "array_join(transform(sequence(0, 999), n -> concat('w', id * 1000 + n)), ' ') AS text"
+    once = spark.range(n_texts).selectExpr(words).union(table("text string", [(long_word,)]))
+    model = TrigramModel.train(once.union(once))
+    doubled = once.selectExpr("0L AS doc_id", "regexp_replace(text, '([^ ]+)', '$1 $1') AS text")
+    others = table("doc_id long, text string", [(1, "w2097001 w2097002 w2097003"), (2, "never never seen")])
+    scores = {row["doc_id"]: row for row in model.perplexities(doubled.union(others), waves=1).collect()}
+    assert [scores[doc_id]["n_repeats"] for doc_id in range(3)] == [1_000 * n_texts + 1, 0, 0]
+    assert scores[1]["perplexity"] < scores[2]["perplexity"] / 100
+
+
 def test_unseen_good_documents_are_kept_and_junk_is_rejected(spark, larger_sample_dir):
     docs, labels = (queries.read_table(spark, larger_sample_dir, name) for name in ("documents", "labels"))
     verdicts = judge_quality(docs, queries.trusted_ids(spark, larger_sample_dir).where("doc_id % 3 > 0"))
