@@ -41,7 +41,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the sample whose words follow the target shares by topic, language and source. Rows need an id."""
-    mixed = mix_documents(queries.with_topics(spark, docs, sf_dir), queries.MIX_TARGETS, tokens="n_words")
+    described = queries.with_topics(spark, docs, sf_dir)
+    mixed = mix_documents(described, queries.MIX_TARGETS, tokens="n_words", least_share=queries.MIX_LEAST_SHARE)
     return with_ids(docs, mixed.where("selected"), "doc_id")
 
 

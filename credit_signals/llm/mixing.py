@@ -68,6 +68,7 @@ def mix_documents(
     seed: int = SEED,
     tolerance: float = 1e-4,
     max_sweeps: int = 40,
+    least_share: float = 0.0,
 ) -> DataFrame:
     """Give each document a probability under which the expected tokens meet ``targets``, and draw the sample.
 
@@ -76,12 +77,18 @@ def mix_documents(
     Raking ends when a sweep moves less than ``tolerance`` of the tokens, or after ``max_sweeps``. Where targets
     cannot all be met, later columns prevail; ``mix_report`` shows what was reached.
 
+    Without a budget, one tiny level can shrink the whole sample. ``least_share`` of the input's tokens then becomes
+    the budget: levels too small for their targets are taken whole, and the others make up what those lack. Only
+    levels with a target of 0 can leave the expected tokens below that share.
+
     Returns a row per input row: the id, the target columns, ``n_tokens``, ``probability`` and ``selected``.
     Null and empty values are one unknown level. A null or negative token count is 0, and a cell without tokens has
     probability 0. The draw depends only on seed and id, so rows with the same id, or with none, share one draw.
     """
     if not targets:
         raise ValueError("at least one column needs a target")
+    if not 0 <= least_share <= 1 or (least_share and token_budget is not None):
+        raise ValueError("least_share must be from 0 to 1, and cannot go with a token_budget")
     values = {f"value_{index}": name for index, name in enumerate(targets)}
     sized = materialize(
         docs.select(
@@ -92,7 +99,7 @@ def mix_documents(
     )
     levels = F.array(*[or_empty(F.col(value).cast("string")) for value in values])
     cells = materialize(sized.groupBy(levels.alias("levels")).agg(F.sum("tokens").alias("tokens")))
-    raked = _Raking(cells, token_budget).fit(list(targets.values()), tolerance, max_sweeps)
+    raked = _Raking(cells, list(targets.values()), tolerance, max_sweeps).fit(token_budget, least_share)
     calibrated = raked.select(F.to_json("levels").alias("cell"), "probability")
     draw = keyed_uniform("mix", seed, or_empty(F.col("id").cast("string")))
     return look_up(sized.withColumn("cell", F.to_json(levels)), calibrated, "cell").select(
@@ -117,37 +124,47 @@ def mix_report(mixed: DataFrame, column: str) -> DataFrame:
 class _Raking:
     """Iterative proportional fitting on a stored table of cells with their ``levels`` and ``tokens``."""
 
-    def __init__(self, cells: DataFrame, token_budget: int | None) -> None:
+    def __init__(self, cells: DataFrame, targets: list[Weights | Tempered], tolerance: float, max_sweeps: int) -> None:
         self.few = cells.count() <= LOOKUP_ROWS.of(cells.sparkSession)
         self.cells = self._gathered(cells)
-        self.token_budget = token_budget
+        self.targets, self.tolerance, self.max_sweeps = targets, tolerance, max_sweeps
 
-    def fit(self, targets: list[Weights | Tempered], tolerance: float, max_sweeps: int) -> DataFrame:
-        cells = self.cells.withColumn("weight", (F.col("tokens") > 0).cast("double"))
-        for index, target in enumerate(targets):
+    def fit(self, token_budget: int | None, least_share: float) -> DataFrame:
+        tokens, weight = F.col("tokens"), F.col("weight")
+        cells = self.cells.withColumn("weight", (tokens > 0).cast("double"))
+        for index, target in enumerate(self.targets):
             by_level = self.cells.groupBy(F.col("levels")[index].alias("level"))
             share = target.share(by_level.agg(F.sum("tokens").alias("level_tokens")))
             cells = self._with_level_tokens(cells, index).withColumn(f"share_{index}", share)
 
+        cells = self._rake(cells, token_budget)
+        if token_budget is not None:
+            return cells.select("levels", weight.alias("probability"))
+        heaviest, weighted, offered = cells.agg(F.max(weight), F.sum(tokens * weight), F.sum(tokens)).first()
+        if not heaviest or weighted / heaviest >= least_share * offered:
+            return cells.select("levels", _ratio(weight, F.lit(heaviest)).alias("probability"))
+        # The budget is raised by what the small levels cannot supply. Raking under it restores the others' shares.
+        cells = self._rake(cells, weighted * _scale_to_reach(cells, least_share * offered, 1 / heaviest))
+        scale = _scale_to_reach(cells, least_share * offered, 1.0)
+        return cells.select("levels", F.least(weight * scale, F.lit(1.0)).alias("probability"))
+
+    def _rake(self, cells: DataFrame, token_budget: float | None) -> DataFrame:
         weighted = F.sum(F.col("tokens") * F.col("weight"))
         moved = F.sum(F.col("tokens") * F.abs(F.col("weight") - F.col("weight_before")))
-        heaviest = 1.0
-        for sweep in range(1, max_sweeps + 1):
+        for sweep in range(1, self.max_sweeps + 1):
             cells = cells.withColumn("weight_before", F.col("weight"))
-            for index in range(len(targets)):
-                cells = self._rescale(cells, index)
-            if sweep % _SWEEPS_PER_CHECK == 0 or sweep == max_sweeps:
+            for index in range(len(self.targets)):
+                cells = self._rescale(cells, index, token_budget)
+            if sweep % _SWEEPS_PER_CHECK == 0 or sweep == self.max_sweeps:
                 cells = self._gathered(materialize(cells))
-                change, heaviest = cells.agg(_ratio(moved, weighted), F.max("weight")).first()
-                if change < tolerance:
+                if cells.agg(_ratio(moved, weighted)).first()[0] < self.tolerance:
                     break
-        scale = heaviest if self.token_budget is None else 1.0
-        return cells.select("levels", _ratio(F.col("weight"), F.lit(scale)).alias("probability"))
+        return cells
 
-    def _rescale(self, cells: DataFrame, index: int) -> DataFrame:
+    def _rescale(self, cells: DataFrame, index: int, token_budget: float | None) -> DataFrame:
         weight = F.col("weight") * _ratio(F.col(f"share_{index}"), F.col("level_tokens"))
-        if self.token_budget is not None:
-            weight = F.least(weight * self.token_budget, F.lit(1.0))
+        if token_budget is not None:
+            weight = F.least(weight * token_budget, F.lit(1.0))
         return self._with_level_tokens(cells, index).withColumn("weight", weight)
 
     def _with_level_tokens(self, cells: DataFrame, index: int) -> DataFrame:
@@ -164,5 +181,17 @@ class _Raking:
         return cells.coalesce(1) if self.few else cells
 
 
+def _scale_to_reach(cells: DataFrame, wanted: float, scale: float) -> float:
+    """The least factor from ``scale`` up at which the weights, each stopped at 1, give ``wanted`` tokens or all."""
+    tokens, weight = F.col("tokens"), F.col("weight")
+    while True:
+        is_full = weight * scale >= 1
+        full, rest = cells.agg(F.sum(F.when(is_full, tokens)), F.sum(F.when(~is_full, tokens * weight))).first()
+        needed = (wanted - (full or 0)) / rest if rest else scale
+        if needed <= scale * (1 + 1e-9):
+            return scale
+        scale = needed
+
+
 def _ratio(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -28,6 +28,8 @@ COMMON_LINE_DOCS = 10
 SHINGLE_WORDS = 3
 SIMHASH_RADIUS = 2
 MIX_TARGETS = {"topic": Tempered(0.5), "lang": Tempered(0.7), "source": Tempered(0.5)}
+# However small a source, language or topic is, the mix keeps this share of the tokens.
+MIX_LEAST_SHARE = 0.5
 URL_RULES = (
     UrlRule("allow", "org", "/"),
     UrlRule("block", "example.org", "/es/"),
@@ -46,7 +48,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's calibrated probability, and whether it is drawn, for a flatter mix of the corpus."""
     described = with_topics(spark, read_table(spark, data_dir, "documents"), data_dir)
-    return mix_documents(described, MIX_TARGETS, tokens="n_words")
+    return mix_documents(described, MIX_TARGETS, tokens="n_words", least_share=MIX_LEAST_SHARE)
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

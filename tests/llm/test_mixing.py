@@ -5,8 +5,10 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
+from credit_signals.llm import queries
 from credit_signals.llm.mixing import Tempered, Weights, mix_documents, mix_report
-from tests.llm.conftest import with_clashing_columns
+from tests.llm.conftest import DOCUMENTS, with_clashing_columns
 from tests.support.compare import assert_same_rows
 
 SIZED = "doc_id long, source string, lang string, topic int, size long"
@@ -58,6 +60,25 @@ def test_a_budget_is_met_and_a_source_that_is_too_small_is_taken_whole(corpus):
     assert report["books"]["selected_tokens"] == 0
 
 
+@pytest.mark.parametrize("stray", [("en", "own"), ("xx", "s0")])
+def test_one_stray_document_does_not_shrink_the_sample(spark, table, tmp_path, stray):
+    rows = [(n, "word " * 400, "en", f"s{n % 2}") for n in range(2_000)] + [(2_000, "word " * 40, *stray)]
+    docs = table(DOCUMENTS, rows)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    table("vec_id long, label int", []).write.parquet(f"{tmp_path}/embeddings.parquet")
+    mixed = queries.source_mix(spark, str(tmp_path)).toPandas().set_index("doc_id")
+    assert np.average(mixed["probability"], weights=mixed["n_tokens"]) == pytest.approx(0.5, abs=0.01)
+    assert mixed["probability"][2_000] == pytest.approx(1, abs=0.01)
+    assert corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).count() == mixed["selected"].sum()
+
+
+def test_large_sources_make_up_what_a_long_tail_lacks(table):
+    rows = [(0, "web", "en", 0, 900_000), (1, "books", "en", 0, 400_000)]
+    rows += [(n, f"site {n}", "en", 0, 100) for n in range(2, 1_002)]
+    mixed = mix_documents(table(SIZED, rows), {"source": Tempered(0.5)}, "size", least_share=0.5)
+    assert_same_rows(mixed.select("doc_id", "probability"), [(0, 0.4), (1, 0.6), *((n, 1.0) for n in range(2, 1_002))])
+
+
 def test_odd_rows_have_their_stated_results_in_any_order(table):
     rows = [(1, "a", "en", 0, 10**12), (1, "a", "en", 0, 10**12), (None, "b", "en", 0, 10**12)]
     rows += [(3, None, None, None, 10**12), (4, "", "", 0, 0), (5, "c", "en", 0, None), (6, "c", "en", 0, -4)]
