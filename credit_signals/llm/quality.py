@@ -12,6 +12,7 @@ from credit_signals.sources.workspace import materialize
 
 # Quantiles are read off a histogram of all scores, rounded up to steps of one per cent.
 _STEP = 1.01
+_SHORT_WORDS = 128
 
 
 def judge_quality(
@@ -32,11 +33,13 @@ def judge_quality(
 
     One rare word can lift a short text's perplexity, so a text is judged by its ``perplexity_floor``: the perplexity
     less ``word_noise`` nats, about twice the spread of one word's surprise, over the square root of its length.
+    Under 128 words, that allowance is lowered to what the ``quantile`` of held-out texts needs in the same length
+    band (1, 2-3, 4-7 words and so on) or a longer one. A band without held-out texts keeps the whole allowance.
 
     A model flatters the text it was trained on, so ``held_out_share`` of the trusted documents are left out of
     training to show what good text scores. A language's ``cutoff`` is ``margin`` times the larger of two quantiles:
-    the ``quantile`` of its held-out floors, and the median perplexity of all its documents that were not trained on.
-    The median protects a language with little or no trusted text. Copies count once in both, however many.
+    the ``quantile`` of its held-out floors under the whole allowance, and the median perplexity of all its documents
+    that were not trained on. The median protects a language with little or no trusted text. Copies count once in both.
     Given a ``model`` of other text, nothing is trained and all trusted documents count as held out.
 
     A frequent word costs little however often it is said in a row, so perplexity flatters such text too. The share of
@@ -57,9 +60,10 @@ def judge_quality(
     model = model or TrigramModel.train(with_ids(corpus, roles.where("role = 'trained'"), "id"))
     scored = corpus.drop("text").join(model.perplexities(corpus, "id"), "id").join(roles, "id", "left")
     scored = _with_floors(materialize(scored), word_noise).withColumn("language", or_empty("lang"))
+    judged = look_up(scored, _cutoffs(scored, quantile, margin, usual_repeats), "language")
     is_beyond = (F.col("perplexity_floor") > F.col("cutoff")) | (F.col("repeat_floor") > F.col("repeat_cutoff"))
     kept = (F.col("n_words") > 0) & ~is_true(is_beyond)
-    return look_up(scored, _cutoffs(scored, quantile, margin, usual_repeats), "language").select(
+    return _with_calibrated_floors(judged, quantile, margin).select(
         F.col("id").alias(id_col),
         F.col("lang").alias(lang_col),
         "role",
@@ -81,6 +85,26 @@ def _with_floors(scored: DataFrame, word_noise: float) -> DataFrame:
     return scored.withColumns({"perplexity_floor": perplexity_floor, "repeat_floor": sure_repeats / length})
 
 
+def _with_calibrated_floors(judged: DataFrame, quantile: float, margin: float) -> DataFrame:
+    """Raise the ``perplexity_floor`` of short texts to what held-out texts of their length justify.
+
+    Short trusted texts are few, so all languages are pooled, each relative to its cutoff without the margin.
+    """
+    band = F.when(F.col("n_words").between(1, _SHORT_WORDS - 1), F.length(F.bin("n_words")))
+    banded = judged.withColumn("band", band)
+    held_out = banded.where((F.col("role") == "held_out") & F.col("band").isNotNull())
+    step = F.ceil(F.log(_STEP, F.col("perplexity") * margin / F.col("cutoff"))).alias("step")
+    histogram = held_out.select("language", "perplexity", "band", step).distinct().groupBy("band", "step").count()
+    whole = Window.partitionBy("band")
+    is_reached = F.sum("count").over(whole.orderBy("step")) >= quantile * F.sum("count").over(whole)
+    needed = dict(histogram.withColumn("step", F.when(is_reached, F.col("step"))).groupBy("band").min("step").collect())
+    floor = F.col("perplexity_floor")
+    for own in needed:
+        allowance = _STEP ** max(0, *(steps for other, steps in needed.items() if other >= own))
+        floor = F.greatest(floor, F.when(F.col("band") == own, F.col("perplexity") / allowance))
+    return banded.withColumn("perplexity_floor", floor)
+
+
 def _cutoffs(scored: DataFrame, quantile: float, margin: float, usual_repeats: float) -> DataFrame:
     """Each language's ``cutoff`` and ``repeat_cutoff``; null if all its texts were trained on or have no words."""
 

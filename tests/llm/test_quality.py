@@ -151,6 +151,15 @@ def test_cheap_repeated_words_are_rejected_unless_the_language_repeats_its_words
     assert_same_rows(rejected, [(200, True), (201, True)])
 
 
+def test_short_junk_gets_no_more_allowance_than_short_good_text_needs(table):
+    # Made-up junk: a few known words in an order that the made-up prose avoids.
+    rows = [(n, prose(n, 80) if n % 2 else "w1 w8 w57 w12 w85 w14", "en") for n in range(400)]
+    rows += [(400, "w0 w50 w20 w70", "en")]
+    trusted = table("doc_id long", [(n,) for n in range(300)])
+    verdicts = judge_quality(table("doc_id long, text string, lang string", rows), trusted)
+    assert_same_rows(verdicts.where("NOT kept").select("doc_id"), [(400,)])
+
+
 def test_without_trusted_text_every_document_with_words_is_kept(table):
     docs = table("doc_id long, text string, lang string", [(1, "some words", "en"), (2, "#", "en"), (3, "", "en")])
     verdicts = judge_quality(docs, table("doc_id long", []))
