@@ -55,13 +55,13 @@ class DigestIndex:
         return self.build(winners, shard_slots)
 
     def winners_of(self, texts: DataFrame, most_rows: int) -> DataFrame:
-        """Add ``winner`` to up to ``most_rows`` rows of ``(digest, group_size, largest_id)``; null for a new digest."""
+        """Add ``winner`` to up to ``most_rows`` rows of ``(digest, group_size)``; null for a new digest."""
         n_shards = self.shards.agg(F.max("n_shards")).first()[0] or 1
         return probe_shards(
             self.shards,
             texts.withColumn("shard", _shard_of_digest(n_shards)),
             _open_shard,
-            "digest binary, group_size long, largest_id long, winner long",
+            "digest binary, group_size long, winner long",
             salt=F.col("digest"),
             replicas=max(1, math.ceil(most_rows / n_shards / _PROBES_PER_TASK)),
         )
@@ -93,15 +93,18 @@ def exact_duplicates(
     digests = materialize(text_digests(docs, id_col, text_col))
     n_rows, mean_id = digests.agg(F.count("*"), F.avg(F.col("id").cast("decimal(28)")).cast("long")).first()
     history = history or DigestIndex.build(digests.where(F.col("id") >= F.lit(mean_id)), shard_slots)
-    texts = digests.groupBy("digest").agg(F.count("*").alias("group_size"), F.max("id").alias("largest_id"))
-    keep_id = F.coalesce("winner", "largest_id")
-    return look_up(digests, history.winners_of(texts, n_rows), "digest").select(
+    texts = digests.groupBy("digest").agg(F.count("*").alias("group_size"))
+    answered = materialize(look_up(digests, history.winners_of(texts, n_rows), "digest"))
+    in_history = F.col("winner").isNotNull()
+    members, others = answered.where(in_history).withColumn("keep_id", F.col("winner")), answered.where(~in_history)
+    grouped = look_up(others, others.groupBy("digest").agg(F.max("id").alias("keep_id")), "digest")
+    return members.unionByName(grouped).select(
         F.col("id").alias(id_col),
-        keep_id.alias("keep_id"),
+        "keep_id",
         "group_size",
-        F.col("id").eqNullSafe(keep_id).alias("kept"),
+        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
-        F.col("winner").isNotNull().alias("in_history"),
+        in_history.alias("in_history"),
     )
 
 

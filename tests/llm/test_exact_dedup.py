@@ -4,6 +4,7 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from credit_signals.llm.exact_dedup import DigestIndex, exact_duplicates, text_digests
 from credit_signals.llm.perfect_hash import PerfectHash
@@ -51,6 +52,21 @@ def test_a_reopened_history_wins_and_new_texts_are_never_taken_for_old_ones(spar
     assert_same_rows(found.select("doc_id", "keep_id", "kept", "in_history"), expected)
 
 
+def test_only_texts_that_history_lacks_are_searched_for_their_largest_id(table, monkeypatch):
+    history = DigestIndex.build(text_digests(table(TEXTS, [(1, "old")])))
+    searched, aggregate = [], GroupedData.agg
+
+    def watched(groups, *columns):
+        if any("max(id)" in str(column) for column in columns):
+            searched.extend(row["id"] for row in groups._df.collect())
+        return aggregate(groups, *columns)
+
+    monkeypatch.setattr(GroupedData, "agg", watched)
+    found = exact_duplicates(table(TEXTS, [(2, "old"), (3, "old"), (4, "new"), (5, "new")]), history)
+    assert_same_rows(found.select("doc_id", "keep_id", "group_size"), [(2, 1, 2), (3, 1, 2), (4, 5, 2), (5, 5, 2)])
+    assert sorted(searched) == [4, 5]
+
+
 def test_history_grows_crawl_by_crawl_and_keeps_its_first_winners(table, odd_texts):
     crawls = [[], [(n, f"text {n}") for n in range(10, 90)], [(n, f"text {n % 150}") for n in range(100, 400)]]
     history, winners = DigestIndex.build(text_digests(table(TEXTS, []))), {}
