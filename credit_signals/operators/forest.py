@@ -6,11 +6,13 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from credit_signals.functions.draws import SEED
 from credit_signals.schemas import LABEL, MODEL_INPUTS
 
 _VECTOR = "features"
+_WEIGHT = "_class_weight"
 
 
 def model_matrix(rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
@@ -29,24 +31,33 @@ def fit_forest(
 ) -> RandomForestClassificationModel:
     """Fit a random forest on rows with both classes.
 
-    All trees grow in the same ``depth`` passes, where boosting would need that many for each tree. Its
-    probabilities are averaged default rates of leaves, so they need no calibration.
+    All trees grow in the same ``depth`` passes, where boosting would need that many for each tree.
+
+    MLlib merges leaves with the same majority class, which leaves no split at all where defaults are rare. So both
+    classes get the same total weight. The weights are saved as the model's ``thresholds``, which scoring divides by.
     """
+    is_default = F.col(label) == 1
+    others, defaults = rows.agg(F.count_if(~is_default), F.count_if(is_default)).first()
+    default_weight = others / defaults if others and defaults else 1.0
     forest = RandomForestClassifier(
         featuresCol=_VECTOR,
         labelCol=label,
+        weightCol=_WEIGHT,
         numTrees=trees,
         maxDepth=depth,
         minInstancesPerNode=min_leaf_rows,
         featureSubsetStrategy="0.75",
         seed=seed,
-    )
-    return forest.fit(model_matrix(rows, inputs))
+    ).setThresholds([1.0, default_weight])
+    return forest.fit(model_matrix(rows, inputs).withColumn(_WEIGHT, F.when(is_default, default_weight).otherwise(1.0)))
 
 
 def score_with_forest(
     forest: RandomForestClassificationModel, rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS
 ) -> DataFrame:
-    """Add the forest's PD as ``y_score``."""
+    """Add the forest's PD as ``y_score``, with the class weights of its fit taken out again."""
     predicted = forest.transform(model_matrix(rows, inputs))
-    return predicted.select(*rows.columns, vector_to_array(predicted["probability"])[1].alias("y_score"))
+    weights = forest.getThresholds() if forest.isDefined("thresholds") else [1.0, 1.0]
+    shares = vector_to_array(predicted["probability"])
+    other, default = (shares[index] / weight for index, weight in enumerate(weights))
+    return predicted.select(*rows.columns, (default / (other + default)).alias("y_score"))

@@ -10,7 +10,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifica
 from pyspark.sql import functions as F
 
 from credit_signals.errors import ConvergenceError, MissingColumnsError, OneClassError, QualityGateError
-from credit_signals.operators.forest import model_matrix, score_with_forest
+from credit_signals.operators.forest import fit_forest, model_matrix, score_with_forest
 from credit_signals.operators.labels import proxy_outcome
 from credit_signals.operators.logistic import fit_pd_model
 from credit_signals.operators.sampling import modelling_rows, stratified_split
@@ -118,6 +118,15 @@ def test_the_saved_forest_gives_the_same_scores(sample, tmp_path):
     assert_same_rows(again.select(*scored.columns), scored)
 
 
+def test_the_forest_tells_risks_apart_where_defaults_are_nowhere_the_majority(spark):
+    stressed, draw = F.col("id") % 2, F.floor(F.col("id") / 2) % 100
+    label = (draw < 2 + 18 * stressed).cast("int")
+    rows = spark.range(20_000).select(stressed.alias(STRESS_FLAG), label.alias(LABEL))
+    scored = score_with_forest(fit_forest(rows, [STRESS_FLAG]), rows, [STRESS_FLAG])
+    rates = dict(scored.select(STRESS_FLAG, "y_score").distinct().collect())
+    assert rates == pytest.approx({0: 0.02, 1: 0.2}, rel=0.1)
+
+
 def test_the_full_signal_challenger_writes_its_coefficients_and_metrics(spark, awkward_dir, tmp_path):
     tables = Tables(spark, awkward_dir)
     scored = train_full_signal_challenger(tables.gold(), tables.notices(), date(2023, 12, 31), str(tmp_path))
