@@ -33,13 +33,17 @@ def isolate_hot_keys(rows: DataFrame, key: str, transform: Callable[[DataFrame,
     return transform(rows.where(~is_true(is_hot)), False).unionByName(transform(rows.where(is_hot), True))
 
 
-def with_group_totals(rows: DataFrame, keys: Sequence[str], totals: dict[str, Column], hot: bool) -> DataFrame:
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], totals: dict[str, Column], hot: bool, order: Sequence[str] = ()
+) -> DataFrame:
     """Give each row the aggregates of its group, on one side of ``isolate_hot_keys``.
 
     Rows of hot keys stay where they are and have the totals sent to them, as long as those are few.
+    The others share one pass with any window before this that has the same keys and ``order``.
     """
     if not hot:
-        group = Window.partitionBy(*keys)
+        ordered = Window.partitionBy(*keys).orderBy(*order)
+        group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return rows.withColumns({name: total.over(group) for name, total in totals.items()})
     summary = rows.groupBy(*keys).agg(*[total.alias(name) for name, total in totals.items()])
     renamed = {key: f"_group_{key}" for key in keys}

@@ -1,14 +1,17 @@
 """Landing the topic in the append-only bronze layer."""
 
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from credit_signals.errors import CreditSignalsError
 from credit_signals.operators.decoding import raw_transactions
+from credit_signals.operators.offsets import pending_blocks, pending_messages
 from credit_signals.schemas import LANDED_MESSAGE_SCHEMA, MESSAGE_POSITION
 from credit_signals.sources.files import Location
 from credit_signals.sources.layers import append_layer, read_layer
+from credit_signals.sources.workspace import materialized
 
 
 def land_messages(messages: DataFrame, target: str, run_time: datetime | None = None) -> DataFrame:
@@ -26,10 +29,13 @@ def land_new_messages(messages: DataFrame, target: str, run_time: datetime | Non
     """Append the messages whose position in the topic bronze does not hold yet. Repeating this adds nothing."""
     spark, position = messages.sparkSession, list(MESSAGE_POSITION)
     require_plain_folder(spark, target)
-    if Location(spark, target).exists():
-        landed = read_layer(spark, target, LANDED_MESSAGE_SCHEMA).select(*position)
-        messages = messages.join(landed, position, "left_anti")
-    append_layer(raw_transactions(messages, run_time, keep=position), target)
+    with ExitStack() as scratch:
+        if Location(spark, target).exists():
+            landed = read_layer(spark, target, LANDED_MESSAGE_SCHEMA).select(*position).dropna()
+            if not landed.isEmpty():
+                blocks = scratch.enter_context(materialized(pending_blocks(messages, landed)))
+                messages = pending_messages(messages, blocks)
+        append_layer(raw_transactions(messages, run_time, keep=position), target)
 
 
 def require_plain_folder(spark: SparkSession, target: str) -> None:

@@ -31,8 +31,7 @@ def gold_of(gold: DataFrame, process_date: date) -> DataFrame:
 
 def publish_if_valid(rows: DataFrame, checks: Sequence[Check], table: PublishedFolder, label: str = "") -> None:
     """Make ``rows`` the live table if every check passes; otherwise raise ``QualityGateError`` and keep it."""
-    enforce(rows, checks)
-    table.publish(rows, label)
+    table.publish(rows, label, gate=lambda written: enforce(written, checks))
 
 
 def publish_features(gold: DataFrame, table: PublishedFolder, process_date: date) -> DataFrame:

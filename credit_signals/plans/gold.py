@@ -41,9 +41,9 @@ def build_gold(silver: DataFrame, target: str, as_of: date, days: int = WINDOW_D
 
 def publish_gold(silver: DataFrame, target: str, as_of: date, days: int = WINDOW_DAYS) -> None:
     """Replace one date of dated gold if its profiles keep the gold contract; otherwise raise ``QualityGateError``."""
-    with materialized(account_risk_profile(silver, as_of, days)) as profiles:
-        enforce(profiles, contract_checks(profiles, GOLD_CONTRACT))
-        PublishedFolder(silver.sparkSession, f"{target}/{PROCESS_DATE}={as_of}").publish(profiles)
+    profiles = account_risk_profile(silver, as_of, days)
+    partition = PublishedFolder(silver.sparkSession, f"{target}/{PROCESS_DATE}={as_of}")
+    partition.publish(profiles, gate=lambda written: enforce(written, contract_checks(written, GOLD_CONTRACT)))
 
 
 def publish_lineage(bronze: DataFrame, messages: DataFrame, target: str, as_of: date) -> DataFrame:

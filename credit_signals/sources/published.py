@@ -4,7 +4,7 @@ New rows are written beside the live folder and swapped in by two renames. What
 sibling ``.<name>.history`` for the operator to expire. A folder has one writer at a time.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +36,15 @@ class PublishedFolder:
         """The live rows, also if a writer was stopped between its two renames."""
         return read_layer(self.spark, self._current().path)
 
-    def publish(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make ``rows`` the folder's content, with a ``label`` such as their date, and return them as stored."""
+    def publish(self, rows: DataFrame, label: str = "", gate: Callable[[DataFrame], object] | None = None) -> DataFrame:
+        """Make ``rows`` the folder's content, with a ``label`` such as their date, and return them as stored.
+
+        A ``gate`` is shown the rows as written, before they go live, and keeps them out by raising.
+        """
         with self.staging() as staged:
             rows.write.parquet(staged.path)
+            if gate:
+                gate(read_layer(self.spark, staged.path, rows.schema))
             (staged / f"{_LABEL}{label}").touch()
         return read_layer(self.spark, self._live.path, rows.schema)
 

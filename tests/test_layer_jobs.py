@@ -3,16 +3,18 @@
 from datetime import date, datetime, timedelta
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from credit_signals.errors import QualityGateError
+from credit_signals.operators.checks import row_check
 from credit_signals.operators.cleaning import clean_transactions
 from credit_signals.operators.snapshots import account_totals, newest_profiles
 from credit_signals.operators.stress import daily_stress, stress_periods
 from credit_signals.periods import DateRange
-from credit_signals.plans.bronze import land_messages
-from credit_signals.plans.features import publish_features
+from credit_signals.plans.bronze import land_messages, land_new_messages
+from credit_signals.plans.features import publish_features, publish_if_valid
 from credit_signals.plans.gold import (
     backfill_gold,
     merge_stress_history,
@@ -22,7 +24,7 @@ from credit_signals.plans.gold import (
 )
 from credit_signals.plans.silver import build_silver, build_unfiltered_silver, merge_into_silver
 from credit_signals.queries.tables import Tables
-from credit_signals.schemas import SILVER_SCHEMA
+from credit_signals.schemas import MESSAGE_POSITION, MESSAGE_SCHEMA, SILVER_SCHEMA
 from credit_signals.settings import BROADCAST_IDS
 from credit_signals.sources import event_tables
 from credit_signals.sources.layers import read_layer
@@ -177,3 +179,39 @@ def test_a_failed_gate_keeps_the_old_features(spark, tmp_path):
             publish_features(snapshots, features, day)
     assert data_files(tmp_path) == files
     assert_same_rows(spark.read.parquet(str(tmp_path / "features")), [(1, 90.0, 3, 30.0, 0)])
+
+
+@pytest.mark.parametrize("broadcast_ids", ["1", "1000"])
+def test_new_messages_land_once_across_gaps_blocks_and_partitions(spark, table, configure, tmp_path, broadcast_ids):
+    configure({BROADCAST_IDS.key: broadcast_ids, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    earlier = [(0, 0), (0, 63), (0, 65), (1, 64), (1, 2**40)]
+    later = [(0, 1), (0, 64), (0, 127), (1, 0), (1, 63), (1, 2**40 + 64), (2, 65), (2, -1)]
+    unplaced = [(None, 0), (0, None)]
+    for positions in (earlier + unplaced, earlier + later + unplaced, later + earlier):
+        feed = table(MESSAGE_SCHEMA.toDDL(), [(*position, None, "{}") for position in positions])
+        land_new_messages(feed, f"{tmp_path}/bronze")
+    assert_same_rows(read_layer(spark, f"{tmp_path}/bronze").select(*MESSAGE_POSITION), earlier + later + unplaced * 2)
+
+
+def test_layers_have_statistics_on_the_time_of_ingestion_in_any_session(spark, configure, tmp_path):
+    setting = "spark.sql.parquet.outputTimestampType"
+    configure({setting: "INT96"})
+    landed = land_messages(messages(spark, event(1, 1, 5.0, "2024-03-01")).coalesce(1), f"{tmp_path}/bronze")
+    build_silver(landed, f"{tmp_path}/silver")
+    footers = [pq.read_metadata(file) for file in tmp_path.rglob("part-*.parquet")]
+    columns = [footer.row_group(0).column(footer.schema.names.index("ingested_at")) for footer in footers]
+    assert [(column.physical_type, column.is_stats_set) for column in columns] == [("INT64", True)] * 2
+    assert spark.conf.get(setting) == "INT96"
+
+
+def test_gated_rows_are_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows, live = spark.range(0, 5, 1, 1).mapInArrow(counted, "id long"), PublishedFolder(spark, f"{tmp_path}/live")
+    publish_if_valid(rows, [row_check("negative", "id", F.col("id") < 0)], live)
+    assert (computed.value, live.read().count()) == (5, 5)

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,9 +17,10 @@ from credit_signals.operators.sampling import modelling_rows, stratified_split
 from credit_signals.operators.scoring import score_pd
 from credit_signals.operators.silver_layout import judged_loads, silver_by_date
 from credit_signals.periods import DateRange
+from credit_signals.plans.bronze import land_new_messages
 from credit_signals.plans.silver import build_silver
 from credit_signals.queries.tables import Tables
-from tests.support.builders import bronze, event
+from tests.support.builders import bronze, event, messages
 from tests.support.plans import physical_plan
 
 AS_OF = date(2024, 3, 31)
@@ -51,6 +53,20 @@ def test_gold_prunes_dates_and_columns_and_shuffles_once_after_counting_hot_acco
     assert shuffles(plan) == 1
 
 
+def test_gold_does_not_aggregate_ordinary_accounts_per_merchant(silver):
+    keys = re.findall(r"Aggregate\(keys?=\[([^]]*)]", physical_plan(account_risk_profile(silver, AS_OF)))
+    assert keys and not any("merchant_id" in key for key in keys)
+
+
+def test_landing_drops_landed_messages_before_it_shuffles_any(spark, tmp_path):
+    land_new_messages(messages(spark, "{}"), str(tmp_path))
+    plans = []
+    with mock.patch("credit_signals.plans.bronze.append_layer", lambda rows, _: plans.append(physical_plan(rows))):
+        land_new_messages(messages(spark, "{}", "{}"), str(tmp_path))
+    _, join, inputs = plans[0].partition("BroadcastHashJoin")
+    assert join and shuffles(inputs) == 0
+
+
 def test_a_backfill_shuffles_before_it_copies_rows(silver):
     plan = physical_plan(rolling_profiles(silver, MARCH))
     assert shuffles(plan) == 1
